@@ -121,3 +121,26 @@ SELECT topic, key, value, count(*)::BIGINT AS n_copies, min("offset") AS first_o
        max("offset") AS last_offset
 FROM topic_records GROUP BY topic, key, value HAVING count(*) >= 2
 """
+
+_CHATTER_TAGS_SQL = """
+WITH tags AS (
+  SELECT "partition", "offset", "timestamp", tag FROM (
+    SELECT "partition", "offset", "timestamp", unnest(string_split(decode(value), ' ')) AS tag
+    FROM topic_records WHERE topic = 'chatter' AND value IS NOT NULL)
+  WHERE starts_with(tag, '#')
+)
+"""
+
+HASHTAG_COUNTS_SQL = _CHATTER_TAGS_SQL + """
+SELECT tag AS hashtag, count(*)::BIGINT AS n, count(DISTINCT ("partition", "offset"))::BIGINT AS n_posts
+FROM tags GROUP BY tag
+"""
+
+TRENDING_HASHTAGS_HOURLY_SQL = _CHATTER_TAGS_SQL + """
+, c AS (
+  SELECT CAST(floor(epoch_us("timestamp") / 3600000000) AS BIGINT) AS h, tag, count(*)::BIGINT AS n
+  FROM tags GROUP BY 1, 2
+)
+SELECT make_timestamp(h * 3600000000) AS hour, tag AS hashtag, n, rank::INTEGER AS rank
+FROM (SELECT *, row_number() OVER (PARTITION BY h ORDER BY n DESC, tag) AS rank FROM c) WHERE rank <= 10
+"""

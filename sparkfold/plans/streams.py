@@ -104,3 +104,55 @@ def stream_topic_window_counts(spark: SparkSession, folder: str, length: int = 3
         F.col("timestamp").alias("event_time"), "topic")
     out = _windows(spark, folder, records, "topic", "topic-windows", length, slide, None)
     return out.select("window_start", "window_end", "topic", "n")
+
+
+# Reference SQL (DuckDB) for the event-time jobs. Every record lies in the 300
+# one-second-aligned windows starting at floor(t) - 299 .. floor(t).
+_POST_TAGS_SQL = """
+WITH posts AS (
+  SELECT CAST(floor(epoch_us("timestamp") / 1000000) AS BIGINT) AS s, decode(value) AS txt
+  FROM topic_records WHERE topic = 'chatter' AND value IS NOT NULL
+), tags AS (
+  SELECT s, tag FROM (SELECT s, unnest(string_split(txt, ' ')) AS tag FROM posts)
+  WHERE starts_with(tag, '#')
+)
+"""
+
+TRENDING_HASHTAGS_STREAM_SQL = _POST_TAGS_SQL + """
+, w AS (SELECT unnest(generate_series(s - 299, s)) AS ws, tag FROM tags),
+c AS (SELECT ws, tag, count(*) AS n FROM w GROUP BY ws, tag)
+SELECT make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 300) * 1000000) AS window_end,
+       tag AS hashtag, n::BIGINT AS n, rank::INTEGER AS rank
+FROM (SELECT *, row_number() OVER (PARTITION BY ws ORDER BY n DESC, tag) AS rank FROM c)
+WHERE rank <= 10
+"""
+
+STREAM_TOPIC_WINDOW_COUNTS_SQL = """
+WITH r AS (SELECT topic, CAST(floor(epoch_us("timestamp") / 1000000) AS BIGINT) AS s FROM topic_records),
+w AS (SELECT topic, unnest(generate_series(s - 299, s)) AS ws FROM r)
+SELECT make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 300) * 1000000) AS window_end,
+       topic, count(*)::BIGINT AS n
+FROM w GROUP BY ws, topic
+"""
+
+TOP_URLS_STREAM_SQL = r"""
+WITH l AS (
+  SELECT CAST(floor(epoch_us("timestamp") / 1000000) AS BIGINT) AS s, decode(value) AS v
+  FROM topic_records WHERE topic = 'weblog' AND value IS NOT NULL
+), u AS (
+  SELECT s, CASE WHEN regexp_matches(v, '^(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})? (\S+) (\S+) (\[.+?\]) "(.*?)" (\d{3}) (\S+) "(.*?)" "(.*?)"$')
+                  AND len(string_split(regexp_extract(v, '^(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})? (\S+) (\S+) (\[.+?\]) "(.*?)" (\d{3}) (\S+) "(.*?)" "(.*?)"$', 5), ' ')) = 3
+             THEN string_split(regexp_extract(v, '^(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})? (\S+) (\S+) (\[.+?\]) "(.*?)" (\d{3}) (\S+) "(.*?)" "(.*?)"$', 5), ' ')[2]
+             ELSE '[error]' END AS url
+  FROM l
+), w AS (SELECT unnest(generate_series(s - 299, s)) AS ws, url FROM u),
+c AS (SELECT ws, url, count(*) AS n FROM w GROUP BY ws, url)
+SELECT make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 300) * 1000000) AS window_end,
+       url, n::BIGINT AS n, rank::INTEGER AS rank
+FROM (SELECT *, row_number() OVER (PARTITION BY ws ORDER BY n DESC, url) AS rank FROM c)
+WHERE rank <= 10
+"""
+
+RECORDS_BATCH_APPEND_SQL = """
+SELECT decode(key) AS key, decode(value) AS value FROM topic_records WHERE topic IN ('weblog', 'chatter')
+"""
