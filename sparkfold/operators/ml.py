@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel as SparkNaiveBayesModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -110,6 +112,29 @@ def fit_naive_bayes(samples: DataFrame, num_features: int, smoothing: float = 1.
     return NaiveBayesModel(classes.drop("s_c"), weights, num_features, s)
 
 
+def sparse_vectors(indices: str, values: str, size: int, one_based: bool = True):
+    """Column of ML sparse vectors from parallel index and value arrays.
+
+    An Arrow-batched Python function, for callers that need ``pyspark.ml``
+    vectors; the library's own naive Bayes works on the arrays directly.
+    """
+    shift = 1 if one_based else 0
+
+    def build(idx, vals):
+        return SparseVector(size, [int(i) - shift for i in idx], [float(v) for v in vals])
+
+    return F.udf(build, VectorUDT(), useArrow=True)(F.col(indices), F.col(values))
+
+
+def fit_naive_bayes_vectors(samples: DataFrame, features_col: str = "features",
+                            label_col: str = "label",
+                            smoothing: float = 1.0) -> SparkNaiveBayesModel:
+    """Spark ML multinomial naive Bayes on a vector column (for example from LIBSVM)."""
+    nb = NaiveBayes(featuresCol=features_col, labelCol=label_col, smoothing=smoothing,
+                    modelType="multinomial")
+    return nb.fit(samples)
+
+
 def classification_accuracy(predictions: DataFrame, label_col: str = "label",
                             prediction_col: str = "prediction") -> DataFrame:
     """One row: the share of rows whose prediction equals the label."""

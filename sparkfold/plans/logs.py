@@ -79,10 +79,10 @@ def top_urls_daily(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 def host_request_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per host ('' for no usable host) and each host's share of all lines."""
-    p = parsed_log(spark, folder)
-    counts = p.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("t")).first()["t"] or 0
-    return counts.withColumn("share", F.col("n") / F.lit(float(total)))
+    lines = read_table(spark, folder, "access_log")
+    total = lines.count()
+    counts = parse_access_log_lines(lines).groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+    return counts.withColumn("share", F.col("n") / F.lit(float(max(total, 1))))
 
 
 def error_share_by_endpoint(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,8 +35,19 @@ def records_per_topic_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of two or more records with identical topic, key and value bytes."""
-    return (_records(spark, folder).groupBy("topic", "key", "value")
+    """Groups of two or more records with identical topic, key and value bytes.
+
+    Candidates are found first from a 64-bit hash of (topic, key, value), so
+    the first shuffle moves a few bytes per record instead of every payload.
+    Only records whose hash repeats are then grouped on their exact bytes,
+    which also separates any hash collisions.
+    """
+    records = _records(spark, folder)
+    hashed = records.withColumn("_h", F.xxhash64("topic", "key", "value"))
+    repeats = (hashed.groupBy("topic", "_h").agg(F.count(F.lit(1)).alias("_c"))
+               .filter(F.col("_c") >= 2).select("topic", "_h"))
+    candidates = hashed.join(repeats, ["topic", "_h"], "left_semi")
+    return (candidates.groupBy("topic", "key", "value")
             .agg(F.count(F.lit(1)).alias("n_copies"), F.min("offset").alias("first_offset"),
                  F.max("offset").alias("last_offset"))
             .filter(F.col("n_copies") >= 2))

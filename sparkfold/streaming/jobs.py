@@ -62,6 +62,14 @@ def append_batches(records: DataFrame, path: str, checkpoint: str,
     return _trigger(writer, processing_time, available_now).start()
 
 
+def monitor(stream: DataFrame, name: str, mode: str = "complete", sink: str = "console",
+            processing_time: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Start a named query that shows every batch (``console``) or keeps it queryable
+    under ``name`` (``memory``). ``mode`` is complete, append or update."""
+    writer = stream.writeStream.queryName(name).outputMode(mode).format(sink)
+    return _trigger(writer, processing_time, available_now).start()
+
+
 def read_appended(spark, path: str) -> DataFrame:
     """The records written by :func:`append_batches`."""
     return spark.read.parquet(path).select("key", "value")

@@ -271,3 +271,36 @@ def test_signup_parsing_rules(spark):
     parsed = {r["name"]: r["age"] for r in parse_signups(recs).collect()}
     assert parsed["Zoë"] == 17 and parsed["Ann"] == 15 and parsed["Bo"] is None
     assert parsed["Cy"] is None and parsed["Di"] is None and parsed["Ed"] == 40
+
+
+def test_naive_bayes_equals_spark_ml(spark, sample, scratch):
+    from sparkfold.operators.ml import fit_naive_bayes_vectors
+    from sparkfold.sources.files import read_libsvm
+    samples = read_table(spark, sample, "svm_samples")
+    ours = fit_naive_bayes(samples, num_features=692)
+    # The same samples as LIBSVM text, read back with 1-based indices.
+    lines = samples.orderBy("sample_id").select(F.concat_ws(" ", F.col("label").cast("string"), F.concat_ws(
+        " ", F.transform(F.arrays_zip("indices", "values"),
+                         lambda t: F.concat(t["indices"].cast("string"), F.lit(":"), t["values"].cast("string"))))
+    ).alias("value"))
+    lines.coalesce(1).write.text(f"{scratch}/svm")
+    ml_model = fit_naive_bayes_vectors(read_libsvm(spark, f"{scratch}/svm", num_features=692))
+    pi = ml_model.pi.toArray()
+    theta = ml_model.theta.toArray()
+    classes = {r["label"]: r for r in ours.classes.collect()}
+    for c, row in classes.items():
+        assert row["log_prior"] == pytest.approx(pi[int(c)], abs=1e-9)
+    for r in ours.weights.collect():
+        assert r["log_weight"] == pytest.approx(theta[int(r["label"]), r["feature"] - 1], abs=1e-9)
+    for c, row in classes.items():
+        seen = {r["feature"] for r in ours.weights.filter(F.col("label") == c).collect()}
+        unseen = [j for j in range(1, 693) if j not in seen]
+        if unseen:
+            assert row["default_log_weight"] == pytest.approx(theta[int(c), unseen[0] - 1], abs=1e-9)
+
+
+def test_sparse_vector_helper(spark):
+    from sparkfold.operators.ml import sparse_vectors
+    df = spark.createDataFrame([(1, [1, 3], [2.0, 1.0]), (2, [], [])], "id long, indices array<int>, values array<double>")
+    rows = {r["id"]: r["v"] for r in df.select("id", sparse_vectors("indices", "values", 4).alias("v")).collect()}
+    assert rows[1].toArray().tolist() == [2.0, 0.0, 1.0, 0.0] and rows[2].numNonzeros() == 0
