@@ -69,7 +69,7 @@ def _windows(spark, folder, events, key, name, length, slide, k):
     base = scratch_path(spark, name)
     _run(jobs.window_ranking_stream(events, "event_time", key, f"{base}/out",
                                     f"{base}/checkpoint", length, slide, k, available_now=True))
-    return spark.read.parquet(f"{base}/out")
+    return jobs.read_window_ranking(spark, f"{base}/out")
 
 
 def trending_hashtags_stream(spark: SparkSession, folder: str, length: int = 300,

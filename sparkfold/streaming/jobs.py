@@ -101,27 +101,63 @@ def window_ranking_stream(events: DataFrame, time_col: str | Column, key: str, o
                           available_now: bool = False) -> StreamingQuery:
     """Counts per sliding window and ``key``, optionally the top ``k`` per window.
 
-    The stream keeps counts per slide-wide pane and key in its state (a row
-    is counted once, not once per window it falls in). After every batch the
-    windows are summed from the panes, ranked by count then key, and the
-    result replaces ``output``. No watermark is set, so a record counts
+    The stream keeps one count per slide-wide pane and key in its
+    checkpointed state (a row is counted once, not once per window), and each
+    batch emits only the panes it changed. Each batch then:
+
+    1. writes the changed pane totals to ``output/_panes/batch_id=N``;
+    2. finds the windows that contain a changed pane;
+    3. recomputes just those windows from the latest pane totals (read with
+       a time-range filter that prunes old pane files) and ranks them;
+    4. writes them to ``output/windows/batch_id=N``.
+
+    Writes are overwrites keyed by batch id, so a retried batch replaces its
+    own output. :func:`read_window_ranking` returns every window's rows from
+    the last batch that touched it. No watermark is set, so a record counts
     however late it arrives.
     """
+    if length_seconds % slide_seconds:
+        raise ValueError("window length must be a multiple of the slide")
     panes = pane_counts(events, time_col, [key], slide_seconds)
-
-    def write_windows(batch: DataFrame, batch_id: int) -> None:
-        windows = windows_from_panes(batch, [key], length_seconds, slide_seconds)
+    pane_log, ranked_log = f"{output}/_panes", f"{output}/windows"
+    spread = length_seconds - slide_seconds
+
+    def update_windows(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{pane_log}/batch_id={batch_id}")
+        changed = spark.read.parquet(f"{pane_log}/batch_id={batch_id}")
+        secs = F.unix_seconds(F.col("pane"))
+        touched = changed.select(F.explode(F.sequence(secs - F.lit(spread), secs,
+                                                      F.lit(slide_seconds))).alias("_s")).distinct()
+        span = touched.agg(F.min("_s").alias("lo"), F.max("_s").alias("hi")).first()
+        if span["lo"] is None:
+            return
+        lo = F.timestamp_seconds(F.lit(span["lo"]))
+        hi = F.timestamp_seconds(F.lit(span["hi"] + length_seconds))
+        history = (spark.read.parquet(pane_log)
+                   .filter((F.col("batch_id") <= batch_id) & (F.col("pane") >= lo) & (F.col("pane") < hi)))
+        current = history.groupBy("pane", key).agg(F.max_by("n", "batch_id").alias("n"))
+        windows = windows_from_panes(current, [key], length_seconds, slide_seconds)
+        windows = windows.join(touched.select(F.timestamp_seconds("_s").alias("window_start")),
+                               "window_start", "left_semi")
         if k is not None:
             windows = top_k_per_group(windows, ["window_start"],
                                       [F.col("n").desc(), F.col(key).asc()], k)
             windows = windows.withColumn("rank", F.col("rank").cast("int"))
-        windows.write.mode("overwrite").parquet(output)
+        windows.write.mode("overwrite").parquet(f"{ranked_log}/batch_id={batch_id}")
 
-    writer = (panes.writeStream.outputMode("complete").foreachBatch(write_windows)
+    writer = (panes.writeStream.outputMode("update").foreachBatch(update_windows)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, processing_time, available_now).start()
 
 
+def read_window_ranking(spark, output: str) -> DataFrame:
+    """Every window's rows from the last batch that recomputed it."""
+    ranked = spark.read.parquet(f"{output}/windows")
+    latest = ranked.groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
+    return ranked.join(latest, ["window_start", "batch_id"], "left_semi").drop("batch_id")
+
+
 def post_hashtag_events(records: DataFrame, topic: str = "chatter",
                         time: Callable[[], Column] | None = None) -> DataFrame:
     """One row per hashtag use in a topic's posts, with event time (or another time)."""

@@ -27,3 +27,34 @@ def test_landed_records_are_the_feed(spark, data_root):
     sql = "SELECT decode(key) AS key, decode(value) AS value FROM topic_records"
     assert_matches(landed, folder, sql)
     assert_matches(streams.landed_records_query(spark, folder), folder, sql)
+
+
+def test_windows_over_many_batches_and_restart(spark, data_root, scratch):
+    import os
+
+    import numpy as np
+    import pyarrow.parquet as pq
+
+    from sparkfold.streaming import feeds, jobs
+
+    folder = f"{data_root}/sf0.001"
+    table = pq.read_table(f"{folder}/topic_records.parquet")
+    order = np.random.default_rng(5).permutation(table.num_rows)
+    parts = np.array_split(order, 4)
+    feed, out, ckpt = f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ckpt"
+    os.makedirs(feed)
+
+    def run():
+        events = jobs.post_hashtag_events(feeds.landed_records(spark, feed, max_files_per_trigger=1))
+        jobs.window_ranking_stream(events, "event_time", "hashtag", out, ckpt, 300, 1, 10,
+                                   available_now=True).awaitTermination()
+
+    for i in (0, 1):
+        pq.write_table(table.take(parts[i]), f"{feed}/topic_records-{i}.parquet")
+    run()
+    for i in (2, 3):
+        pq.write_table(table.take(parts[i]), f"{feed}/topic_records-{i}.parquet")
+    run()
+    assert len(os.listdir(f"{out}/windows")) >= 4
+    got = jobs.read_window_ranking(spark, out).select("window_start", "window_end", "hashtag", "n", "rank")
+    assert_matches(got, folder, streams.TRENDING_HASHTAGS_STREAM_SQL)

@@ -78,7 +78,7 @@ def _ranked(spark, feed, out, ckpt, length, slide, k=10):
     events = jobs.post_hashtag_events(feeds.landed_records(spark, feed))
     jobs.window_ranking_stream(events, "event_time", "hashtag", out, ckpt, length, slide, k,
                                available_now=True).awaitTermination()
-    return spark.read.parquet(out)
+    return jobs.read_window_ranking(spark, out)
 
 
 def test_window_ranking_example_and_late_row(spark, scratch):
