@@ -60,8 +60,46 @@ def log_time_to_timestamp(time_text: Column | str) -> Column:
     return F.try_to_timestamp(_as_col(time_text), F.lit(LOG_TIME_FORMAT))
 
 
+# Separator for packing the nine groups of one strict match into one string.
+_PACK_SEP = "\u0001"
+
+
+def combined_match(line: Column | str) -> Column:
+    """The nine groups of a strict match packed into one string; NULL if the line misses.
+
+    One regular-expression test and one replacement per line, instead of one
+    evaluation per field.
+    """
+    v = _as_col(line)
+    packed = F.regexp_replace(v, COMBINED_PATTERN,
+                              _PACK_SEP.join(f"${i}" for i in range(1, len(COMBINED_FIELDS) + 1)))
+    return F.when(v.rlike(COMBINED_PATTERN), packed)
+
+
+def combined_fields_from_match(line: Column | str, match: Column | str) -> dict[str, Column]:
+    """Named columns from :func:`combined_match`; all NULL unless the whole line matched.
+
+    Should a field itself hold the packing separator, that field is taken
+    with its own extraction instead, so the result is always exact.
+    """
+    v = _as_col(line)
+    m = _as_col(match)
+    parts = F.split(m, _PACK_SEP, -1)
+    exact = F.size(parts) == len(COMBINED_FIELDS)
+    out: dict[str, Column] = {}
+    for i, name in enumerate(COMBINED_FIELDS, start=1):
+        group = F.when(exact, F.get(parts, i - 1)).otherwise(F.regexp_extract(v, COMBINED_PATTERN, i))
+        if name == "ip":
+            group = F.nullif(group, F.lit(""))
+        if name == "status":
+            group = group.cast("int")
+        out[name] = F.when(m.isNotNull(), group)
+    out["url"] = request_url(out["request"])
+    return out
+
+
 def combined_fields(line: Column | str) -> dict[str, Column]:
-    """Named columns of the strict parse; all NULL unless the whole line matches."""
+    """Named columns of the strict parse computed directly (one evaluation per field)."""
     v = _as_col(line)
     matched = v.rlike(COMBINED_PATTERN)
     out: dict[str, Column] = {}

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfold.functions.logs import combined_fields, lenient_fields, log_time_to_timestamp
+from sparkfold.functions.logs import (combined_fields_from_match, combined_match, lenient_fields,
+                                     log_time_to_timestamp)
 from sparkfold.operators.ordering import top_k_per_group
 from sparkfold.operators.sketches import approx_distinct
 from sparkfold.sources.tables import read_table
@@ -28,8 +29,9 @@ def parse_combined_log_lines(lines: DataFrame, id_col: str | None = "line_id",
                              value_col: str = "value") -> DataFrame:
     """Strict whole-line combined-format parse plus the requested URL."""
     keep = [id_col] if id_col else []
-    fields = combined_fields(value_col)
-    return lines.select(*keep, *[c.alias(n) for n, c in fields.items()])
+    matched = lines.select(*keep, value_col, combined_match(value_col).alias("_match"))
+    fields = combined_fields_from_match(value_col, "_match")
+    return matched.select(*keep, *[c.alias(n) for n, c in fields.items()])
 
 
 def with_event_time(parsed: DataFrame) -> DataFrame:

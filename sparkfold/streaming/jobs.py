@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sparkfold.functions.logs import combined_fields, lenient_fields
+from sparkfold.functions.logs import combined_fields_from_match, combined_match, lenient_fields
 from sparkfold.functions.text import decode_utf8, hashtags
 from sparkfold.operators.ordering import top_k_per_group
-from sparkfold.operators.windows import pane_counts, windows_from_panes
+from sparkfold.operators.windows import pane_counts
 from sparkfold.streaming.feeds import decoded, select_topics
 
 
@@ -126,20 +126,29 @@ def window_ranking_stream(events: DataFrame, time_col: str | Column, key: str, o
         spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{pane_log}/batch_id={batch_id}")
         changed = spark.read.parquet(f"{pane_log}/batch_id={batch_id}")
-        secs = F.unix_seconds(F.col("pane"))
-        touched = changed.select(F.explode(F.sequence(secs - F.lit(spread), secs,
-                                                      F.lit(slide_seconds))).alias("_s")).distinct()
-        span = touched.agg(F.min("_s").alias("lo"), F.max("_s").alias("hi")).first()
+        span = changed.agg(F.min("pane").alias("lo"), F.max("pane").alias("hi")).first()
         if span["lo"] is None:
             return
-        lo = F.timestamp_seconds(F.lit(span["lo"]))
-        hi = F.timestamp_seconds(F.lit(span["hi"] + length_seconds))
+        # Windows holding a changed pane start in [lo - spread, hi]; their
+        # panes lie in [lo - spread, hi + length).
+        lo = F.lit(span["lo"]) - F.make_interval(secs=F.lit(spread))
+        hi = F.lit(span["hi"]) + F.make_interval(secs=F.lit(length_seconds))
         history = (spark.read.parquet(pane_log)
                    .filter((F.col("batch_id") <= batch_id) & (F.col("pane") >= lo) & (F.col("pane") < hi)))
-        current = history.groupBy("pane", key).agg(F.max_by("n", "batch_id").alias("n"))
-        windows = windows_from_panes(current, [key], length_seconds, slide_seconds)
-        windows = windows.join(touched.select(F.timestamp_seconds("_s").alias("window_start")),
-                               "window_start", "left_semi")
+        current = history.groupBy("pane", key).agg(
+            F.max_by("n", "batch_id").alias("n"),
+            (F.max("batch_id") == F.lit(batch_id)).alias("_changed"))
+        p = F.unix_seconds(F.col("pane"))
+        expanded = current.select(
+            F.explode(F.sequence(p - F.lit(spread), p, F.lit(slide_seconds))).alias("_s"),
+            key, "n", "_changed")
+        per_key = expanded.groupBy("_s", key).agg(F.sum("n").alias("n"),
+                                                   F.max("_changed").alias("_changed"))
+        touched = F.max("_changed").over(Window.partitionBy("_s"))
+        windows = (per_key.withColumn("_touched", touched).filter(F.col("_touched"))
+                   .select(F.timestamp_seconds(F.col("_s")).alias("window_start"),
+                           F.timestamp_seconds(F.col("_s") + F.lit(length_seconds)).alias("window_end"),
+                           key, "n"))
         if k is not None:
             windows = top_k_per_group(windows, ["window_start"],
                                       [F.col("n").desc(), F.col(key).asc()], k)
@@ -154,8 +163,9 @@ def window_ranking_stream(events: DataFrame, time_col: str | Column, key: str, o
 def read_window_ranking(spark, output: str) -> DataFrame:
     """Every window's rows from the last batch that recomputed it."""
     ranked = spark.read.parquet(f"{output}/windows")
-    latest = ranked.groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
-    return ranked.join(latest, ["window_start", "batch_id"], "left_semi").drop("batch_id")
+    latest = F.max("batch_id").over(Window.partitionBy("window_start"))
+    return (ranked.withColumn("_latest", latest).filter(F.col("batch_id") == F.col("_latest"))
+            .drop("batch_id", "_latest"))
 
 
 def post_hashtag_events(records: DataFrame, topic: str = "chatter",
@@ -170,5 +180,7 @@ def post_hashtag_events(records: DataFrame, topic: str = "chatter",
 def weblog_url_events(records: DataFrame, topic: str = "weblog") -> DataFrame:
     """One row per log record of a topic, with event time and the strict-parse URL."""
     lines = records.filter((F.col("topic") == topic) & F.col("value").isNotNull())
-    return lines.select(F.col("timestamp").alias("event_time"),
-                        combined_fields(decode_utf8("value"))["url"].alias("url"))
+    text = lines.select(F.col("timestamp").alias("event_time"), decode_utf8("value").alias("_line"))
+    matched = text.select("event_time", "_line", combined_match("_line").alias("_match"))
+    url = combined_fields_from_match("_line", "_match")["url"]
+    return matched.select("event_time", url.alias("url"))

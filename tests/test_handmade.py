@@ -210,3 +210,12 @@ def test_holdout_and_folds_examples(spark, tables):
     assert [f for _, f in folds] == [1, 1, 2, 2, 3, 3, 4, 4, 5, 5]
     folds7 = [f for _, f in rows_of(k_fold(ids, ["id"], 3), "id", "fold")]
     assert folds7 == [1, 1, 1, 1, 2, 2, 2, 3, 3, 3]
+
+
+def test_strict_parse_with_separator_inside_a_field(spark, tables):
+    # Made-up line whose agent holds a control character used internally for packing.
+    line = '10.0.0.1 - - [02/Jan/2024:10:00:00 +0000] "GET /x?a=1 HTTP/1.1" 200 5 "-" "bot\u0001v2"'
+    folder = tables("access_log", [(1, None, "f", line)],
+                    "line_id bigint, arrived_at timestamp, source_file string, value string")
+    row = logs.parse_combined_log(spark, folder).first()
+    assert (row["ip"], row["agent"], row["url"], row["bytes"]) == ("10.0.0.1", "bot\u0001v2", "/x?a=1", "5")
