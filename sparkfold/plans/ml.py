@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfold.operators.ml import (NaiveBayesModel, classification_accuracy, fit_elastic_net,
-                                    fit_naive_bayes, predict_elastic_net)
+                                    fit_naive_bayes, fit_naive_bayes_vectors, predict_elastic_net)
+from sparkfold.sources.files import read_libsvm
 from sparkfold.operators.splits import hash_split
 from sparkfold.session import scratch_path
 from sparkfold.sources.tables import read_table
@@ -84,3 +85,25 @@ def naive_bayes_round_trip(spark: SparkSession, folder: str, path: str | None =
     model.save(target, overwrite=overwrite)
     loaded = NaiveBayesModel.load(spark, target)
     return loaded.predict(samples).select("sample_id", "label", "prediction")
+
+
+def naive_bayes_libsvm_confusion(spark: SparkSession, libsvm_path: str,
+                                 num_features: int = SVM_NUM_FEATURES,
+                                 smoothing: float = 1.0) -> DataFrame:
+    """Spark ML naive Bayes on LIBSVM text (1-based indices), scored on its own rows.
+
+    Returns the confusion counts ``(label, prediction, n)``.
+    """
+    samples = read_libsvm(spark, libsvm_path, num_features)
+    model = fit_naive_bayes_vectors(samples, smoothing=smoothing)
+    return (model.transform(samples).groupBy("label", "prediction")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def to_libsvm_lines(samples: DataFrame) -> DataFrame:
+    """``label index:value ...`` text lines of sparse rows (indices kept 1-based)."""
+    pairs = F.transform(F.arrays_zip("indices", "values"),
+                        lambda t: F.concat(t["indices"].cast("string"), F.lit(":"),
+                                           t["values"].cast("string")))
+    return samples.select(F.concat_ws(" ", F.col("label").cast("string"),
+                                      F.concat_ws(" ", pairs)).alias("value"))

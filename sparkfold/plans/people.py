@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfold.sources.tables import read_table
+from sparkfold.functions.fields import conform
+from sparkfold.sources.files import read_csv_inferred
+from sparkfold.sources.tables import SCHEMAS, read_table
 
 TEEN_SQL = "SELECT id, name, age, friends FROM people WHERE age BETWEEN 13 AND 19"
 
@@ -54,6 +56,13 @@ def teen_people_sql(spark: SparkSession, folder: str, view: str = "people") -> D
     return spark.sql(TEEN_SQL.replace("FROM people", f"FROM {view}"))
 
 
+def teens_from_csv(spark: SparkSession, csv_path: str, view: str = "people_csv") -> DataFrame:
+    """Teenagers from a headered CSV: types inferred, bound to the people schema, SQL over a view."""
+    people = conform(read_csv_inferred(spark, csv_path), SCHEMAS["people"])
+    people.createOrReplaceTempView(view)
+    return spark.sql(TEEN_SQL.replace("FROM people", f"FROM {view}"))
+
+
 def friends_by_age(spark: SparkSession, folder: str) -> DataFrame:
     """Mean friends per non-NULL age."""
     people = read_table(spark, folder, "people").filter(F.col("age").isNotNull())
