@@ -98,7 +98,7 @@ def parse_signups(values: DataFrame, value_col: str = "value",
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in fields]
                        + ["name string", "age string"])
     parsed = text.select(F.from_json("value", schema).alias("_r")).filter(F.col("_r").isNotNull())
-    age_text = F.trim(F.col("_r.age"))
+    age_text = F.col("_r.age")
     return parsed.select(
         F.col("_r.name").alias("name"),
         F.when(age_text.rlike(r"^[+-]?\d+$"), age_text.try_cast("int")).alias("age"))
