@@ -23,18 +23,20 @@ def pane_counts(df: DataFrame, time_col: str | Column, keys: Sequence[str],
 
 
 def windows_from_panes(panes: DataFrame, keys: Sequence[str], length_seconds: int,
-                       slide_seconds: int) -> DataFrame:
+                       slide_seconds: int, flags: Sequence[str] = ()) -> DataFrame:
     """Counts per epoch-aligned sliding window and keys, summed from pane counts.
 
     A pane starting at p lies in the windows starting at p - length + slide,
-    ..., p (every slide); each pane row is expanded to those starts.
+    ..., p (every slide); each pane row is expanded to those starts. Boolean
+    ``flags`` columns are carried as "any pane of the window had it".
     """
     if length_seconds % slide_seconds:
         raise ValueError("window length must be a multiple of the slide")
     p = F.unix_seconds(F.col("pane"))
     starts = F.sequence(p - F.lit(length_seconds - slide_seconds), p, F.lit(slide_seconds))
-    expanded = panes.select(F.explode(starts).alias("_s"), *keys, "n")
-    return (expanded.groupBy("_s", *keys).agg(F.sum("n").alias("n"))
-            .select(F.timestamp_seconds(F.col("_s")).alias("window_start"),
-                    F.timestamp_seconds(F.col("_s") + F.lit(length_seconds)).alias("window_end"),
-                    *keys, "n"))
+    expanded = panes.select(F.explode(starts).alias("_s"), *keys, "n", *flags)
+    summed = expanded.groupBy("_s", *keys).agg(F.sum("n").alias("n"),
+                                                *[F.max(f).alias(f) for f in flags])
+    return summed.select(F.timestamp_seconds(F.col("_s")).alias("window_start"),
+                         F.timestamp_seconds(F.col("_s") + F.lit(length_seconds)).alias("window_end"),
+                         *keys, "n", *flags)

@@ -65,7 +65,7 @@ def records_batch_append(spark: SparkSession, folder: str,
     return jobs.read_appended(spark, f"{base}/table")
 
 
-def _windows(spark, folder, events, key, name, length, slide, k):
+def _windows(spark, events, key, name, length, slide, k):
     base = scratch_path(spark, name)
     _run(jobs.window_ranking_stream(events, "event_time", key, f"{base}/out",
                                     f"{base}/checkpoint", length, slide, k, available_now=True))
@@ -76,7 +76,7 @@ def trending_hashtags_stream(spark: SparkSession, folder: str, length: int = 300
                              slide: int = 1, k: int = 10) -> DataFrame:
     """Top ``k`` hashtags per sliding event-time window of the posts feed."""
     events = jobs.post_hashtag_events(feeds.landed_records(spark, folder))
-    out = _windows(spark, folder, events, "hashtag", "trending-hashtags", length, slide, k)
+    out = _windows(spark, events, "hashtag", "trending-hashtags", length, slide, k)
     return out.select("window_start", "window_end", "hashtag", "n", "rank")
 
 
@@ -85,7 +85,7 @@ def hashtags_by_arrival_time(spark: SparkSession, folder: str, length: int = 300
     """Top ``k`` hashtags per sliding window of arrival (processing) time."""
     events = jobs.post_hashtag_events(feeds.landed_records(spark, folder),
                                       time=F.current_timestamp)
-    out = _windows(spark, folder, events, "hashtag", "arrival-hashtags", length, slide, k)
+    out = _windows(spark, events, "hashtag", "arrival-hashtags", length, slide, k)
     return out.select("window_start", "window_end", "hashtag", "n", "rank")
 
 
@@ -93,7 +93,7 @@ def top_urls_stream(spark: SparkSession, folder: str, length: int = 300, slide:
                     k: int = 10) -> DataFrame:
     """Top ``k`` URLs per sliding event-time window of the web-log feed."""
     events = jobs.weblog_url_events(feeds.landed_records(spark, folder))
-    out = _windows(spark, folder, events, "url", "top-urls", length, slide, k)
+    out = _windows(spark, events, "url", "top-urls", length, slide, k)
     return out.select("window_start", "window_end", "url", "n", "rank")
 
 
@@ -102,7 +102,7 @@ def stream_topic_window_counts(spark: SparkSession, folder: str, length: int = 3
     """Records per topic and sliding event-time window."""
     records = feeds.landed_records(spark, folder).select(
         F.col("timestamp").alias("event_time"), "topic")
-    out = _windows(spark, folder, records, "topic", "topic-windows", length, slide, None)
+    out = _windows(spark, records, "topic", "topic-windows", length, slide, None)
     return out.select("window_start", "window_end", "topic", "n")
 
 

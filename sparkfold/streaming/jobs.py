@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sparkfold.functions.logs import combined_fields_from_match, combined_match, lenient_fields
 from sparkfold.functions.text import decode_utf8, hashtags
 from sparkfold.operators.ordering import top_k_per_group
-from sparkfold.operators.windows import pane_counts
+from sparkfold.operators.windows import pane_counts, windows_from_panes
 from sparkfold.streaming.feeds import decoded, select_topics
 
 
@@ -138,17 +138,10 @@ def window_ranking_stream(events: DataFrame, time_col: str | Column, key: str, o
         current = history.groupBy("pane", key).agg(
             F.max_by("n", "batch_id").alias("n"),
             (F.max("batch_id") == F.lit(batch_id)).alias("_changed"))
-        p = F.unix_seconds(F.col("pane"))
-        expanded = current.select(
-            F.explode(F.sequence(p - F.lit(spread), p, F.lit(slide_seconds))).alias("_s"),
-            key, "n", "_changed")
-        per_key = expanded.groupBy("_s", key).agg(F.sum("n").alias("n"),
-                                                   F.max("_changed").alias("_changed"))
-        touched = F.max("_changed").over(Window.partitionBy("_s"))
+        per_key = windows_from_panes(current, [key], length_seconds, slide_seconds, ["_changed"])
+        touched = F.max("_changed").over(Window.partitionBy("window_start"))
         windows = (per_key.withColumn("_touched", touched).filter(F.col("_touched"))
-                   .select(F.timestamp_seconds(F.col("_s")).alias("window_start"),
-                           F.timestamp_seconds(F.col("_s") + F.lit(length_seconds)).alias("window_end"),
-                           key, "n"))
+                   .select("window_start", "window_end", key, "n"))
         if k is not None:
             windows = top_k_per_group(windows, ["window_start"],
                                       [F.col("n").desc(), F.col(key).asc()], k)

@@ -109,3 +109,14 @@ def test_tumbling_when_slide_equals_length(spark, scratch):
     got = _ranked(spark, feed, f"{scratch}/out", f"{scratch}/ckpt", 3, 3)
     naive = [at(0).replace(tzinfo=None), at(3).replace(tzinfo=None)]
     assert sorted((r["window_start"], r["n"]) for r in got.collect()) == [(naive[0], 3), (naive[1], 3)]
+
+
+def test_windows_from_panes_equals_window_function(spark):
+    from sparkfold.operators.windows import pane_counts, windows_from_panes
+    rows = [(at(s), k) for s, k in [(0, "a"), (0, "a"), (1, "b"), (4, "a"), (9, "b"), (10, "a")]]
+    events = spark.createDataFrame(rows, "t timestamp, k string")
+    ours = windows_from_panes(pane_counts(events, "t", ["k"], 2), ["k"], 6, 2)
+    direct = (events.groupBy(F.window("t", "6 seconds", "2 seconds").alias("w"), "k").count()
+              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "k", F.col("count").alias("n")))
+    assert sorted(map(tuple, ours.collect())) == sorted(map(tuple, direct.collect()))
