@@ -65,18 +65,24 @@ def records_batch_append(spark: SparkSession, folder: str,
     return jobs.read_appended(spark, f"{base}/table")
 
 
-def _windows(spark, events, key, name, length, slide, k):
+def _windows(spark, events, key, name, length, slide, k, processing_time=None):
     base = scratch_path(spark, name)
-    _run(jobs.window_ranking_stream(events, "event_time", key, f"{base}/out",
-                                    f"{base}/checkpoint", length, slide, k, available_now=True))
+    query = jobs.window_ranking_stream(events, "event_time", key, f"{base}/out", f"{base}/checkpoint",
+                                       length, slide, k, processing_time=processing_time,
+                                       available_now=processing_time is None)
+    if processing_time is None:
+        _run(query)
+    else:
+        query.processAllAvailable()
+        query.stop()
     return jobs.read_window_ranking(spark, f"{base}/out")
 
 
 def trending_hashtags_stream(spark: SparkSession, folder: str, length: int = 300,
                              slide: int = 1, k: int = 10) -> DataFrame:
-    """Top ``k`` hashtags per sliding event-time window of the posts feed."""
+    """Top ``k`` hashtags per sliding event-time window of the posts feed (1 s micro-batches)."""
     events = jobs.post_hashtag_events(feeds.landed_records(spark, folder))
-    out = _windows(spark, events, "hashtag", "trending-hashtags", length, slide, k)
+    out = _windows(spark, events, "hashtag", "trending-hashtags", length, slide, k, "1 second")
     return out.select("window_start", "window_end", "hashtag", "n", "rank")
 
 
@@ -90,10 +96,15 @@ def hashtags_by_arrival_time(spark: SparkSession, folder: str, length: int = 300
 
 
 def top_urls_stream(spark: SparkSession, folder: str, length: int = 300, slide: int = 1,
-                    k: int = 10) -> DataFrame:
-    """Top ``k`` URLs per sliding event-time window of the web-log feed."""
-    events = jobs.weblog_url_events(feeds.landed_records(spark, folder))
-    out = _windows(spark, events, "url", "top-urls", length, slide, k)
+                    k: int = 10, from_offset: int = 0) -> DataFrame:
+    """Top ``k`` URLs per sliding event-time window of the web-log feed.
+
+    Records before ``from_offset`` (in every partition) are skipped, the
+    file-feed counterpart of a Kafka starting offset.
+    """
+    records = feeds.landed_records(spark, folder).filter(F.col("offset") >= F.lit(from_offset))
+    events = jobs.weblog_url_events(records)
+    out = _windows(spark, events, "url", "top-urls", length, slide, k, "1 second")
     return out.select("window_start", "window_end", "url", "n", "rank")
 
 

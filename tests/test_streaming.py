@@ -120,3 +120,27 @@ def test_windows_from_panes_equals_window_function(spark):
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "k", F.col("count").alias("n")))
     assert sorted(map(tuple, ours.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_log_parse_on_a_text_stream(spark, scratch):
+    import os
+    from sparkfold.plans.logs import parse_access_log_lines
+    os.makedirs(f"{scratch}/in")
+    # Made-up log lines.
+    with open(f"{scratch}/in/a.log", "w") as fh:
+        fh.write('192.0.2.1 - - [02/Jan/2024:10:00:00 +0000] "GET /a HTTP/1.1" 404 12 "-" "probe"\nnot a log\n')
+    parsed = parse_access_log_lines(spark.readStream.text(f"{scratch}/in"), id_col=None)
+    q = (parsed.writeStream.format("memory").queryName("parsed_stream_test")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    rows = sorted((r["endpoint"], r["status"]) for r in spark.table("parsed_stream_test").collect())
+    assert rows == [("", None), ("/a", 404)]
+
+
+def test_cli_runs_a_job(spark, data_root, scratch):
+    from sparkfold import cli
+    assert "similar_items" in cli.jobs() and "trending_hashtags_stream" in cli.jobs()
+    assert cli.main(["run", "rating_histogram", f"{data_root}/sf0.001", "--out", f"{scratch}/h"]) == 0
+    assert spark.read.parquet(f"{scratch}/h").count() > 0
+    assert cli.main(["similar-items", f"{data_root}/sf0.001", "1", "--min-pairs", "1",
+                     "--out", f"{scratch}/s"]) == 0
