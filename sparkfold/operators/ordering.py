@@ -27,12 +27,15 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str],
     The per-partition counts are one row per partition, so broadcasting them
     is bounded by the partition count, not the data. Both branches read the
     same range shuffle, which Spark reuses rather than recomputes.
-    Rows that tie on every order column get consecutive numbers in any order.
+    Rows that tie on every order column get consecutive numbers in any order;
+    a per-row id taken at the input breaks such ties, so even a run of equal
+    keys holding a third of the table is split across range partitions.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order_cols = _cols(order)
-    ranged = (df.repartitionByRange(n, *order_cols)
+    order_cols = _cols(order) + [F.col("_tie")]
+    ranged = (df.withColumn("_tie", F.monotonically_increasing_id())
+              .repartitionByRange(n, *order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright(F.col("_mid"), _ROW_BITS)))
@@ -43,7 +46,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str],
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     return (ranged.join(F.broadcast(offsets), "_part")
             .withColumn(name, F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(_ROW_MASK)) + 1)
-            .drop("_mid", "_part", "_offset"))
+            .drop("_mid", "_part", "_offset", "_tie"))
 
 
 def top_k(df: DataFrame, order: Sequence[Column | str], k: int,

@@ -64,3 +64,41 @@ def test_global_numbering_without_single_partition_sort(spark):
 def test_top_k_per_group_limits_before_shuffle(spark, data_root):
     plan = plan_of(text.top_words_per_book(spark, f"{data_root}/sf0.001"))
     assert "WindowGroupLimit" in plan
+
+
+def test_numbering_spreads_a_run_of_equal_keys(spark):
+    df = spark.range(0, 4000).withColumn("k", F.when(F.col("id") < 3000, 1).otherwise(F.col("id")))
+    numbered = global_row_number(df.select("k"), ["k"], name="rn", partitions=8)
+    per_part = numbered.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in per_part) < 1500
+    assert sorted(r["rn"] for r in numbered.collect()) == list(range(1, 4001))
+
+
+def test_hot_user_self_join_is_split(spark):
+    from sparkfold.operators.ratings import co_rated_pairs
+    conf = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.skewJoin.enabled": "true",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    saved = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        # User 0 holds a third of all rows.
+        hot = spark.range(0, 600).selectExpr("0L AS user_id", "id AS item_id", "CAST(id % 5 AS INT) AS rating")
+        rest = spark.range(0, 1200).selectExpr("1 + id % 300 AS user_id", "id AS item_id",
+                                                "CAST(id % 5 AS INT) AS rating")
+        pairs = co_rated_pairs(hot.unionByName(rest).repartition(8))
+        n = pairs.count()
+        assert n == 600 * 599 // 2 + 300 * (4 * 3 // 2)
+        pairs.collect()
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert "isSkewJoin=true" in plan or "skew=true" in plan
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
