@@ -114,12 +114,11 @@ def most_connected(adjacency: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def _prepare_edges(edges: DataFrame) -> DataFrame:
-    # Distinct (src, dst), hash-partitioned on src and kept, so each search
-    # round shuffles only the small frontier to meet it.
-    spark = edges.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (edges.select("src", "dst").distinct()
-            .repartition(n, "src").persist())
+    # Distinct (src, dst), kept for all rounds. They stay spread by the pair,
+    # not by source, so a hub's out-edges are not one partition: a small
+    # frontier is broadcast to them, a large one meets them in a shuffle join
+    # that adaptive execution can split when a hub is skewed.
+    return edges.select("src", "dst").distinct().persist()
 
 
 def _freeze(df: DataFrame) -> DataFrame:
