@@ -115,8 +115,12 @@ def approx_distinct_hosts_daily(spark: SparkSession, folder: str,
 
 
 def approx_response_size_quantiles(spark: SparkSession, folder: str,
-                                   accuracy: int = 10000) -> DataFrame:
-    """Approximate median, 95th and 99th percentile of response size per status."""
+                                   accuracy: int = 1000) -> DataFrame:
+    """Approximate median, 95th and 99th percentile of response size per status.
+
+    ``accuracy`` 1000 bounds the rank error by n / 1000, ten times inside the
+    one-percent budget, with a summary of a few thousand entries per status.
+    """
     p = parsed_log(spark, folder).filter(
         F.col("status").isNotNull() & F.col("content_size").isNotNull())
     q = F.percentile_approx("content_size", [0.5, 0.95, 0.99], accuracy)
