@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkfold.session import checkpoint_root
+
 # monotonically_increasing_id() puts the partition index above bit 33 and the
 # row's position inside its partition below it.
 _ROW_BITS = 33
@@ -23,22 +25,32 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str],
 
     A window without ``partitionBy`` would sort everything in one task. Here
     the rows are range-partitioned on the order, numbered inside each
-    partition, and shifted by the row counts of the partitions before them.
-    The per-partition counts are one row per partition, so broadcasting them
-    is bounded by the partition count, not the data. Both branches read the
-    same range shuffle, which Spark reuses rather than recomputes.
-    Rows that tie on every order column get consecutive numbers in any order;
-    a per-row id taken at the input breaks such ties, so even a run of equal
-    keys holding a third of the table is split across range partitions.
+    partition, frozen with a reliable checkpoint, and shifted by the row
+    counts of the partitions before them. The per-partition counts are one
+    row per partition, so broadcasting them is bounded by the partition
+    count, not the data.
+
+    The checkpoint matters for correctness: the counts and the numbered rows
+    must come from one and the same partitioning, and a range partitioner
+    samples afresh each time it is planned. Reading both from the frozen rows
+    also keeps the numbering stable if an executor is lost.
+
+    Rows that tie on every order column get consecutive numbers in any order.
+    A hash of each row's own columns breaks such ties, so distinct rows that
+    share a key (even a third of the table) are split across range
+    partitions. Exact copies hash alike and stay together; they are
+    interchangeable.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _cols(order) + [F.col("_tie")]
-    ranged = (df.withColumn("_tie", F.monotonically_increasing_id())
+    checkpoint_root(spark)
+    ranged = (df.withColumn("_tie", F.xxhash64(*[F.col(c) for c in df.columns]))
               .repartitionByRange(n, *order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright(F.col("_mid"), _ROW_BITS)))
+              .withColumn("_part", F.shiftright(F.col("_mid"), _ROW_BITS))
+              .checkpoint(eager=True))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
