@@ -144,3 +144,55 @@ def test_cli_runs_a_job(spark, data_root, scratch):
     assert spark.read.parquet(f"{scratch}/h").count() > 0
     assert cli.main(["similar-items", f"{data_root}/sf0.001", "1", "--min-pairs", "1",
                      "--out", f"{scratch}/s"]) == 0
+
+
+def _forget_last_commit(ckpt):
+    # Dropping the newest commit entry makes the next start re-run that batch id,
+    # exactly as after a failure between writing and committing.
+    import os
+    commits = sorted((int(n) for n in os.listdir(f"{ckpt}/commits") if n.isdigit()))
+    os.remove(f"{ckpt}/commits/{commits[-1]}")
+    if os.path.exists(f"{ckpt}/commits/.{commits[-1]}.crc"):
+        os.remove(f"{ckpt}/commits/.{commits[-1]}.crc")
+    return commits[-1]
+
+
+def test_replayed_batches_write_once(spark, scratch):
+    import os
+    feed = f"{scratch}/feed"
+    os.makedirs(feed)
+    land_file(feed, "topic_records-0.parquet",
+              [("chatter", 0, 0, at(0), b"u", b"#a #b"), ("weblog", 0, 1, at(1), None, b"GET /")])
+    records = lambda: feeds.landed_records(spark, feed)
+    # Exactly-once Parquet landing.
+    out, ckpt = f"{scratch}/landed", f"{scratch}/ckpt1"
+    jobs.land_records(records(), out, ckpt, available_now=True).awaitTermination()
+    _forget_last_commit(ckpt)
+    jobs.land_records(records(), out, ckpt, available_now=True).awaitTermination()
+    assert spark.read.parquet(out).count() == 2
+    # Per-batch folders overwrite on replay.
+    out, ckpt = f"{scratch}/appended", f"{scratch}/ckpt2"
+    jobs.append_batches(records(), out, ckpt, available_now=True).awaitTermination()
+    _forget_last_commit(ckpt)
+    jobs.append_batches(records(), out, ckpt, available_now=True).awaitTermination()
+    assert jobs.read_appended(spark, out).count() == 2
+    # Window rankings and their pane log overwrite on replay.
+    out, ckpt = f"{scratch}/ranked", f"{scratch}/ckpt3"
+    events = lambda: jobs.post_hashtag_events(records())
+    jobs.window_ranking_stream(events(), "event_time", "hashtag", out, ckpt, 2, 1, 10,
+                               available_now=True).awaitTermination()
+    _forget_last_commit(ckpt)
+    jobs.window_ranking_stream(events(), "event_time", "hashtag", out, ckpt, 2, 1, 10,
+                               available_now=True).awaitTermination()
+    ranked = {(r["window_start"], r["hashtag"]): r["n"] for r in jobs.read_window_ranking(spark, out).collect()}
+    assert set(ranked.values()) == {1} and len(ranked) == 4
+    # Running counts restore state from the checkpoint and do not double count.
+    lines_dir = f"{scratch}/lines"
+    os.makedirs(lines_dir)
+    with open(f"{lines_dir}/a.log", "w") as fh:
+        fh.write("x 200 1\ny 200 2\n")
+    out, ckpt = f"{scratch}/status", f"{scratch}/ckpt4"
+    jobs.status_counts_stream(feeds.text_lines(spark, lines_dir), out, ckpt, available_now=True).awaitTermination()
+    _forget_last_commit(ckpt)
+    jobs.status_counts_stream(feeds.text_lines(spark, lines_dir), out, ckpt, available_now=True).awaitTermination()
+    assert [(r["status"], r["n"]) for r in spark.read.parquet(out).collect()] == [(200, 2)]
