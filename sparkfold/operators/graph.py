@@ -176,27 +176,23 @@ def degrees_of_separation(edges: DataFrame, source: int, target: int,
         return spark.createDataFrame([(0, 0)], schema)
     adj = _prepare_edges(edges)
     frontier = _freeze(adj.select(F.col("src").alias("id"))
-                       .filter(F.col("id") == F.lit(source)).distinct()
-                       .unionByName(adj.select(F.col("dst").alias("id"))
-                                    .filter(F.col("id") == F.lit(source)).distinct())
-                       .distinct())
+                       .unionByName(adj.select(F.col("dst").alias("id")))
+                       .filter(F.col("id") == F.lit(source)).distinct())
     reached = frontier
     result = None
     for hop in range(1, max_hops + 1):
-        into_target = (frontier.join(adj, frontier["id"] == adj["src"])
-                       .filter(F.col("dst") == F.lit(target)))
-        hits = into_target.agg(F.count_distinct("src").alias("directions"))
-        directions = hits.first()["directions"]
-        if directions:
-            result = hits.select(F.lit(hop).cast("int").alias("distance"),
-                                 F.col("directions").cast("bigint"))
-            result = _freeze(result)
+        step = _freeze(frontier.join(adj, frontier["id"] == adj["src"])
+                       .select(F.col("dst").alias("id")).distinct()
+                       .join(reached.select("id"), "id", "left_anti"))
+        seen = step.agg(F.count(F.lit(1)).alias("n"),
+                        F.max((F.col("id") == F.lit(target)).cast("int")).alias("hit")).first()
+        if seen["hit"]:
+            into_target = (frontier.join(adj, frontier["id"] == adj["src"])
+                           .filter(F.col("dst") == F.lit(target)))
+            result = _freeze(into_target.agg(F.count_distinct("src").cast("bigint").alias("directions"))
+                             .select(F.lit(hop).cast("int").alias("distance"), "directions"))
             break
-        step = (frontier.join(adj, frontier["id"] == adj["src"])
-                .select(F.col("dst").alias("id")).distinct()
-                .join(reached.select("id"), "id", "left_anti"))
-        step = _freeze(step)
-        if step.isEmpty():
+        if not seen["n"]:
             break
         reached = reached.unionByName(step)
         frontier = step

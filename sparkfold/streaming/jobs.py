@@ -156,6 +156,9 @@ def window_ranking_stream(events: DataFrame, time_col: str | Column, key: str, o
 def read_window_ranking(spark, output: str) -> DataFrame:
     """Every window's rows from the last batch that recomputed it."""
     ranked = spark.read.parquet(f"{output}/windows")
+    batches = {path.split("batch_id=")[1].split("/")[0] for path in ranked.inputFiles()}
+    if len(batches) <= 1:
+        return ranked.drop("batch_id")
     latest = F.max("batch_id").over(Window.partitionBy("window_start"))
     return (ranked.withColumn("_latest", latest).filter(F.col("batch_id") == F.col("_latest"))
             .drop("batch_id", "_latest"))
