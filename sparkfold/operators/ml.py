@@ -47,35 +47,40 @@ class NaiveBayesModel:
                    spark.read.parquet(f"{path}/weights"),
                    int(meta["num_features"]), float(meta["smoothing"]))
 
-    def predict(self, samples: DataFrame, id_col: str = "sample_id",
-                indices_col: str = "indices", values_col: str = "values") -> DataFrame:
-        """Add ``prediction``: the label maximising log prior plus sum of x_j * log weight.
+    def dense_weights(self) -> dict[float, tuple[float, list[float]]]:
+        """Per label: (log prior, log weight of features 1..num_features).
 
-        Ties go to the smallest label; a sample without features gets the
-        label of the largest prior.
+        Collecting is bounded by labels x feature dimension, not by samples.
         """
-        labels = [r["label"] for r in self.classes.orderBy("label").collect()]
         info = {r["label"]: r for r in self.classes.collect()}
-        wide = (self.weights.groupBy("feature").pivot("label", labels)
-                .agg(F.first("log_weight")))
-        wide = wide.select("feature", *[F.col(f"`{c}`").alias(f"_w{i}")
-                                        for i, c in enumerate(labels)])
-        terms = (samples.select(id_col, F.explode(F.arrays_zip(
-                     F.col(indices_col).alias("feature"), F.col(values_col).alias("x"))).alias("_t"))
-                 .select(id_col, F.col("_t.feature").cast("int").alias("feature"),
-                         F.col("_t.x").alias("x"))
-                 .join(F.broadcast(wide), "feature", "left"))
-        sums = terms.groupBy(id_col).agg(*[
-            F.sum(F.col("x") * F.coalesce(F.col(f"_w{i}"),
-                                          F.lit(info[c]["default_log_weight"]))).alias(f"_s{i}")
-            for i, c in enumerate(labels)])
-        scored = samples.join(sums, id_col, "left")
-        scores = F.array(*[F.lit(info[c]["log_prior"]) + F.coalesce(F.col(f"_s{i}"), F.lit(0.0))
-                           for i, c in enumerate(labels)])
-        pick = F.array_position(scores, F.array_max(scores))
+        dense = {c: [r["default_log_weight"]] * self.num_features for c, r in info.items()}
+        for r in self.weights.collect():
+            if 1 <= r["feature"] <= self.num_features:
+                dense[r["label"]][r["feature"] - 1] = r["log_weight"]
+        return {c: (info[c]["log_prior"], dense[c]) for c in sorted(info)}
+
+    def predict(self, samples: DataFrame, indices_col: str = "indices",
+                values_col: str = "values") -> DataFrame:
+        """Add ``prediction``: the label maximising log prior plus sum of x_j * log weight.
+
+        Each label's weights travel inside the plan as one array (bounded by
+        the feature dimension), so scoring is a per-row dot product with no
+        shuffle or join. Ties go to the smallest label; a sample without
+        features gets the label of the largest prior.
+        """
+        model = self.dense_weights()
+        labels = list(model)
+        pairs = F.arrays_zip(F.col(indices_col).alias("j"), F.col(values_col).alias("x"))
+        scores = []
+        for c in labels:
+            prior, weights = model[c]
+            w = F.array(*[F.lit(float(v)) for v in weights])
+            dot = F.aggregate(pairs, F.lit(0.0), lambda acc, t: acc + t["x"] * F.get(w, t["j"] - 1))
+            scores.append(F.lit(prior) + dot)
+        score_arr = F.array(*scores)
+        pick = F.array_position(score_arr, F.array_max(score_arr))
         label_arr = F.array(*[F.lit(float(c)) for c in labels])
-        return (scored.withColumn("prediction", F.element_at(label_arr, pick.cast("int")))
-                .drop(*[f"_s{i}" for i in range(len(labels))]))
+        return samples.withColumn("prediction", F.element_at(label_arr, pick.cast("int")))
 
 
 def fit_naive_bayes(samples: DataFrame, num_features: int, smoothing: float = 1.0,

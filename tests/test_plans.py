@@ -101,3 +101,9 @@ def test_hot_user_self_join_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_naive_bayes_scoring_is_map_only(spark, data_root):
+    from sparkfold.plans import ml
+    plan = plan_of(ml.naive_bayes_predict(spark, f"{data_root}/sf0.001"))
+    assert "Exchange" not in plan and "Join" not in plan
