@@ -98,7 +98,8 @@ def status_counts_stream(lines: DataFrame, output: str, checkpoint: str,
 def window_ranking_stream(events: DataFrame, time_col: str | Column, key: str, output: str,
                           checkpoint: str, length_seconds: int = 300, slide_seconds: int = 1,
                           k: int | None = 10, processing_time: str | None = None,
-                          available_now: bool = False) -> StreamingQuery:
+                          available_now: bool = False,
+                          watermark_delay: str | None = None) -> StreamingQuery:
     """Counts per sliding window and ``key``, optionally the top ``k`` per window.
 
     The stream keeps one count per slide-wide pane and key in its
@@ -113,11 +114,20 @@ def window_ranking_stream(events: DataFrame, time_col: str | Column, key: str, o
 
     Writes are overwrites keyed by batch id, so a retried batch replaces its
     own output. :func:`read_window_ranking` returns every window's rows from
-    the last batch that touched it. No watermark is set, so a record counts
-    however late it arrives.
+    the last batch that touched it.
+
+    Without ``watermark_delay`` a record counts however late it arrives, and
+    pane state is kept for the life of the query. With a delay such as
+    ``"2 days"``, rows older than the watermark are dropped and their panes'
+    state is released, which bounds state on an endless stream.
     """
     if length_seconds % slide_seconds:
         raise ValueError("window length must be a multiple of the slide")
+    if watermark_delay:
+        t = time_col if isinstance(time_col, str) else "_event_time"
+        if not isinstance(time_col, str):
+            events = events.withColumn(t, time_col)
+        events, time_col = events.withWatermark(t, watermark_delay), t
     panes = pane_counts(events, time_col, [key], slide_seconds)
     pane_log, ranked_log = f"{output}/_panes", f"{output}/windows"
     spread = length_seconds - slide_seconds

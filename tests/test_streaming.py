@@ -196,3 +196,37 @@ def test_replayed_batches_write_once(spark, scratch):
     _forget_last_commit(ckpt)
     jobs.status_counts_stream(feeds.text_lines(spark, lines_dir), out, ckpt, available_now=True).awaitTermination()
     assert [(r["status"], r["n"]) for r in spark.read.parquet(out).collect()] == [(200, 2)]
+
+
+def test_watermark_drops_rows_older_than_the_delay(spark, scratch):
+    import os
+    feed = f"{scratch}/feed"
+    os.makedirs(feed)
+    land_file(feed, "topic_records-0.parquet",
+              [("chatter", 0, 0, at(0), None, b"#a"), ("chatter", 0, 1, at(100), None, b"#a")])
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+
+    def run():
+        events = jobs.post_hashtag_events(feeds.landed_records(spark, feed, max_files_per_trigger=1))
+        jobs.window_ranking_stream(events, "event_time", "hashtag", out, ckpt, 2, 1, 10,
+                                   available_now=True, watermark_delay="10 seconds").awaitTermination()
+
+    run()
+    # Ninety seconds behind the watermark: dropped.
+    land_file(feed, "topic_records-1.parquet", [("chatter", 0, 2, at(1), None, b"#late")])
+    run()
+    got = jobs.read_window_ranking(spark, out)
+    assert got.filter(F.col("hashtag") == "#late").count() == 0
+    assert got.filter(F.col("hashtag") == "#a").count() == 4
+
+
+def test_kafka_subscription_options(spark):
+    import pytest as _pytest
+    try:
+        stream = feeds.kafka_records(spark, "localhost:9092", ["weblog", "chatter"],
+                                     starting_offsets="earliest", fail_on_data_loss=False)
+    except Exception as exc:
+        if "kafka" in str(exc).lower():
+            _pytest.skip("Kafka connector is not on the classpath")
+        raise
+    assert stream.isStreaming and stream.columns == feeds.RECORD_COLUMNS
