@@ -33,7 +33,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     It is read from ``spark.checkpoint.dir``. Only when the session has none
-    (a local run or a test) is a private temporary folder created and set.
+    and runs on a local master (a test or a laptop) is a private temporary
+    folder created and set; on a cluster a machine-local folder would not be
+    shared by the executors, so the setting is required there.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
@@ -45,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     folder = tempfile.mkdtemp(prefix="sparkfold-checkpoints-")
     sc.setCheckpointDir(folder)
     return folder
