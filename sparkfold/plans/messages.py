@@ -123,7 +123,8 @@ def signups_json_to_parquet(spark: SparkSession, folder: str, table_path: str |
 
 
 RECORDS_PER_TOPIC_KEY_SQL = """
-SELECT topic, key, count(*)::BIGINT AS n, min("timestamp") AS first_ts, max("timestamp") AS last_ts
+SELECT topic, key, count(*)::BIGINT AS n, min("timestamp") AT TIME ZONE 'UTC' AS first_ts,
+       max("timestamp") AT TIME ZONE 'UTC' AS last_ts
 FROM topic_records GROUP BY topic, key
 """
 

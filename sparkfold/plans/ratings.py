@@ -255,8 +255,8 @@ FROM cur c LEFT JOIN titles_one t USING (item_id) GROUP BY c.item_id, t.title
 
 USER_RATING_STATS_SQL = """
 SELECT user_id, count(*)::BIGINT AS n_rows, count(DISTINCT item_id)::BIGINT AS n_items,
-       avg(rating)::DOUBLE AS avg_rating, to_timestamp(min(rated_at)) AS first_at,
-       to_timestamp(max(rated_at)) AS last_at
+       avg(rating)::DOUBLE AS avg_rating, to_timestamp(min(rated_at)) AT TIME ZONE 'UTC' AS first_at,
+       to_timestamp(max(rated_at)) AT TIME ZONE 'UTC' AS last_at
 FROM ratings GROUP BY user_id
 """
 
