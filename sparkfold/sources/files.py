@@ -13,9 +13,18 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """CSV with a header line and inferred column types."""
-    return spark.read.csv(path, header=header, inferSchema=True)
+def read_csv_inferred(spark: SparkSession, path: str, header: bool = True,
+                      null_value: str | None = None) -> DataFrame:
+    """CSV with a header line and inferred column types.
+
+    ``null_value`` names the text that stands for NULL (for example ``\\N``)
+    when empty strings must stay distinct from NULLs. Field padding is kept.
+    """
+    reader = (spark.read.option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False))
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    return reader.csv(path, header=header, inferSchema=True)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",",

@@ -13,16 +13,16 @@ from sparkfold.sources.tables import SCHEMAS, read_table
 
 
 def test_csv_inferred_then_conformed(spark, scratch):
-    people = spark.createDataFrame([(1, "  Ann ", 17, 3), (2, None, None, 5), (3, "Bo, Jr", 30, None)],
-                                   SCHEMAS["people"])
-    (people.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+    people = spark.createDataFrame([(1, "  Ann ", 17, 3), (2, None, None, 5), (3, "Bo, Jr", 30, None),
+                                    (4, "", 15, 1)], SCHEMAS["people"])
+    (people.write.option("header", True).option("nullValue", "\\N").option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).csv(f"{scratch}/people"))
-    raw = files.read_csv_inferred(spark, f"{scratch}/people")
+    raw = files.read_csv_inferred(spark, f"{scratch}/people", null_value="\\N")
     assert dict(raw.dtypes)["id"] == "int"
     bound = conform(raw, SCHEMAS["people"])
     assert bound.dtypes == [("id", "bigint"), ("name", "string"), ("age", "int"), ("friends", "int")]
     assert sorted(map(tuple, bound.collect()), key=lambda r: r[0]) == \
-        [(1, "  Ann ", 17, 3), (2, None, None, 5), (3, "Bo, Jr", 30, None)]
+        [(1, "  Ann ", 17, 3), (2, None, None, 5), (3, "Bo, Jr", 30, None), (4, "", 15, 1)]
 
 
 def test_parse_fields_and_positional_names(spark):
