@@ -23,8 +23,7 @@ def _points(spark, folder):
 def regression_fit(spark: SparkSession, folder: str, reg: float = 0.3,
                    l1_ratio: float = 0.8) -> DataFrame:
     """Elastic-net fit of label on one feature: slope, intercept and rows used."""
-    points = _points(spark, folder).persist()
-    model = fit_elastic_net(points, ["features_raw"], reg=reg, l1_ratio=l1_ratio)
+    model = fit_elastic_net(_points(spark, folder), ["features_raw"], reg=reg, l1_ratio=l1_ratio)
     n_rows = model.summary.numInstances
     return spark.createDataFrame([(float(model.coefficients[0]), float(model.intercept), int(n_rows))],
                                  "slope double, intercept double, n_rows bigint")
@@ -35,7 +34,7 @@ def regression_fit_predict(spark: SparkSession, folder: str, seed: int = 42, reg
     """Fit on a repeatable half of the points and predict the other half."""
     points = _points(spark, folder)
     keyed = hash_split(points.withColumn("_key", F.xxhash64("label", "features_raw")), "_key",
-                       seed, (0.5, 0.5)).drop("_key").persist()
+                       seed, (0.5, 0.5)).drop("_key")
     model = fit_elastic_net(keyed.filter(F.col("split") == "train"), ["features_raw"],
                             reg=reg, l1_ratio=l1_ratio)
     test = keyed.filter(F.col("split") == "test").drop("split")
@@ -64,7 +63,7 @@ def naive_bayes_accuracy(spark: SparkSession, folder: str, seed: int = 42,
                          weights: tuple[float, float] = (0.6, 0.4),
                          smoothing: float = 1.0) -> DataFrame:
     """Train on 60% of samples, report sizes and accuracy on the other 40%."""
-    split = hash_split(_samples(spark, folder), "sample_id", seed, weights).persist()
+    split = hash_split(_samples(spark, folder), "sample_id", seed, weights)
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
     model = fit_naive_bayes(train, SVM_NUM_FEATURES, smoothing)

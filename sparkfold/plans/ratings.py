@@ -199,7 +199,9 @@ def als_recommendations(spark: SparkSession, folder: str, users: Sequence[int] =
 
 def als_holdout_rmse(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Held-out RMSE of the factorisation next to a predict-the-mean baseline."""
-    split = user_holdout(_current(spark, folder), 1, 10, 100000).persist()
+    # The split reads two frozen numberings, so re-reading it is cheap and
+    # gives the same rows every time.
+    split = user_holdout(_current(spark, folder), 1, 10, 100000)
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
     model = fit_als(train, rank=10, max_iter=5, reg=0.01, seed=seed)
