@@ -120,9 +120,13 @@ def ratings_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def items_per_user(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's distinct rated items as one ascending list."""
-    return (_ratings(spark, folder).select("user_id", "item_id").distinct()
-            .groupBy("user_id").agg(F.sort_array(F.collect_list("item_id")).alias("items"))
+    """Each user's distinct rated items as one ascending list.
+
+    ``collect_set`` merges partial sets before the shuffle, so repeated and
+    re-rated rows collapse map-side and a list is bounded by the item count.
+    """
+    return (_ratings(spark, folder).groupBy("user_id")
+            .agg(F.sort_array(F.collect_set("item_id")).alias("items"))
             .withColumn("n_items", F.size("items")))
 
 
