@@ -24,10 +24,24 @@ def parse_fields(lines: DataFrame, sep: str, fields: Mapping[int, tuple[str, str
     return lines.select(*cols)
 
 
-def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
-    """Bind ``df`` to ``schema`` by column name: reorder, drop extras, up-cast types."""
+def conform(df: DataFrame, schema: StructType | str, lenient: bool = False) -> DataFrame:
+    """Bind ``df`` to ``schema`` by column name: reorder, drop extras, up-cast types.
+
+    With ``lenient``, a column whose type cannot be up-cast (for example text
+    that inference could not type, as in a header-only file) is converted with
+    ``try_cast``, so unusable values become NULL instead of failing.
+    """
     target = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    return df.to(target)
+    if not lenient:
+        return df.to(target)
+    current = dict(df.dtypes)
+    cols = []
+    for field in target.fields:
+        c = F.col(field.name)
+        if current.get(field.name) != field.dataType.simpleString():
+            c = c.try_cast(field.dataType)
+        cols.append(c.alias(field.name))
+    return df.select(*cols)
 
 
 def name_by_position(df: DataFrame, names: list[str]) -> DataFrame:

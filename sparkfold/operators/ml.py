@@ -34,17 +34,16 @@ class NaiveBayesModel:
     def save(self, path: str, overwrite: bool = False) -> None:
         """Write the model under ``path``; an existing model is an error unless ``overwrite``."""
         mode = "overwrite" if overwrite else "errorifexists"
-        (self.classes.withColumn("num_features", F.lit(self.num_features))
-         .withColumn("smoothing", F.lit(self.smoothing))
-         .coalesce(1).write.mode(mode).parquet(f"{path}/classes"))
+        spark = self.classes.sparkSession
+        (spark.createDataFrame([(self.num_features, self.smoothing)], "num_features int, smoothing double")
+         .write.mode(mode).parquet(f"{path}/meta"))
+        self.classes.coalesce(1).write.mode(mode).parquet(f"{path}/classes")
         self.weights.write.mode(mode).parquet(f"{path}/weights")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NaiveBayesModel":
-        classes = spark.read.parquet(f"{path}/classes")
-        meta = classes.select("num_features", "smoothing").first()
-        return cls(classes.drop("num_features", "smoothing"),
-                   spark.read.parquet(f"{path}/weights"),
+        meta = spark.read.parquet(f"{path}/meta").first()
+        return cls(spark.read.parquet(f"{path}/classes"), spark.read.parquet(f"{path}/weights"),
                    int(meta["num_features"]), float(meta["smoothing"]))
 
     def dense_weights(self) -> dict[float, tuple[float, list[float]]]:
@@ -70,6 +69,8 @@ class NaiveBayesModel:
         """
         model = self.dense_weights()
         labels = list(model)
+        if not labels:
+            return samples.withColumn("prediction", F.lit(None).cast("double"))
         pairs = F.arrays_zip(F.col(indices_col).alias("j"), F.col(values_col).alias("x"))
         scores = []
         for c in labels:

@@ -22,11 +22,18 @@ def _points(spark, folder):
 
 def regression_fit(spark: SparkSession, folder: str, reg: float = 0.3,
                    l1_ratio: float = 0.8) -> DataFrame:
-    """Elastic-net fit of label on one feature: slope, intercept and rows used."""
-    model = fit_elastic_net(_points(spark, folder), ["features_raw"], reg=reg, l1_ratio=l1_ratio)
+    """Elastic-net fit of label on one feature: slope, intercept and rows used.
+
+    With no usable rows there is nothing to fit: slope and intercept are NULL.
+    """
+    schema = "slope double, intercept double, n_rows bigint"
+    points = _points(spark, folder)
+    if points.isEmpty():
+        return spark.createDataFrame([(None, None, 0)], schema)
+    model = fit_elastic_net(points, ["features_raw"], reg=reg, l1_ratio=l1_ratio)
     n_rows = model.summary.numInstances
     return spark.createDataFrame([(float(model.coefficients[0]), float(model.intercept), int(n_rows))],
-                                 "slope double, intercept double, n_rows bigint")
+                                 schema)
 
 
 def regression_fit_predict(spark: SparkSession, folder: str, seed: int = 42, reg: float = 0.3,
@@ -35,9 +42,11 @@ def regression_fit_predict(spark: SparkSession, folder: str, seed: int = 42, reg
     points = _points(spark, folder)
     keyed = hash_split(points.withColumn("_key", F.xxhash64("label", "features_raw")), "_key",
                        seed, (0.5, 0.5)).drop("_key")
-    model = fit_elastic_net(keyed.filter(F.col("split") == "train"), ["features_raw"],
-                            reg=reg, l1_ratio=l1_ratio)
+    train = keyed.filter(F.col("split") == "train")
     test = keyed.filter(F.col("split") == "test").drop("split")
+    if train.isEmpty():
+        return test.select("features_raw", "label", F.lit(None).cast("double").alias("prediction"))
+    model = fit_elastic_net(train, ["features_raw"], reg=reg, l1_ratio=l1_ratio)
     return predict_elastic_net(model, test, ["features_raw"]).select(
         "features_raw", "label", "prediction")
 
@@ -94,6 +103,8 @@ def naive_bayes_libsvm_confusion(spark: SparkSession, libsvm_path: str,
     Returns the confusion counts ``(label, prediction, n)``.
     """
     samples = read_libsvm(spark, libsvm_path, num_features)
+    if samples.isEmpty():
+        return spark.createDataFrame([], "label double, prediction double, n bigint")
     model = fit_naive_bayes_vectors(samples, smoothing=smoothing)
     return (model.transform(samples).groupBy("label", "prediction")
             .agg(F.count(F.lit(1)).alias("n")))

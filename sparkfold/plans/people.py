@@ -59,7 +59,8 @@ def teen_people_sql(spark: SparkSession, folder: str, view: str = "people") -> D
 def teens_from_csv(spark: SparkSession, csv_path: str, view: str = "people_csv",
                    null_value: str | None = None) -> DataFrame:
     """Teenagers from a headered CSV: types inferred, bound to the people schema, SQL over a view."""
-    people = conform(read_csv_inferred(spark, csv_path, null_value=null_value), SCHEMAS["people"])
+    people = conform(read_csv_inferred(spark, csv_path, null_value=null_value), SCHEMAS["people"],
+                     lenient=True)
     people.createOrReplaceTempView(view)
     return spark.sql(TEEN_SQL.replace("FROM people", f"FROM {view}"))
 

@@ -195,6 +195,9 @@ def als_recommendations(spark: SparkSession, folder: str, users: Sequence[int] =
                         k: int = 10, seed: int = 42) -> DataFrame:
     """Top-``k`` titles for ``users`` from a rank-10 factorisation of current ratings."""
     current = _current(spark, folder)
+    if current.isEmpty():
+        return spark.createDataFrame(
+            [], "user_id bigint, item_id bigint, title string, score double, rank int")
     model = fit_als(current, rank=10, max_iter=5, reg=0.01, seed=seed)
     wanted = spark.createDataFrame([(int(u),) for u in users], "user_id bigint")
     known = wanted.join(current.select("user_id").distinct(), "user_id", "left_semi")
@@ -208,6 +211,8 @@ def als_holdout_rmse(spark: SparkSession, folder: str, seed: int = 42) -> DataFr
     split = user_holdout(_current(spark, folder), 1, 10, 100000)
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
+    if train.isEmpty():
+        return spark.createDataFrame([(0, None, None)], "n_scored bigint, rmse double, baseline_rmse double")
     model = fit_als(train, rank=10, max_iter=5, reg=0.01, seed=seed)
     mean = train.agg(F.avg("rating").alias("m")).first()["m"]
     scored = als_predict(model, test)

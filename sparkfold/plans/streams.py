@@ -36,12 +36,12 @@ def records_to_parquet_stream(spark: SparkSession, folder: str, topics: Sequence
     base = work or scratch_path(spark, "records-landing")
     for _ in range(2):
         land_feed(spark, folder, f"{base}/table", f"{base}/checkpoint", topics)
-    return spark.read.parquet(f"{base}/table")
+    return jobs.read_landed(spark, f"{base}/table", "key string, value string")
 
 
 def query_landed(spark: SparkSession, path: str) -> DataFrame:
     """SQL over the committed files of a landed folder, through a temporary view."""
-    spark.read.parquet(path).createOrReplaceTempView(LANDED_VIEW)
+    jobs.read_landed(spark, path, "key string, value string").createOrReplaceTempView(LANDED_VIEW)
     return spark.sql(LANDED_SQL)
 
 
@@ -75,7 +75,7 @@ def _windows(spark, events, key, name, length, slide, k, processing_time=None):
     else:
         query.processAllAvailable()
         query.stop()
-    return jobs.read_window_ranking(spark, f"{base}/out")
+    return jobs.read_window_ranking(spark, f"{base}/out", key, k is not None)
 
 
 def trending_hashtags_stream(spark: SparkSession, folder: str, length: int = 300,

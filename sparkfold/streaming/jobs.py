@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -70,9 +71,19 @@ def monitor(stream: DataFrame, name: str, mode: str = "complete", sink: str = "c
     return _trigger(writer, processing_time, available_now).start()
 
 
+def read_landed(spark, path: str, schema: str) -> DataFrame:
+    """Parquet written by a stream, or an empty table of ``schema`` if nothing landed yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_appended(spark, path: str) -> DataFrame:
     """The records written by :func:`append_batches`."""
-    return spark.read.parquet(path).select("key", "value")
+    return read_landed(spark, path, "key string, value string").select("key", "value")
 
 
 def status_counts_stream(lines: DataFrame, output: str, checkpoint: str,
@@ -163,9 +174,11 @@ def window_ranking_stream(events: DataFrame, time_col: str | Column, key: str, o
     return _trigger(writer, processing_time, available_now).start()
 
 
-def read_window_ranking(spark, output: str) -> DataFrame:
+def read_window_ranking(spark, output: str, key: str = "key", ranked_output: bool = True) -> DataFrame:
     """Every window's rows from the last batch that recomputed it."""
-    ranked = spark.read.parquet(f"{output}/windows")
+    schema = (f"window_start timestamp, window_end timestamp, `{key}` string, n bigint"
+              + (", rank int" if ranked_output else "") + ", batch_id int")
+    ranked = read_landed(spark, f"{output}/windows", schema)
     batches = {path.split("batch_id=")[1].split("/")[0] for path in ranked.inputFiles()}
     if len(batches) <= 1:
         return ranked.drop("batch_id")
