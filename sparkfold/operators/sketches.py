@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkfold.session import checkpoint_root
+
 
 def _misra_gries(capacity: int):
     # Weighted Misra-Gries over one partition: keep at most `capacity`
@@ -44,7 +46,10 @@ def heavy_hitters(tokens: DataFrame, token_col: str, min_share: float = 0.005,
     capacity = math.ceil(1.0 / error)
     sketch = tokens.select(F.col(token_col).cast("string").alias("token")).filter(
         F.col("token").isNotNull()).mapInPandas(_misra_gries(capacity), "token string, n bigint")
-    merged = sketch.groupBy("token").agg(F.sum("n").alias("n"))
+    # The merged summary holds at most partitions x capacity rows; freezing it
+    # lets the total and the answer come from the same single pass.
+    checkpoint_root(tokens.sparkSession)
+    merged = sketch.groupBy("token").agg(F.sum("n").alias("n")).checkpoint(eager=True)
     total = merged.filter(F.col("token").isNull()).first()
     n_total = int(total["n"]) if total and total["n"] is not None else 0
     threshold = (min_share - error) * n_total
