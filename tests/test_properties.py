@@ -279,10 +279,7 @@ def test_naive_bayes_equals_spark_ml(spark, sample, scratch):
     samples = read_table(spark, sample, "svm_samples")
     ours = fit_naive_bayes(samples, num_features=692)
     # The same samples as LIBSVM text, read back with 1-based indices.
-    lines = samples.orderBy("sample_id").select(F.concat_ws(" ", F.col("label").cast("string"), F.concat_ws(
-        " ", F.transform(F.arrays_zip("indices", "values"),
-                         lambda t: F.concat(t["indices"].cast("string"), F.lit(":"), t["values"].cast("string"))))
-    ).alias("value"))
+    lines = ml.to_libsvm_lines(samples.orderBy("sample_id"))
     lines.coalesce(1).write.text(f"{scratch}/svm")
     ml_model = fit_naive_bayes_vectors(read_libsvm(spark, f"{scratch}/svm", num_features=692))
     pi = ml_model.pi.toArray()
