@@ -44,6 +44,7 @@ def test_append_batches_idempotent_and_filtered(spark, scratch):
     import os
     feed = f"{scratch}/feed"
     os.makedirs(feed)
+    # Made-up records; the last value holds a deliberately invalid UTF-8 byte.
     land_file(feed, "topic_records-0.parquet",
               [("weblog", 0, 0, at(0), b"h", b"GET"), ("signups", 0, 0, at(0), None, b"{}"),
                ("chatter", 1, 5, at(3), None, b"\xff#bad")])
