@@ -231,3 +231,10 @@ def test_kafka_subscription_options(spark):
             _pytest.skip("Kafka connector is not on the classpath")
         raise
     assert stream.isStreaming and stream.columns == feeds.RECORD_COLUMNS
+
+
+def test_cli_recommends_for_users(spark, data_root, scratch):
+    from sparkfold import cli
+    assert cli.main(["recommend", f"{data_root}/sf0.001", "1", "2", "-k", "3", "--out", f"{scratch}/r"]) == 0
+    rows = spark.read.parquet(f"{scratch}/r").collect()
+    assert {r["user_id"] for r in rows} <= {1, 2} and all(1 <= r["rank"] <= 3 for r in rows)
