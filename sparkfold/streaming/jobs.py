@@ -117,10 +117,10 @@ def window_ranking_stream(events: DataFrame, time_col: str | Column, key: str, o
     checkpointed state (a row is counted once, not once per window), and each
     batch emits only the panes it changed. Each batch then:
 
-    1. writes the changed pane totals to ``output/_panes/batch_id=N``;
+    1. writes the changed pane totals to ``output/_panes/_day=D/batch_id=N``;
     2. finds the windows that contain a changed pane;
-    3. recomputes just those windows from the latest pane totals (read with
-       a time-range filter that prunes old pane files) and ranks them;
+    3. recomputes just those windows from the latest pane totals, listing
+       only the day folders those windows can touch, and ranks them;
     4. writes them to ``output/windows/batch_id=N``.
 
     Writes are overwrites keyed by batch id, so a retried batch replaces its
@@ -145,16 +145,26 @@ def window_ranking_stream(events: DataFrame, time_col: str | Column, key: str, o
 
     def update_windows(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{pane_log}/batch_id={batch_id}")
-        changed = spark.read.parquet(f"{pane_log}/batch_id={batch_id}")
-        span = changed.agg(F.min("pane").alias("lo"), F.max("pane").alias("hi")).first()
+        batch = batch.persist()
+        secs = F.unix_seconds(F.col("pane"))
+        span = batch.agg(F.min(secs).alias("lo"), F.max(secs).alias("hi")).first()
         if span["lo"] is None:
+            batch.unpersist()
             return
+        # The log is partitioned by UTC day and batch id; overwriting just this
+        # batch's partitions keeps a retried batch idempotent.
+        (batch.withColumn("_day", F.floor(secs / F.lit(86400)).cast("long"))
+         .withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_day", "batch_id").parquet(pane_log))
+        batch.unpersist()
         # Windows holding a changed pane start in [lo - spread, hi]; their
-        # panes lie in [lo - spread, hi + length).
-        lo = F.lit(span["lo"]) - F.make_interval(secs=F.lit(spread))
-        hi = F.lit(span["hi"]) + F.make_interval(secs=F.lit(length_seconds))
-        history = (spark.read.parquet(pane_log)
+        # panes lie in [lo - spread, hi + length). Only the day folders of that
+        # range are listed and read.
+        lo_s, hi_s = span["lo"] - spread, span["hi"] + length_seconds
+        days = ",".join(str(d) for d in range(lo_s // 86400, hi_s // 86400 + 1))
+        lo, hi = F.timestamp_seconds(F.lit(lo_s)), F.timestamp_seconds(F.lit(hi_s))
+        history = (spark.read.option("basePath", pane_log).parquet(f"{pane_log}/_day={{{days}}}")
                    .filter((F.col("batch_id") <= batch_id) & (F.col("pane") >= lo) & (F.col("pane") < hi)))
         current = history.groupBy("pane", key).agg(
             F.max_by("n", "batch_id").alias("n"),

@@ -99,6 +99,8 @@ def test_window_ranking_example_and_late_row(spark, scratch):
     w0 = second.filter(F.col("window_start") == at(0)).orderBy("rank").collect()
     assert [(r["hashtag"], r["n"]) for r in w0] == [("#b", 3), ("#a", 2), ("#A", 1)]
     assert second.filter(F.col("n") == 0).count() == 0
+    days = [d for d in os.listdir(f"{out}/_panes") if d.startswith("_day=")]
+    assert days and all(os.listdir(f"{out}/_panes/{d}") for d in days)
 
 
 def test_tumbling_when_slide_equals_length(spark, scratch):
