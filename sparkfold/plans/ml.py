@@ -117,3 +117,34 @@ def to_libsvm_lines(samples: DataFrame) -> DataFrame:
                                            t["values"].cast("string")))
     return samples.select(F.concat_ws(" ", F.col("label").cast("string"),
                                       F.concat_ws(" ", pairs)).alias("value"))
+
+
+# Reference SQL (DuckDB): multinomial naive Bayes with smoothing 1 over 692
+# features, trained and scored on every sample; ties go to the smaller label.
+NAIVE_BAYES_PREDICT_SQL = """
+WITH t AS (
+  SELECT sample_id, label, unnest(indices) AS j, unnest("values") AS x FROM svm_samples
+), cls AS (
+  SELECT label, count(*) AS n_c FROM svm_samples GROUP BY label
+), tot AS (
+  SELECT sum(n_c) AS n, count(*) AS c FROM cls
+), sc AS (
+  SELECT label, sum(x) AS s_c FROM t GROUP BY label
+), pri AS (
+  SELECT cls.label, ln((cls.n_c + 1.0) / (tot.n + tot.c * 1.0)) AS lp, coalesce(sc.s_c, 0.0) AS s_c
+  FROM cls CROSS JOIN tot LEFT JOIN sc ON sc.label = cls.label
+), w AS (
+  SELECT t.label, t.j, ln((sum(t.x) + 1.0) / (any_value(pri.s_c) + 692.0)) AS lw
+  FROM t JOIN pri ON pri.label = t.label GROUP BY t.label, t.j
+), scores AS (
+  SELECT s.sample_id, s.label, p.label AS cls,
+         p.lp + coalesce(sum(t.x * coalesce(w.lw, ln(1.0 / (p.s_c + 692.0)))), 0.0) AS score
+  FROM svm_samples s CROSS JOIN pri p
+  LEFT JOIN t ON t.sample_id = s.sample_id
+  LEFT JOIN w ON w.label = p.label AND w.j = t.j
+  GROUP BY s.sample_id, s.label, p.label, p.lp, p.s_c
+)
+SELECT sample_id, label, cls AS prediction FROM (
+  SELECT *, row_number() OVER (PARTITION BY sample_id ORDER BY score DESC, cls) AS r FROM scores
+) WHERE r = 1
+"""

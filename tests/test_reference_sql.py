@@ -2,7 +2,7 @@
 
 import pytest
 
-from sparkfold.plans import graph, logs, messages, people, purchases, ratings, text, weather
+from sparkfold.plans import graph, logs, messages, ml, people, purchases, ratings, text, weather
 from sparkfold.sources.tables import read_table
 from tests.sqlcheck import assert_matches
 
@@ -58,6 +58,7 @@ CASES = [
     (text.vocabulary_size, text.VOCABULARY_SIZE_SQL),
     (weather.extreme_temperatures, weather.EXTREME_TEMPERATURES_SQL),
     (weather.monthly_station_extremes, weather.MONTHLY_STATION_EXTREMES_SQL),
+    (ml.naive_bayes_predict, ml.NAIVE_BAYES_PREDICT_SQL),
 ]
 
 
