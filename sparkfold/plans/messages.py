@@ -93,11 +93,13 @@ def parse_signups(values: DataFrame, value_col: str = "value",
     spark = values.sparkSession
     text = values.select(F.col(value_col).alias("value")).filter(F.col("value").isNotNull())
     sample = text if sample_fraction >= 1.0 else text.sample(fraction=sample_fraction, seed=7)
-    inferred = spark.read.json(sample.rdd.map(lambda r: r[0])).schema
+    # Strict JSON: single-quoted text is not JSON, so it is not accepted.
+    inferred = spark.read.option("allowSingleQuotes", "false").json(sample.rdd.map(lambda r: r[0])).schema
     fields = [f for f in inferred.fields if f.name not in ("name", "age", "_corrupt_record")]
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in fields]
                        + ["name string", "age string"])
-    parsed = text.select(F.from_json("value", schema).alias("_r")).filter(F.col("_r").isNotNull())
+    parsed = (text.select(F.from_json("value", schema, {"allowSingleQuotes": "false"}).alias("_r"))
+              .filter(F.col("_r").isNotNull()))
     age_text = F.col("_r.age")
     return parsed.select(
         F.col("_r.name").alias("name"),

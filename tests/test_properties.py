@@ -265,12 +265,13 @@ def test_signup_parsing_rules(spark):
     # Made-up sign-up payloads covering each parsing rule.
     values = ['{"name": "Zoë", "age": 17}', '{"name": "Ann", "age": "15"}', '{"name": "Bo", "age": null}',
               '{"name": "Cy"}', '{name: broken', '{"name": "Di", "age": 16.5}', '[1, 2]',
-              '{"name": "Ed", "age": 40, "extra": true}', '{"age": 14}']
+              '{"name": "Ed", "age": 40, "extra": true}', '{"age": 14}', "{'name': 'Fay', 'age': 14}"]
     recs = spark.createDataFrame([(v,) for v in values], "value string")
     from sparkfold.plans.messages import parse_signups
     parsed = {r["name"]: r["age"] for r in parse_signups(recs).collect()}
     assert parsed["Zoë"] == 17 and parsed["Ann"] == 15 and parsed["Bo"] is None
     assert parsed["Cy"] is None and parsed["Di"] is None and parsed["Ed"] == 40
+    assert "Fay" not in parsed
 
 
 def test_naive_bayes_equals_spark_ml(spark, sample, scratch):
