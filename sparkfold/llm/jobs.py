@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfold.llm import bpe_words, language_id, license_scan, near_duplicates, packing, quality, toxicity, vector_search
+from sparkfold.llm import bpe_words, language_id, license_scan, line_dedup, near_duplicates, packing, quality, toxicity, vector_search
 from sparkfold.sources.tables import read_table
 
 
@@ -81,3 +81,9 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), size=3, percent=85)
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without lines that repeat an earlier one, and how many those were."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs)
