@@ -36,6 +36,8 @@ LOW_BITS = 4
 # Estimates vary by about 0.035; pairs up to five times that below the threshold are confirmed.
 MARGIN = 0.17
 HEADS = 1024
+# Bits of the parity map of a set: two sets differ in at least as many items as their maps in bits.
+PARITY_BITS = 2048
 
 _FACTORS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407)).astype(np.uint32) | np.uint32(1)
 
@@ -78,13 +80,15 @@ def _sketches(size: int):
                 bands = np.full((hi - lo, BANDS), np.arange(BANDS), np.uint64)
                 for k in range(BAND_ROWS):
                     bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + least[:, k::BAND_ROWS])
+                parity = np.zeros((hi - lo, PARITY_BITS), bool)
+                np.logical_xor.at(parity, (np.repeat(np.arange(hi - lo), count), (items & np.uint64(PARITY_BITS - 1)).astype(np.int64)), True)
                 low = (least & np.uint32((1 << LOW_BITS) - 1)).astype(np.uint8)
                 packed = low[:, ::2] | low[:, 1::2] << LOW_BITS
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(lo, hi - lo), pa.array(count), *(pa.array(s.view(np.int64)) for s in sums),
                      pa.ListArray.from_arrays(pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32)), pa.array(bands.view(np.int64).ravel())),
-                     pa.array([x.tobytes() for x in packed], pa.binary())],
-                    names=["id", "size", "sum1", "sum2", "bands", "sketch"])
+                     pa.array([x.tobytes() for x in packed], pa.binary()), pa.array([x.tobytes() for x in np.packbits(parity, axis=1)], pa.binary())],
+                    names=["id", "size", "sum1", "sum2", "bands", "sketch", "parity"])
     return sketched
 
 
@@ -104,15 +108,24 @@ def _rows(batch: pa.RecordBatch) -> Rows:
     out = {"bucket": batch.column("bucket").to_numpy(), "order": batch.column("id").to_numpy(),
            "sketch": flat.reshape(batch.num_rows, -1)}
     if "component" in batch.schema.names:
-        out["component"] = batch.column("component").to_numpy()
+        parity = np.frombuffer(b"".join(x.as_py() for x in batch.column("parity")), np.uint64).reshape(batch.num_rows, -1)
+        out |= {"component": batch.column("component").to_numpy(), "size": batch.column("size").to_numpy(), "parity": parity}
     return out
 
 
-def _candidates(least: float, best_only: bool):
+def _candidates(percent: int, best_only: bool):
+    least = percent / 100 - MARGIN
+
     def test(x: Rows, y: Rows) -> np.ndarray:
         estimate = similarity_estimate(x["sketch"], y["sketch"])
-        apart = True if best_only else x["component"] != y["component"]
-        return np.where((estimate >= least) & apart, estimate, np.nan)
+        passed = estimate >= least
+        if not best_only:
+            passed &= x["component"] != y["component"]
+            i, j = np.nonzero(passed & (y["order"] < x["order"]))
+            total = x["size"][i, 0] + y["size"][0, j]
+            differ = np.bitwise_count(x["parity"][i, 0] ^ y["parity"][0, j]).sum(axis=-1)
+            passed[i, j] = differ <= total - 2 * -(-percent * total // (100 + percent))
+        return np.where(passed, estimate, np.nan)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[tuple[np.ndarray, ...]] = []
@@ -129,6 +142,11 @@ def _candidates(least: float, best_only: bool):
                 order = np.lexsort((early["order"][j], -score, i))
                 first = order[np.concatenate([[True], np.diff(i[order]) > 0])] if len(order) else order
                 parts = [(i[first], j[first], score[first])]
+                # Their matches, and rows beyond the first ones that found none, are named as
+                # their own pairs: they take part in the second search.
+                late = np.setdiff1d(np.flatnonzero(rows["order"] > early["order"][-1]), i) if len(early["order"]) == HEADS else i[:0]
+                own = np.concatenate([early["order"][np.unique(j)], rows["order"][late]])
+                out.append((own, own, np.full(len(own), -1.0)))
             for i, j, score in parts:
                 if len(i):
                     out.append((rows["order"][i], early["order"][j], score))
@@ -140,17 +158,19 @@ def _candidates(least: float, best_only: bool):
     return found
 
 
-def confirm_links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Keep pairs ``(a, b)`` whose full shingle sets have ``100 * common >= percent * all``."""
-    pairs = stored(pairs.select("a", "b").distinct(), "candidates")
-    needed = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-
+def full_sets(texts: DataFrame, needed: DataFrame, size: int) -> DataFrame:
+    """``(id, items)``: the shingle sets of the needed documents."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi, items, offsets in shingle_sets(batch.column("text"), size):
                 found = [items[offsets[k]:offsets[k + 1]].tobytes() for k in range(hi - lo)]
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(lo, hi - lo), pa.array(found, pa.binary())], names=["id", "items"])
 
+    return texts.join(needed.hint("merge"), "id", "left_semi").mapInArrow(sets, "id long, items binary")
+
+
+def confirm_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Keep pairs ``(a, b)`` whose full shingle sets have ``100 * common >= percent * all``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -160,9 +180,7 @@ def confirm_links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) ->
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    items = docs.join(needed, "id", "left_semi").mapInArrow(sets, "id long, items binary")
-    both = (pairs.join(items.select(F.col("id").alias("a"), F.col("items").alias("x")), "a")
-            .join(items.select(F.col("id").alias("b"), F.col("items").alias("y")), "b"))
+    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long").distinct()
 
 
@@ -177,29 +195,34 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     several texts. Rows without an id are kept and linked with nothing.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    rows = stored(texts.mapInArrow(_sketches(size), "id long, size long, sum1 long, sum2 long, bands array<long>, sketch binary"), "sketches")
+    rows = stored(texts.mapInArrow(_sketches(size), "id long, size long, sum1 long, sum2 long, bands array<long>, sketch binary, parity binary"), "sketches")
     full = rows.filter("id IS NOT NULL AND size > 0")
     classes = full.groupBy("size", "sum1", "sum2").agg(F.min("id").alias("first"))
     members = stored(full.join(classes, ["size", "sum1", "sum2"]).select("id", "first").distinct(), "members")
     chosen = full.join(members.filter("id = first").select("id"), "id", "left_semi")
-    buckets = chosen.select("id", "sketch", F.explode("bands").alias("bucket"))
-    least = percent / 100 - MARGIN
 
     def search(some: DataFrame, best_only: bool) -> DataFrame:
         ordered = some.repartition("bucket").sortWithinPartitions("bucket", "id")
-        return ordered.mapInArrow(_candidates(least, best_only), "a long, b long, estimate double")
+        return ordered.mapInArrow(_candidates(percent, best_only), "a long, b long, estimate double")
 
     # One link per document first: to its likeliest match in any bucket.
-    best = stored(search(buckets, True).groupBy("a").agg(F.max_by("b", F.struct("estimate", -F.col("b"))).alias("b")), "best")
+    best = search(chosen.select("id", "sketch", F.explode("bands").alias("bucket")), True)
+    best = stored(best.groupBy("a").agg(F.max_by("b", F.struct("estimate", -F.col("b"))).alias("b")), "best")
+    needed = best.select(F.col("a").alias("id")).unionByName(best.select(F.col("b").alias("id"))).distinct()
+    sets = stored(full_sets(texts, needed, size), "shingle-sets")
     copies = members.filter("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    links = stored(confirm_links(best, texts, size, percent).unionByName(copies), "confirmed")
+    links = stored(confirm_links(best.filter("a != b"), sets, percent).unionByName(copies), "confirmed")
     groups = stored(linked_components(links), "groups")
-    # Then every pair of a bucket that could still join two groups.
-    labelled = buckets.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    # Then every pair of a bucket that could still join two groups. Only documents
+    # with a possible match anywhere take part.
+    chosen = (chosen.join(needed, "id", "left_semi").join(groups, "id", "left")
+              .withColumn("component", F.coalesce("component", "id")))
+    places = chosen.select("id", "component", F.explode("bands").alias("bucket"))
+    mixed = (places.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low != high").select("bucket"))
-    rest = search(labelled.join(mixed, "bucket", "left_semi"), False).join(best.select("a", "b"), ["a", "b"], "left_anti")
-    more = stored(confirm_links(rest, texts, size, percent), "confirmed")
+    open_places = places.join(mixed, "bucket", "left_semi").select("id", "bucket")
+    rest = search(open_places.join(chosen.select("id", "component", "size", "sketch", "parity"), "id"), False)
+    more = stored(confirm_links(rest.select("a", "b").distinct(), sets, percent), "confirmed")
     groups = linked_components(links.unionByName(more)) if more.take(1) else groups
     return (rows.join(groups, "id", "left")
             .select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
