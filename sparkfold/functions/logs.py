@@ -28,7 +28,7 @@ LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 # Strict combined-format line: optional IPv4, client, user, [time],
 # "request", status, bytes, "referer", "agent".
 COMBINED_PATTERN = (r'^(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})? (\S+) (\S+) (\[.+?\]) '
-                    r'"(.*?)" (\d{3}) (\S+) "(.*?)" "(.*?)"$')
+                    r'"(.*?)" (\d{3}) (\S+) "(.*?)" "(.*?)"\z')
 COMBINED_FIELDS = ["ip", "client", "user", "time", "request", "status", "bytes",
                    "referer", "agent"]
 UNPARSED_URL = "[error]"

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from sparkfold.operators.ordering import global_row_number
 
 _UNIT_BITS = 53
-# Largest test-row cap whose taken-row list is broadcast (about 9 bytes a row).
-_BROADCAST_TEST_ROWS = 5_000_000
 
 
 def unit_hash(key: Column | str, seed: int) -> Column:
@@ -67,9 +65,6 @@ def user_holdout(ratings: DataFrame, start: int = 1, stop: int = 10, max_test: i
     candidates = global_row_number(positioned.filter(is_candidate).select("_rn"),
                                    ["_rn"], name="_taken")
     taken = candidates.filter(F.col("_taken") <= max_test).select("_rn", F.lit(True).alias("_test"))
-    if max_test <= _BROADCAST_TEST_ROWS:
-        # At most max_test rows of two small columns: a proven bound.
-        taken = F.broadcast(taken)
     return (positioned.join(taken, "_rn", "left")
             .withColumn("split", F.when(F.col("_test"), "test").otherwise("train"))
             .drop("_rn", "_test"))

@@ -38,10 +38,14 @@ def regression_fit(spark: SparkSession, folder: str, reg: float = 0.3,
 
 def regression_fit_predict(spark: SparkSession, folder: str, seed: int = 42, reg: float = 0.3,
                            l1_ratio: float = 0.8) -> DataFrame:
-    """Fit on a repeatable half of the points and predict the other half."""
-    points = _points(spark, folder)
-    keyed = hash_split(points.withColumn("_key", F.xxhash64("label", "features_raw")), "_key",
-                       seed, (0.5, 0.5)).drop("_key")
+    """Fit on a repeatable half of the points and predict the other half.
+
+    Equal points are numbered, so that copies of one are split like any others.
+    """
+    copies = (_points(spark, folder).groupBy("label", "features_raw").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n")))))
+    keyed = hash_split(copies.withColumn("_key", F.xxhash64("label", "features_raw", "_copy")), "_key",
+                       seed, (0.5, 0.5)).drop("_key", "_copy", "_n")
     train = keyed.filter(F.col("split") == "train")
     test = keyed.filter(F.col("split") == "test").drop("split")
     if train.isEmpty():

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkfold.functions.fields import conform
 from sparkfold.sources.files import read_csv_inferred
+from sparkfold.session import scratch_path
 from sparkfold.sources.tables import SCHEMAS, read_table
 
 TEEN_SQL = "SELECT id, name, age, friends FROM people WHERE age BETWEEN 13 AND 19"
@@ -24,12 +25,11 @@ class PeopleOverview:
     age_plus_ten: DataFrame
     count_by_age: DataFrame
 
-    def show(self, n: int = 20) -> None:
+    def write(self, path: str) -> None:
+        """Print the schema and write the three listings, all rows, as Parquet under ``path``."""
         print(self.schema)
-        self.names.show(n)
-        self.under_21.show(n)
-        self.age_plus_ten.show(n)
-        self.count_by_age.show(n)
+        for name in ("names", "under_21", "age_plus_ten"):
+            getattr(self, name).write.parquet(f"{path}/{name}")
 
 
 def profile_people(people: DataFrame) -> PeopleOverview:
@@ -42,11 +42,14 @@ def profile_people(people: DataFrame) -> PeopleOverview:
         count_by_age=people.groupBy("age").agg(F.count(F.lit(1)).alias("n")))
 
 
-def people_overview(spark: SparkSession, folder: str, show: bool = False) -> DataFrame:
-    """Headcount per age (NULL is a group); optionally prints the other profile views."""
+def people_overview(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Headcount per age (NULL is a group).
+
+    Also prints the schema and writes the listings of names, people under 21 and
+    ages plus ten to ``out``, by default a new folder under the checkpoint folder.
+    """
     overview = profile_people(read_table(spark, folder, "people"))
-    if show:
-        overview.show()
+    overview.write(out or scratch_path(spark, "people-overview"))
     return overview.count_by_age
 
 

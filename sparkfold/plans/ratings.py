@@ -51,17 +51,16 @@ def popular_items_named(spark: SparkSession, folder: str, k: int = 10,
             .select("item_id", "title", "n_ratings", F.col("rank").cast("int")))
 
 
-def popular_items_named_udf(spark: SparkSession, folder: str, k: int = 10,
-                            max_titles: int = 1_000_000) -> DataFrame:
+def popular_items_named_udf(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """:func:`popular_items_named` with titles looked up by a broadcast-dictionary UDF.
 
-    The dictionary is size-checked before it is broadcast; beyond
-    ``max_titles`` the job refuses and the join-based report should be used.
+    Only the titles of the ``k`` ranked items enter the dictionary.
     """
     from sparkfold.operators.udfs import dictionary_lookup
     counts = _ratings(spark, folder).groupBy("item_id").agg(F.count(F.lit(1)).alias("n_ratings"))
     best = top_k(counts, [F.col("n_ratings").desc(), F.col("item_id").asc()], k)
-    lookup = dictionary_lookup(spark, _titles(spark, folder), "item_id", "title", max_titles)
+    titles = _titles(spark, folder).join(best.select("item_id"), "item_id", "left_semi")
+    lookup = dictionary_lookup(spark, titles, "item_id", "title", k)
     return best.select("item_id", lookup(F.col("item_id")).alias("title"), "n_ratings",
                        F.col("rank").cast("int"))
 

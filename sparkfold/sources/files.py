@@ -8,9 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Quoted text keeps line breaks, quotes, backslashes, padding and the difference of empty and NULL.
+_LOSSLESS = {"multiLine": True, "lineSep": "\n", "escape": '"', "nullValue": "\\N", "emptyValue": "",
+             "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line, column ``value``."""
-    return spark.read.text(path)
+    """One row per line, column ``value``. Only a line feed ends a line."""
+    return spark.read.text(path, lineSep="\n")
 
 
 def read_csv_inferred(spark: SparkSession, path: str, header: bool = True,
@@ -48,7 +53,8 @@ def read_dictionary(spark: SparkSession, path: str, sep: str = "|", encoding: st
     Only the first two fields are used; lines without a name are skipped and
     an id listed twice keeps its greatest name.
     """
-    raw = read_delimited(spark, path, f"{id_name} bigint, {value_name} string", sep, encoding)
+    raw = (spark.read.schema(f"{id_name} bigint, {value_name} string").options(**_LOSSLESS)
+           .option("sep", sep).option("encoding", encoding).csv(path))
     return (raw.filter(F.col(id_name).isNotNull() & F.col(value_name).isNotNull())
             .groupBy(id_name).agg(F.max(value_name).alias(value_name)))
 
@@ -56,8 +62,7 @@ def read_dictionary(spark: SparkSession, path: str, sep: str = "|", encoding: st
 def write_dictionary(df: DataFrame, path: str, sep: str = "|", encoding: str = "UTF-8",
                      mode: str = "errorifexists") -> None:
     """Write an id-to-name table as delimited text that :func:`read_dictionary` reads."""
-    (df.write.mode(mode).option("sep", sep).option("encoding", encoding)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    (df.write.mode(mode).options(**_LOSSLESS).option("sep", sep).option("encoding", encoding)
      .option("quoteAll", True).csv(path))
 
 

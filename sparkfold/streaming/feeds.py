@@ -38,16 +38,15 @@ def kafka_records(spark: SparkSession, bootstrap_servers: str, topics: Sequence[
 
 def landed_records(spark: SparkSession, folder: str, name: str = "topic_records",
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream queue records that were landed as Parquet files named ``name*.parquet``.
+    """Stream queue records that were landed as ``name*.parquet``, files or folders of files.
 
-    New files in ``folder`` are picked up as they appear; each file is read
-    once, tracked in the query's checkpoint.
+    New files are picked up as they appear; each file is read once, tracked in
+    the query's checkpoint.
     """
-    reader = (spark.readStream.schema(SCHEMAS["topic_records"])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS["topic_records"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def text_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
