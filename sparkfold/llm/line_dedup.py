@@ -28,6 +28,8 @@ from sparkfold.llm.text_arrays import mix, text_blocks, word_hashes
 FREQUENCY_BITS = 17
 # Candidates reported per line and word in the first search.
 FIRST = 4
+# Buckets of up to this many rows are compared together.
+SMALL = 8
 # Lines that a scan task remembers to settle repeats at once.
 REMEMBERED = 2_000_000
 CANDIDATES = "doc long, line int, doc0 long, line0 int, sure boolean"
@@ -138,6 +140,30 @@ def _alike(x: Rows, y: Rows, percent: int) -> tuple[np.ndarray, np.ndarray]:
     return (x["size"] > 0) & (y["size"] > 0) & (left >= need) & (differ <= total - 2 * need) | equal, equal
 
 
+def small_buckets(rows: Rows, percent: int) -> tuple[list[tuple[np.ndarray, ...]], Rows]:
+    """Compare all rows of small buckets at once; also the rows of the other buckets.
+
+    The first and last bucket of a batch may go on in another one and are left.
+    """
+    key = rows["bucket"]
+    if not len(key):
+        return [], rows
+    cuts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]]))
+    size = np.diff(cuts)
+    small = size <= SMALL
+    small[[0, -1]] = False
+    inside = np.repeat(small, size)
+    pairs = []
+    for lag in range(1, SMALL):
+        i = np.flatnonzero(inside[lag:] & (key[lag:] == key[:-lag])) + lag
+        x, y = ({k: v[at] for k, v in rows.items()} for at in (i, i - lag))
+        passed, equal = _alike(x, y, percent)
+        passed &= (x["doc"] != y["doc"]) | (x["line"] != y["line"])
+        if passed.any():
+            pairs.append(tuple(v[passed] for v in (x["doc"], x["line"], y["doc"], y["line"], equal)))
+    return pairs, {k: v[~inside] for k, v in rows.items()}
+
+
 def _matched(percent: int, first: int | None):
     def rows_of(batch: pa.RecordBatch) -> Rows:
         rows = {name: batch.column(name).to_numpy() for name in batch.schema.names}
@@ -157,7 +183,9 @@ def _matched(percent: int, first: int | None):
                 gone = rows["size"] < 0
                 if gone.any():
                     settled.append((rows["doc"][gone], rows["line"][gone], rows["doc"][gone], rows["line"][gone], np.ones(gone.sum(), bool)))
-                yield {k: v[~gone] for k, v in rows.items()}
+                pairs, rest = small_buckets({k: v[~gone] for k, v in rows.items()}, percent)
+                settled.extend(pairs)
+                yield rest
 
         parts: list[tuple[np.ndarray, ...]] = []
         for early, rows in bucket_runs(open_rows(), None):
@@ -184,9 +212,9 @@ def _matched(percent: int, first: int | None):
                     left = left[~done & (count[left] < (first or np.inf))]
                     if not len(left):
                         break
-            if sum(len(p[0]) for p in parts) > 10_000:
-                yield out(parts)
-                parts = []
+            if len(parts) + len(settled) > 500:
+                yield out(parts + settled)
+                parts, settled[:] = [], []
         if parts or settled:
             yield out(parts + settled)
 
