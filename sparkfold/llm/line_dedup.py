@@ -29,7 +29,7 @@ FREQUENCY_BITS = 17
 # Candidates reported per line and word in the first search.
 FIRST = 4
 # Buckets of up to this many rows are compared together.
-SMALL = 8
+SMALL = 16
 # Lines that a scan task remembers to settle repeats at once.
 REMEMBERED = 2_000_000
 CANDIDATES = "doc long, line int, doc0 long, line0 int, sure boolean"
@@ -260,8 +260,9 @@ def repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 5, id_co
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).filter("doc IS NOT NULL")
     rarity = word_frequencies(texts)
-    filed = texts.mapInArrow(_filed(rarity, percent, min_words),
-                             "bucket long, doc long, line int, size int, position int, bits long, mark long")
+    # Both searches read the filed lines.
+    filed = stored(texts.mapInArrow(_filed(rarity, percent, min_words),
+                                    "bucket long, doc long, line int, size int, position int, bits long, mark long"), "filed-lines")
 
     def search(entries: DataFrame, first: int | None) -> DataFrame:
         return (entries.repartition("bucket").sortWithinPartitions("bucket", "doc", "line")
@@ -293,10 +294,11 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 5
     """
     docs = docs.drop("n_lines", "n_removed")
     gone = stored(repeated_lines(docs, percent, min_words, id_col, text_col).groupBy("doc").agg(F.collect_set("line").alias("_gone")), "removed-lines")
-    lines = F.split(F.col(f"`{text_col}`"), "\n")
     rows = docs.join(gone.withColumnRenamed("doc", "_doc"), F.col(f"`{id_col}`") == F.col("_doc"), "left")
-    left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone"), lambda i: F.get(lines, i))
+    # A column of its own, so that a text is split once and not again for each line.
+    rows = rows.withColumn("_lines", F.split(F.col(f"`{text_col}`"), "\n"))
+    left = F.transform(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone"), lambda i: F.get("_lines", i))
     text = F.when(F.col("_gone").isNull(), F.col(f"`{text_col}`")).otherwise(F.array_join(left, "\n"))
     columns = [text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
-    return rows.select(*columns, F.when(F.col(f"`{text_col}`").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
+    return rows.select(*columns, F.when(F.col(f"`{text_col}`").isNull(), 0).otherwise(F.size("_lines")).alias("n_lines"),
                        F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed"))
