@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_INT_MAX = 2**31 - 1
+from sparkfold.operators.ordering import global_row_number
 
 
 @dataclass
@@ -166,45 +166,52 @@ def predict_elastic_net(model: LinearRegressionModel, rows: DataFrame,
     return model.transform(assembled).drop("features")
 
 
-def _check_int_ids(ratings: DataFrame, cols: list[str]) -> None:
-    bounds = ratings.agg(*[F.min(c).alias(f"lo_{c}") for c in cols],
-                         *[F.max(c).alias(f"hi_{c}") for c in cols]).first()
-    for c in cols:
-        lo, hi = bounds[f"lo_{c}"], bounds[f"hi_{c}"]
-        if lo is not None and (lo < 0 or hi > _INT_MAX):
-            raise ValueError(f"{c} must lie in 0..{_INT_MAX} for matrix factorisation")
+@dataclass
+class RatingModel:
+    """A factorisation with the tables that number its users and items densely.
+
+    Spark's ALS takes 32-bit ids; ``users`` and ``items`` map ids of any size to them.
+    """
+
+    als: ALSModel
+    users: DataFrame
+    items: DataFrame
+
+
+def _dense_ids(ratings: DataFrame, col: str, name: str) -> DataFrame:
+    numbered = global_row_number(ratings.select(col).distinct(), [col], name=name)
+    return numbered.withColumn(name, F.col(name).cast("int"))
 
 
 def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg: float = 0.01,
             seed: int = 42, user_col: str = "user_id", item_col: str = "item_id",
-            rating_col: str = "rating") -> ALSModel:
-    """Explicit-feedback matrix factorisation of one rating per (user, item)."""
-    _check_int_ids(ratings, [user_col, item_col])
+            rating_col: str = "rating") -> RatingModel:
+    """Explicit-feedback matrix factorisation; rows without user, item or rating are ignored."""
+    known = ratings.select(user_col, item_col, F.col(rating_col).cast("float").alias("_rating")).dropna()
+    users, items = _dense_ids(known, user_col, "_user"), _dense_ids(known, item_col, "_item")
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="_user",
               itemCol="_item", ratingCol="_rating", coldStartStrategy="drop",
               implicitPrefs=False)
-    return als.fit(ratings.select(F.col(user_col).cast("int").alias("_user"),
-                                  F.col(item_col).cast("int").alias("_item"),
-                                  F.col(rating_col).cast("float").alias("_rating")))
+    rows = known.join(users, user_col).join(items, item_col).select("_user", "_item", "_rating")
+    return RatingModel(als.fit(rows), users, items)
 
 
-def als_predict(model: ALSModel, rows: DataFrame, user_col: str = "user_id",
+def als_predict(model: RatingModel, rows: DataFrame, user_col: str = "user_id",
                 item_col: str = "item_id") -> DataFrame:
     """Predicted rating for rows whose user and item both have factors; others drop."""
-    scored = model.transform(rows.withColumn("_user", F.col(user_col).cast("int"))
-                             .withColumn("_item", F.col(item_col).cast("int")))
+    scored = model.als.transform(rows.join(model.users, user_col).join(model.items, item_col))
     return scored.drop("_user", "_item").withColumn("prediction", F.col("prediction").cast("double"))
 
 
-def als_recommend(model: ALSModel, users: DataFrame, names: DataFrame, k: int = 10,
-                  user_col: str = "user_id") -> DataFrame:
+def als_recommend(model: RatingModel, users: DataFrame, names: DataFrame, k: int = 10,
+                  user_col: str = "user_id", item_col: str = "item_id") -> DataFrame:
     """Top-``k`` items per listed user by factor dot product, named and ranked."""
-    subset = users.select(F.col(user_col).cast("int").alias("_user")).distinct()
-    recs = model.recommendForUserSubset(subset, k)
-    flat = recs.select(F.col("_user").cast("bigint").alias("user_id"),
-                       F.posexplode("recommendations").alias("_pos", "_rec"))
-    flat = flat.select("user_id", F.col("_rec._item").cast("bigint").alias("item_id"),
-                       F.col("_rec.rating").cast("double").alias("score"),
-                       (F.col("_pos") + 1).cast("int").alias("rank"))
-    return (flat.join(names.select("item_id", "title"), "item_id", "left")
+    subset = model.users.join(users.select(user_col).distinct(), user_col)
+    flat = (model.als.recommendForUserSubset(subset.select("_user"), k)
+            .select("_user", F.posexplode("recommendations").alias("_pos", "_rec"))
+            .select("_user", "_pos", "_rec._item", F.col("_rec.rating").cast("double").alias("score")))
+    found = flat.join(subset, "_user").join(model.items, "_item").select(
+        F.col(user_col).alias("user_id"), F.col(item_col).alias("item_id"), "score",
+        (F.col("_pos") + 1).cast("int").alias("rank"))
+    return (found.join(names.select("item_id", "title"), "item_id", "left")
             .select("user_id", "item_id", "title", "score", "rank"))

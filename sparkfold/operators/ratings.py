@@ -29,20 +29,41 @@ def title_dictionary(titles: DataFrame) -> DataFrame:
             .groupBy("item_id").agg(F.max("title").alias("title")))
 
 
+# Ratings of one user that are paired within one block.
+BLOCK = 1000
+
+
+def _in_blocks(current: DataFrame) -> DataFrame:
+    """Ratings dealt to pairs of blocks ``(_low, _high)`` of their user.
+
+    A user with n ratings has ``ceil(n / BLOCK)`` blocks of items, and each rating
+    goes to every pair that its own block is part of.
+    """
+    many = (current.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("_blocks"))
+            .filter("_blocks > 1"))
+    dealt = (current.join(many, "user_id", "left")
+             .withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
+             .withColumn("_block", F.pmod(F.xxhash64("item_id"), "_blocks").cast("int"))
+             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))))
+    return dealt.select("user_id", F.least("_block", "_other").alias("_low"),
+                        F.greatest("_block", "_other").alias("_high"), "_block", "item_id", "rating")
+
+
 def co_rated_pairs(current: DataFrame) -> DataFrame:
     """Every (user, item1 < item2) pair of items one user rated, with both ratings.
 
     ``current`` must hold one row per (user_id, item_id). The self-join is on
     the user with the ``item1 < item2`` residual inside the join, so no pair is
-    formed twice or with itself. Adaptive execution splits a heavy user's
-    partition on both sides when it is skewed.
+    formed twice or with itself. A user's items are paired block by block, so the
+    pairs of a user with very many ratings are spread over many tasks.
     """
-    left = current.select("user_id", F.col("item_id").alias("item1"),
-                          F.col("rating").alias("rating1"))
-    right = current.select(F.col("user_id").alias("_user"), F.col("item_id").alias("item2"),
-                           F.col("rating").alias("rating2"))
-    joined = left.join(right, (F.col("user_id") == F.col("_user"))
-                       & (F.col("item1") < F.col("item2")))
+    dealt = _in_blocks(current)
+    left = dealt.withColumnsRenamed({"item_id": "item1", "rating": "rating1"})
+    right = dealt.toDF("_user", "_low2", "_high2", "_block2", "item2", "rating2")
+    # Items of one block meet in every pair that the block is part of; only its own counts.
+    once = (F.col("_block") != F.col("_block2")) | (F.col("_low") == F.col("_high"))
+    joined = left.join(right, (F.col("user_id") == F.col("_user")) & (F.col("_low") == F.col("_low2"))
+                       & (F.col("_high") == F.col("_high2")) & (F.col("item1") < F.col("item2")) & once)
     return joined.select("user_id", "item1", "item2", "rating1", "rating2")
 
 

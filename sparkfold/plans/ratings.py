@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -222,6 +223,34 @@ def als_holdout_rmse(spark: SparkSession, folder: str, seed: int = 42) -> DataFr
                       F.sqrt(F.avg(base * base)).alias("baseline_rmse"))
 
 
+def ratings_cross_validation_rmse(spark: SparkSession, folder: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Held-out error of the factorisation on each fold of time order, next to that of a constant guess.
+
+    Every fold is scored by a model fitted on the other folds. Rows whose user or item
+    the model has not met are not scored; both errors are NULL where no row is.
+    """
+    rated = k_fold_split(spark, folder, k).filter("rating IS NOT NULL")
+    sizes = {r["fold"]: r["count"] for r in rated.groupBy("fold").count().collect()}
+    reports = []
+    for fold in range(1, k + 1):
+        n_test = sizes.get(fold, 0)
+        n_train = sum(sizes.values()) - n_test
+        head = [F.lit(fold).alias("fold"), F.lit(n_train).cast("bigint").alias("n_train"), F.lit(n_test).cast("bigint").alias("n_test")]
+        if not n_train or not n_test:
+            reports.append(spark.range(1).select(*head, F.lit(0).cast("bigint").alias("n_scored"),
+                                                 F.lit(None).cast("double").alias("rmse"), F.lit(None).cast("double").alias("baseline_rmse")))
+            continue
+        train = rated.filter(F.col("fold") != fold)
+        model = fit_als(train, rank=10, max_iter=5, reg=0.01, seed=seed)
+        mean = train.agg(F.avg("rating").alias("m")).first()["m"]
+        error, base = F.col("rating") - F.col("prediction"), F.col("rating") - F.lit(mean)
+        scored = als_predict(model, rated.filter(F.col("fold") == fold))
+        reports.append(scored.agg(F.count(F.lit(1)).alias("n_scored"), F.sqrt(F.avg(error * error)).alias("rmse"),
+                                  F.sqrt(F.avg(base * base)).alias("baseline_rmse"))
+                       .select(*head, "n_scored", "rmse", "baseline_rmse"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 # Reference SQL (DuckDB) for the exact reports above.
 _CURRENT_SQL = """
 WITH cur AS (

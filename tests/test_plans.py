@@ -73,34 +73,24 @@ def test_numbering_spreads_a_run_of_equal_keys(spark):
     assert sorted(r["rn"] for r in numbered.collect()) == list(range(1, 4001))
 
 
-def test_hot_user_self_join_is_split(spark):
+def test_hot_user_pairs_are_spread(spark):
     from sparkfold.operators.ratings import co_rated_pairs
-    conf = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.skewJoin.enabled": "true",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    saved = {k: spark.conf.get(k, None) for k in conf}
-    for k, v in conf.items():
-        spark.conf.set(k, v)
+    # User 0 holds a third of all rows.
+    hot = spark.range(0, 3500).selectExpr("0L AS user_id", "id AS item_id", "CAST(id % 5 AS INT) AS rating")
+    rest = spark.range(0, 7000).selectExpr("1 + id % 1750 AS user_id", "id AS item_id", "CAST(id % 5 AS INT) AS rating")
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        # User 0 holds a third of all rows.
-        hot = spark.range(0, 600).selectExpr("0L AS user_id", "id AS item_id", "CAST(id % 5 AS INT) AS rating")
-        rest = spark.range(0, 1200).selectExpr("1 + id % 300 AS user_id", "id AS item_id",
-                                                "CAST(id % 5 AS INT) AS rating")
-        pairs = co_rated_pairs(hot.unionByName(rest).repartition(8))
-        n = pairs.count()
-        assert n == 600 * 599 // 2 + 300 * (4 * 3 // 2)
-        pairs.collect()
-        plan = pairs._jdf.queryExecution().executedPlan().toString()
-        assert "isSkewJoin=true" in plan or "skew=true" in plan
+        pairs = co_rated_pairs(hot.unionByName(rest))
+        tasks = pairs.filter("user_id = 0").groupBy(F.spark_partition_id()).count().collect()
+        assert len(tasks) >= 4
+        assert sum(r["count"] for r in tasks) == 3500 * 3499 // 2
+        found = pairs.agg(F.count("*").alias("n"), F.count_distinct("user_id", "item1", "item2").alias("d")).first()
+        assert found["n"] == found["d"] == 3500 * 3499 // 2 + 1750 * 6
     finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def test_naive_bayes_scoring_is_map_only(spark, data_root):

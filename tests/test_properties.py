@@ -250,6 +250,27 @@ def test_als_beats_mean_on_train(spark, sample):
     assert holdout["n_scored"] > 0 and holdout["baseline_rmse"] > 0
 
 
+def test_als_takes_ids_of_any_size(spark):
+    from sparkfold.operators.ml import als_predict, als_recommend, fit_als
+    big = 3_000_000_000
+    rows = spark.createDataFrame([(big + u, -big - i, 1 + (u + i) % 5) for u in range(6) for i in range(5)] + [(None, 1, 3), (1, 1, None)],
+                                 "user_id bigint, item_id bigint, rating int")
+    model = fit_als(rows)
+    assert als_predict(model, rows).count() == 30
+    names = spark.createDataFrame([(-big, "first")], "item_id bigint, title string")
+    found = als_recommend(model, rows.filter(F.col("user_id") == big), names, k=5).collect()
+    assert {r["item_id"] for r in found} == {-big - i for i in range(5)}
+    assert {r["user_id"] for r in found} == {big}
+
+
+def test_cross_validation_scores_every_fold(spark, sample):
+    folds = sorted(ratings.ratings_cross_validation_rmse(spark, sample, k=3).collect())
+    rated = read_table(spark, sample, "ratings").filter("rating IS NOT NULL").count()
+    assert [r["fold"] for r in folds] == [1, 2, 3]
+    assert all(r["n_train"] + r["n_test"] == rated and 0 < r["n_scored"] <= r["n_test"] for r in folds)
+    assert all(0 <= r["rmse"] < float("inf") and r["baseline_rmse"] > 0 for r in folds)
+
+
 def test_host_shares_sum_to_one(spark, sample):
     shares = [r["share"] for r in logs.host_request_counts(spark, sample).collect()]
     assert sum(shares) == pytest.approx(1.0)
