@@ -17,9 +17,7 @@ from pyspark.sql import functions as F
 HOST_PATTERN = r"^(\S+\.[\S+\.]+\S+)\s"
 TIME_PATTERN = r"\[(\d{2}/\w{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})]"
 REQUEST_PATTERN = r'"(\S+)\s(\S+)\s*(\S*)"'
-STATUS_PATTERN = r"\s(\d{3})\s"
-# The status pattern followed by the token right after it; the trailing
-# group can match nothing, so the leftmost match is the status pattern's own.
+# Three digits between spaces, and the token right after them, which may be missing.
 STATUS_SIZE_PATTERN = r"\s(\d{3})\s(\S*)"
 
 # Time layout of the bracketed log time, offset included.
@@ -98,22 +96,6 @@ def combined_fields_from_match(line: Column | str, match: Column | str) -> dict[
     return out
 
 
-def combined_fields(line: Column | str) -> dict[str, Column]:
-    """Named columns of the strict parse computed directly (one evaluation per field)."""
-    v = _as_col(line)
-    matched = v.rlike(COMBINED_PATTERN)
-    out: dict[str, Column] = {}
-    for i, name in enumerate(COMBINED_FIELDS, start=1):
-        group = F.regexp_extract(v, COMBINED_PATTERN, i)
-        if name == "ip":
-            group = F.nullif(group, F.lit(""))
-        if name == "status":
-            group = group.cast("int")
-        out[name] = F.when(matched, group)
-    out["url"] = request_url(out["request"])
-    return out
-
-
 def request_url(request: Column | str) -> Column:
     """The middle token of a three-token request, else '[error]'."""
     parts = F.split(_as_col(request), " ", -1)

@@ -200,3 +200,58 @@ def degrees_of_separation(edges: DataFrame, source: int, target: int,
     if result is None:
         return spark.createDataFrame([(None, 0)], schema)
     return result
+
+
+def influence(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 2e-4) -> DataFrame:
+    """``id, name, influence``: PageRank over edges ``(src, dst, n)`` weighted by ``n``; the values sum to 1.
+
+    Each vertex keeps ``1 - damping`` and passes the rest on. What vertices without
+    outgoing edges hold would be dealt to all alike, which only scales the values, so
+    it is left to the final division by their sum. Rounds go on until five of them
+    change no value by more than ``tolerance`` of itself.
+    """
+    out = edges.groupBy("src").agg(F.sum("n").alias("_out"))
+    shares = edges.join(out, "src").select("src", "dst", (damping * F.col("n") / F.col("_out")).alias("_share")).persist()
+    ranks = _freeze(vertices.select("id", F.lit(1.0).alias("score")))
+    kept = ranks.select("id", F.lit(1 - damping).alias("score"))
+    changed = True
+    while changed:
+        before = ranks
+        for _ in range(5):
+            passed = ranks.join(shares, F.col("id") == F.col("src")).select(F.col("dst").alias("id"), (F.col("score") * F.col("_share")).alias("score"))
+            ranks = kept.unionByName(passed).groupBy("id").agg(F.sum("score").alias("score"))
+        ranks = _freeze(ranks)
+        change = F.max(F.abs(F.col("score") / F.col("_before") - 1))
+        changed = (ranks.join(before.withColumnRenamed("score", "_before"), "id").agg(change).first()[0] or 0) > tolerance
+    shares.unpersist()
+    total = ranks.agg(F.sum("score")).first()[0]
+    return vertices.join(ranks, "id").select("id", "name", (F.col("score") / F.lit(total)).alias("influence"))
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """``(id, component)`` of every id in the links ``(a, b)``; the component is its smallest id.
+
+    Each round ties every id's neighbours to the smallest of them, first those above
+    the id and then those below, until all ids of a component hang on its smallest
+    one. The rounds grow with the logarithm of a component's diameter.
+    """
+    edges = _freeze(links.filter("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    state, before = None, ()
+    while state != before:
+        before = state
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        above = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        below = above.join(above.groupBy("u").agg(F.min("v").alias("m")), "u")
+        edges = _freeze(below.select("u", F.col("m").alias("v"))
+                        .unionByName(below.filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))).distinct())
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+    ends = edges.select(F.explode(F.array("u", "v")).alias("id"), F.col("v").alias("component"))
+    return ends.distinct()
+
+
+def groups(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Every vertex with its group, vertices joined by edges of any direction, and the group's size."""
+    found = linked_components(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    named = vertices.join(found, "id", "left").select("id", "name", F.coalesce("component", "id").alias("group_id"))
+    return named.join(named.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")), "group_id").select("id", "name", "group_id", "group_size")

@@ -4,60 +4,27 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkfold.session import checkpoint_root
-
-
-def _misra_gries(capacity: int):
-    # Weighted Misra-Gries over one partition: keep at most `capacity`
-    # counters; when more appear, subtract the (capacity+1)-th largest count
-    # from all and drop the non-positive. Each count is under by at most
-    # partition_total / (capacity + 1). The last row (token NULL) carries the
-    # partition's total number of tokens.
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            counts = pdf["token"].value_counts()
-            total += int(counts.sum())
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"token": summary.index.astype(object), "n": summary.values})
-        yield pd.concat([out, pd.DataFrame({"token": [None], "n": [total]})],
-                        ignore_index=True).astype({"n": "int64"})
-    return run
-
 
 def heavy_hitters(tokens: DataFrame, token_col: str, min_share: float = 0.005,
                   error: float = 0.0005) -> DataFrame:
     """Tokens with a share of at least ``min_share`` of all tokens, with estimated counts.
 
-    One pass: every partition keeps a Misra-Gries summary of
-    ``ceil(1/error)`` counters, the summaries are added per token, and the
-    result keeps estimates of at least ``(min_share - error) * N``. Estimates
-    are low by at most ``error * N``, so every token at ``min_share`` is kept
-    and none below ``min_share - 2 * error`` is.
+    One pass over the tokens, with a frequent-items sketch of fixed size per task. Estimates
+    are off by at most ``error`` of all tokens, so every token at ``min_share`` is
+    kept and none below ``min_share - 2 * error`` is.
     """
-    capacity = math.ceil(1.0 / error)
-    sketch = tokens.select(F.col(token_col).cast("string").alias("token")).filter(
-        F.col("token").isNotNull()).mapInPandas(_misra_gries(capacity), "token string, n bigint")
-    # The merged summary holds at most partitions x capacity rows; freezing it
-    # lets the total and the answer come from the same single pass.
-    checkpoint_root(tokens.sparkSession)
-    merged = sketch.groupBy("token").agg(F.sum("n").alias("n")).checkpoint(eager=True)
-    total = merged.filter(F.col("token").isNull()).first()
-    n_total = int(total["n"]) if total and total["n"] is not None else 0
-    threshold = (min_share - error) * n_total
-    return (merged.filter(F.col("token").isNotNull() & (F.col("n") >= F.lit(threshold))
-                          & (F.col("n") > 0))
-            .select(F.col("token").alias(token_col), F.col("n").alias("n_approx")))
+    most, tracked = math.ceil(1 / (min_share - 2 * error)), math.ceil(5 / error)
+    text = tokens.select(F.col(token_col).cast("string").alias("_token")).filter("_token IS NOT NULL")
+    summary = text.agg(F.count("_token").alias("_n"), F.expr(f"approx_top_k(_token, {most}, {tracked})").alias("_top"))
+    return (summary.select("_n", F.inline("_top").alias("_item", "_count"))
+            .filter(F.col("_count") >= F.lit(min_share - error) * F.col("_n"))
+            .select(F.col("_item").alias(token_col), F.col("_count").alias("n_approx")))
 
 
 def approx_distinct(col: Column | str, rsd: float = 0.01) -> Column:
-    """HyperLogLog++ distinct count with relative standard deviation ``rsd``."""
-    return F.approx_count_distinct(col, rsd=rsd)
+    """Distinct count with relative standard deviation ``rsd``, from a sketch that stays small for few values."""
+    bits = min(21, max(4, math.ceil(2 * math.log2(0.83 / rsd))))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, F.lit(bits))), F.lit(0))

@@ -22,21 +22,34 @@ def pane_counts(df: DataFrame, time_col: str | Column, keys: Sequence[str],
             .select(F.col("_pane.start").alias("pane"), *keys, "n"))
 
 
-def windows_from_panes(panes: DataFrame, keys: Sequence[str], length_seconds: int,
-                       slide_seconds: int, flags: Sequence[str] = ()) -> DataFrame:
-    """Counts per epoch-aligned sliding window and keys, summed from pane counts.
+def window_blocks(panes: DataFrame, length_seconds: int, slide_seconds: int) -> DataFrame:
+    """Panes with the ``_block`` of windows that they count in: one row for each, at most two.
 
-    A pane starting at p lies in the windows starting at p - length + slide,
-    ..., p (every slide); each pane row is expanded to those starts. Boolean
-    ``flags`` columns are carried as "any pane of the window had it".
+    A block holds the windows that start within one length of time. Pane ``p`` lies in
+    the windows that start from ``p - length + slide`` to ``p``.
     """
-    if length_seconds % slide_seconds:
-        raise ValueError("window length must be a multiple of the slide")
     p = F.unix_seconds(F.col("pane"))
-    starts = F.sequence(p - F.lit(length_seconds - slide_seconds), p, F.lit(slide_seconds))
-    expanded = panes.select(F.explode(starts).alias("_s"), *keys, "n", *flags)
-    summed = expanded.groupBy("_s", *keys).agg(F.sum("n").alias("n"),
-                                                *[F.max(f).alias(f) for f in flags])
+    first, last = F.floor((p - (length_seconds - slide_seconds)) / length_seconds), F.floor(p / length_seconds)
+    return panes.withColumn("_block", F.explode(F.array_distinct(F.array(first, last))))
+
+
+def windows_from_blocks(panes: DataFrame, keys: Sequence[str], length_seconds: int, slide_seconds: int) -> DataFrame:
+    """Counts per sliding window and keys, from panes placed by :func:`window_blocks`.
+
+    Rows are dealt out by block and keys before panes are expanded to windows, so a
+    pane crosses the network at most twice and not once for every window.
+    """
+    p, start = F.unix_seconds(F.col("pane")), F.col("_block") * length_seconds
+    starts = F.sequence(F.greatest(p - (length_seconds - slide_seconds), start),
+                        F.least(p, start + (length_seconds - slide_seconds)), F.lit(slide_seconds))
+    expanded = panes.repartition("_block", *keys).select("_block", F.explode(starts).alias("_s"), *keys, "n")
+    summed = expanded.groupBy("_block", "_s", *keys).agg(F.sum("n").alias("n"))
     return summed.select(F.timestamp_seconds(F.col("_s")).alias("window_start"),
-                         F.timestamp_seconds(F.col("_s") + F.lit(length_seconds)).alias("window_end"),
-                         *keys, "n", *flags)
+                         F.timestamp_seconds(F.col("_s") + F.lit(length_seconds)).alias("window_end"), *keys, "n")
+
+
+def windows_from_panes(panes: DataFrame, keys: Sequence[str], length_seconds: int, slide_seconds: int) -> DataFrame:
+    """Counts per epoch-aligned sliding window and keys, summed from pane counts."""
+    if length_seconds % slide_seconds:
+        raise ValueError("window length must be a multiple of the slide")
+    return windows_from_blocks(window_blocks(panes, length_seconds, slide_seconds), keys, length_seconds, slide_seconds)

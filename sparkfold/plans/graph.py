@@ -74,6 +74,18 @@ def hop_distance_histogram(spark: SparkSession, folder: str, root: int = 1,
             .groupBy("distance").agg(F.count(F.lit(1)).alias("n_vertices")))
 
 
+def hero_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """How much influence every vertex receives from those that point to it (PageRank)."""
+    adjacency = _adjacency(spark, folder)
+    return G.influence(G.build_vertices(adjacency, _names(spark, folder)), G.edge_counts(adjacency))
+
+
+def hero_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The separate groups of the graph: vertices joined by any chain of edges."""
+    adjacency = _adjacency(spark, folder)
+    return G.groups(G.build_vertices(adjacency, _names(spark, folder)), G.edge_counts(adjacency))
+
+
 # Reference SQL (DuckDB).
 _PARSED_SQL = r"""
 WITH tok AS (

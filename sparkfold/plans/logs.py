@@ -7,13 +7,14 @@ late deliveries land in the hour they happened, not the hour they arrived.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfold.functions.logs import (combined_fields_from_match, combined_match, lenient_fields,
                                      log_time_to_timestamp)
 from sparkfold.operators.ordering import top_k_per_group
 from sparkfold.operators.sketches import approx_distinct
+from sparkfold.session import scratch_path
 from sparkfold.sources.tables import read_table
 
 
@@ -130,6 +131,74 @@ def approx_response_size_quantiles(spark: SparkSession, folder: str,
                       F.col("_q")[2].cast("bigint").alias("p99"))
 
 
+REQUESTS_SCHEMA = ("line_id bigint, day date, requested_at timestamp, host string, method string, endpoint string, "
+                   "protocol string, status int, content_size bigint")
+
+
+def clean_requests(lines: DataFrame) -> DataFrame:
+    """One row per request: its first delivery, with event time and UTC day.
+
+    Lines of exactly the same text are one request delivered again. Lines without a
+    real log time or a status are left out. Each distinct line is parsed once.
+    """
+    first = (lines.groupBy("value").agg(F.min(F.struct("arrived_at", "line_id")).alias("_first"))
+             .select(F.col("_first.line_id").alias("line_id"), "value"))
+    parsed = with_event_time(parse_access_log_lines(first)).withColumnRenamed("event_time", "requested_at")
+    return (parsed.filter("requested_at IS NOT NULL AND status IS NOT NULL")
+            .withColumn("day", _utc_day(F.col("requested_at")))
+            .select("line_id", "day", "requested_at", "host", "method", "endpoint", "protocol", "status", "content_size"))
+
+
+def unusable_lines(lines: DataFrame) -> DataFrame:
+    """The lines, unchanged, that have no real log time or no status."""
+    fields = lenient_fields("value")
+    return lines.filter(log_time_to_timestamp(fields["time"]).isNull() | fields["status"].isNull())
+
+
+def load_access_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load raw log lines into a clean table by UTC day, and return that table.
+
+    The table is written to ``out/requests`` and unusable lines to ``out/set-aside``;
+    ``out`` is by default a new folder under the checkpoint folder.
+    """
+    base = out or scratch_path(spark, "access-log")
+    lines = read_table(spark, folder, "access_log")
+    # Rebalancing gives each day few files, and a day with very many requests more than one.
+    clean_requests(lines).hint("rebalance", "day").write.partitionBy("day").parquet(f"{base}/requests")
+    unusable_lines(lines).write.parquet(f"{base}/set-aside")
+    names = [field.split()[0] for field in REQUESTS_SCHEMA.split(", ")]
+    return spark.read.schema(REQUESTS_SCHEMA).parquet(f"{base}/requests").select(names)
+
+
+def sessions(requests: DataFrame, gap: int = 1800) -> DataFrame:
+    """Visits per host: runs of requests with no more than ``gap`` seconds between neighbours.
+
+    Requests of one host within one slot of ``gap`` seconds always share a visit, so they
+    are summed up first. Only those sums, a few per host and hour, are put in order, and
+    a crawler with a third of all requests meets no single task.
+    """
+    slot = F.floor(F.unix_seconds("requested_at") / F.lit(gap))
+    slots = requests.filter("host != ''").groupBy("host", slot.alias("_slot")).agg(
+        F.min("requested_at").alias("started_at"), F.max("requested_at").alias("ended_at"),
+        F.count(F.lit(1)).alias("n_requests"), F.count_if(F.col("status") >= 400).alias("n_errors"),
+        F.sum("content_size").alias("total_bytes"),
+        F.min(F.struct("requested_at", "line_id", "endpoint")).alias("_entry"))
+    in_order = Window.partitionBy("host").orderBy("_slot")
+    pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
+    visits = (slots.withColumn("_new", F.coalesce(pause > gap * 1_000_000, F.lit(True)).cast("int"))
+              .withColumn("_visit", F.sum("_new").over(in_order)))
+    return visits.groupBy("host", "_visit").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+        F.sum("n_requests").alias("n_requests"), F.sum("n_errors").alias("n_errors"),
+        F.coalesce(F.sum("total_bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
+        F.min("_entry")["endpoint"].alias("entry_endpoint")).drop("_visit")
+
+
+def visitor_sessions(spark: SparkSession, folder: str, gap: int = 1800) -> DataFrame:
+    """Each client's requests grouped into visits, with length, volume, errors and entry page."""
+    return sessions(clean_requests(read_table(spark, folder, "access_log")), gap)
+
+
 # Reference SQL (DuckDB) for the exact reports above.
 PARSED_LOG_SQL = r"""
 WITH p AS (
@@ -213,3 +282,27 @@ SELECT line_id,
        ELSE '[error]' END AS url
 FROM f
 """
+
+_REQUESTS_SQL = PARSED_LOG_SQL + _EVENT_SQL + r"""
+, firsts AS (
+  SELECT line_id FROM (SELECT line_id, row_number() OVER (PARTITION BY value ORDER BY arrived_at, line_id) AS r FROM access_log)
+  WHERE r = 1
+), q AS (
+  SELECT line_id, DATE '1970-01-01' + CAST(floor(secs / 86400) AS INTEGER) AS day, make_timestamp(secs * 1000000) AS requested_at,
+         host, method, endpoint, protocol, status, content_size, secs
+  FROM e SEMI JOIN firsts USING (line_id) WHERE secs IS NOT NULL AND status IS NOT NULL
+)
+"""
+
+LOAD_ACCESS_LOG_SQL = _REQUESTS_SQL + "SELECT * EXCLUDE (secs) FROM q"
+
+VISITOR_SESSIONS_SQL = _REQUESTS_SQL + r"""
+, gaps AS (
+  SELECT *, coalesce(secs - lag(secs) OVER (PARTITION BY host ORDER BY secs, line_id) > 1800, true)::INTEGER AS fresh
+  FROM q WHERE host <> ''
+), visits AS (SELECT *, sum(fresh) OVER (PARTITION BY host ORDER BY secs, line_id) AS visit FROM gaps)
+SELECT host, min(requested_at) AS started_at, max(requested_at) AS ended_at, count(*)::BIGINT AS n_requests,
+       count(*) FILTER (WHERE status >= 400)::BIGINT AS n_errors, coalesce(sum(content_size), 0)::BIGINT AS total_bytes,
+       arg_min(endpoint, (secs, line_id)) AS entry_endpoint
+FROM visits GROUP BY host, visit
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfold.functions.text import decode_utf8, hashtags
@@ -81,43 +81,71 @@ def approx_hashtag_heavy_hitters(spark: SparkSession, folder: str, min_share: fl
     return heavy_hitters(post_hashtags(_records(spark, folder)), "hashtag", min_share, error)
 
 
-def parse_signups(values: DataFrame, value_col: str = "value",
-                  sample_fraction: float = 1.0) -> DataFrame:
-    """Parse JSON sign-up values with an inferred schema; non-objects are skipped.
+# Strict JSON: no single quotes, no NaN.
+_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_INTEGER = r"^-?(0|[1-9][0-9]*)\z"
 
-    The schema is inferred from the values (all of them by default), then
-    every value is parsed on the JVM with it. ``name`` and ``age`` are read
-    as text so an age given as ``17`` or ``"17"`` both count; an age that is
-    not an integer is NULL.
+
+def is_json_object(text: str) -> Column:
+    """Whether column ``text`` is one whole JSON object; only white space may surround it.
+
+    Spark's JSON functions stop after the first value. So the text is read as the first
+    item of a list whose last item is a hash of the text, which must be found there.
+    """
+    mark = F.xxhash64(text).cast("string")
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", _JSON)
+    return F.coalesce(F.col(text).rlike(r"^\s*\{") & (F.size(items) == 2) & (F.get(items, F.lit(1)) == mark), F.lit(False))
+
+
+def parse_signups(values: DataFrame, value_col: str = "value") -> DataFrame:
+    """``name, age`` of the JSON sign-ups in ``value_col``; anything but a JSON object is skipped.
+
+    An age given as ``17`` or ``"17"`` counts; one that is no integer is NULL. Other
+    fields, whatever their names and types, change nothing.
     """
-    spark = values.sparkSession
-    text = values.select(F.col(value_col).alias("value")).filter(F.col("value").isNotNull())
-    sample = text if sample_fraction >= 1.0 else text.sample(fraction=sample_fraction, seed=7)
-    # Strict JSON: single-quoted text is not JSON, so it is not accepted.
-    inferred = spark.read.option("allowSingleQuotes", "false").json(sample.rdd.map(lambda r: r[0])).schema
-    fields = [f for f in inferred.fields if f.name not in ("name", "age", "_corrupt_record")]
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in fields]
-                       + ["name string", "age string"])
-    parsed = (text.select(F.from_json("value", schema, {"allowSingleQuotes": "false"}).alias("_r"))
-              .filter(F.col("_r").isNotNull()))
-    age_text = F.col("_r.age")
-    return parsed.select(
-        F.col("_r.name").alias("name"),
-        F.when(age_text.rlike(r"^[+-]?\d+$"), age_text.try_cast("int")).alias("age"))
+    record = F.from_json(value_col, "name string, age string", _JSON)
+    parsed = values.filter(is_json_object(value_col)).select(record.alias("_r"))
+    return parsed.select("_r.name", F.when(F.col("_r.age").rlike(_INTEGER), F.col("_r.age").try_cast("int")).alias("age"))
+
+
+def inferred_type(values: DataFrame, value_col: str = "value") -> str:
+    """The type that all JSON values together have, with every field that any of them names."""
+    return values.agg(F.schema_of_variant_agg(F.try_parse_json(value_col))).first()[0]
 
 
 def signups_to_parquet(records: DataFrame, table_path: str) -> DataFrame:
     """Append parsed sign-ups to a Parquet table, reread it and label the teenagers by SQL.
 
-    A rerun appends again, so the labels repeat once per run.
+    A rerun appends again, so the labels repeat once per run. The inferred type of the
+    sign-ups is printed, so that new or changed fields are noticed.
     """
     spark = records.sparkSession
     signups = records.filter(F.col("topic") == "signups").select(decode_utf8("value").alias("value"))
+    print("Sign-ups:", inferred_type(signups))
     parse_signups(signups).write.mode("append").parquet(table_path)
     spark.read.parquet(table_path).createOrReplaceTempView(SIGNUPS_VIEW)
     return spark.sql(TEEN_LABEL_SQL)
 
 
+def signups_report(spark: SparkSession, path: str) -> DataFrame:
+    """Sign-ups per day from archived JSON files: volume, broken ones, missing ages, teenagers, mean age.
+
+    Each line of the files is an object with the ``day`` and the raw ``value`` of one
+    sign-up; their schema is inferred.
+    """
+    archive = spark.read.json(path)
+    if "value" not in archive.columns:  # nothing was archived
+        archive = spark.createDataFrame([], "day string, value string")
+    age = F.from_json("value", "age string", _JSON)["age"]
+    read = archive.select(F.col("day").cast("date").alias("day"), is_json_object("value").alias("_whole"),
+                          F.when(age.rlike(_INTEGER), age.cast("double")).alias("_age"))
+    aged = F.when(F.col("_whole"), F.col("_age"))
+    return read.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_records"), F.count_if(~F.col("_whole")).alias("n_broken"),
+        F.count_if(F.col("_whole") & F.col("_age").isNull()).alias("n_without_age"),
+        F.count_if(aged.between(13, 19)).alias("n_teens"), F.avg(aged).alias("avg_age"))
+
+
 def signups_json_to_parquet(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Land the sign-up topic into a fresh Parquet table and label its teenagers."""
     target = table_path or scratch_path(spark, "signups")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfold.functions.fields import conform
+from sparkfold.functions.fields import conform, parse_fields
 from sparkfold.sources.files import read_csv_inferred
 from sparkfold.session import scratch_path
 from sparkfold.sources.tables import SCHEMAS, read_table
@@ -68,6 +68,22 @@ def teens_from_csv(spark: SparkSession, csv_path: str, view: str = "people_csv",
     return spark.sql(TEEN_SQL.replace("FROM people", f"FROM {view}"))
 
 
+def load_profile_lines(lines: DataFrame, out: str) -> DataFrame:
+    """Typed people from raw ``id,name,age,friends`` lines in column ``value``.
+
+    A line is loaded if it has exactly four fields, an integer first and an integer or
+    nothing third and fourth. All others go unchanged to ``out/set-aside``.
+    """
+    parts = F.split("value", ",", -1)
+    numbers = [F.get(parts, k) for k in (0, 2, 3)]
+    usable = (F.size(parts) == 4) & numbers[0].try_cast("bigint").isNotNull()
+    for text, kind in zip(numbers, ("bigint", "int", "int"), strict=True):
+        usable &= (text.rlike(r"^[+-]?[0-9]+\z") & text.try_cast(kind).isNotNull()) | (text == "")
+    usable = F.coalesce(usable, F.lit(False))
+    lines.filter(~usable).select("value").write.parquet(f"{out}/set-aside")
+    return parse_fields(lines.filter(usable), ",", {0: ("id", "bigint"), 1: ("name", "string"), 2: ("age", "int"), 3: ("friends", "int")})
+
+
 def friends_by_age(spark: SparkSession, folder: str) -> DataFrame:
     """Mean friends per non-NULL age."""
     people = read_table(spark, folder, "people").filter(F.col("age").isNotNull())

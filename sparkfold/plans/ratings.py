@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkfold.operators import ratings as R
 from sparkfold.operators.ml import als_predict, als_recommend, fit_als
-from sparkfold.operators.ordering import global_row_number, top_k
+from sparkfold.operators.ordering import global_row_number, top_k, top_k_per_group
 from sparkfold.operators.sketches import approx_distinct
 from sparkfold.operators.splits import k_fold, user_holdout
 from sparkfold.session import scratch_path
@@ -251,6 +251,42 @@ def ratings_cross_validation_rmse(spark: SparkSession, folder: str, k: int = 5,
     return reduce(DataFrame.unionByName, reports)
 
 
+def item_based_recommendations(spark: SparkSession, folder: str, min_score: float = 0.97,
+                               min_pairs: int = 50, k: int = 10) -> DataFrame:
+    """Up to ``k`` titles for every user, from the similarity of items to those they rated.
+
+    An item's preference is the sum of similarity times rating over the user's rated
+    items that are like it; it is compared after rounding to 6 decimals.
+    """
+    current = _current(spark, folder)
+    alike = R.item_similarity(current).filter((F.col("score") > min_score) & (F.col("num_pairs") > min_pairs))
+    alike = alike.select(F.explode(F.array(F.struct(F.col("item1").alias("item_id"), F.col("item2").alias("other"), "score"),
+                                           F.struct(F.col("item2").alias("item_id"), F.col("item1").alias("other"), "score"))).alias("_p")).select("_p.*")
+    preferences = (current.join(alike, "item_id").groupBy("user_id", F.col("other").alias("item_id"))
+                   .agg(F.sum(F.col("score") * F.col("rating")).alias("preference"))
+                   .join(current.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti"))
+    best = top_k_per_group(preferences, ["user_id"], [F.round("preference", 6).desc(), F.col("item_id").asc()], k)
+    return (best.join(_titles(spark, folder), "item_id", "left")
+            .select("user_id", "item_id", "title", "preference", F.col("rank").cast("int")))
+
+
+def genre_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings, raters, mean rating and most-rated title of every genre and UTC year.
+
+    A rating counts once in each genre that any titles row of its item names.
+    """
+    genres = (read_table(spark, folder, "titles").select("item_id", F.explode(F.split("genres", r"\|")).alias("genre"))
+              .filter("genre != ''").distinct())
+    day = F.date_from_unix_date(F.floor(F.col("rated_at") / F.lit(86400)).cast("int"))
+    rated = _current(spark, folder).select("user_id", "item_id", "rating", F.year(day).alias("year")).join(genres, "item_id")
+    totals = rated.groupBy("genre", "year").agg(F.count(F.lit(1)).alias("n_ratings"), F.count_distinct("user_id").alias("n_users"),
+                                                F.avg("rating").alias("avg_rating"))
+    top = (rated.groupBy("genre", "year", "item_id").agg(F.count(F.lit(1)).alias("n")).groupBy("genre", "year")
+           .agg(F.max(F.struct("n", -F.col("item_id")))["col2"].alias("_top")))
+    return (totals.join(top, ["genre", "year"]).withColumn("item_id", -F.col("_top")).join(_titles(spark, folder), "item_id", "left")
+            .select("genre", "year", "n_ratings", "n_users", "avg_rating", F.col("item_id").alias("top_item_id"), F.col("title").alias("top_title")))
+
+
 # Reference SQL (DuckDB) for the exact reports above.
 _CURRENT_SQL = """
 WITH cur AS (
@@ -379,3 +415,33 @@ SELECT user_id, item_id, rating, rated_at, position::BIGINT AS position,
        CASE WHEN taken IS NOT NULL AND taken <= 100000 THEN 'test' ELSE 'train' END AS split
 FROM c
 """
+
+ITEM_BASED_RECOMMENDATIONS_SQL = ITEM_SIMILARITY_SQL.replace("SELECT item1, item2,\n", ", sims AS (SELECT item1, item2,\n") + """
+), alike AS (
+  SELECT item1 AS item_id, item2 AS other, score FROM sims WHERE score > 0.97 AND num_pairs > 50
+  UNION ALL SELECT item2, item1, score FROM sims WHERE score > 0.97 AND num_pairs > 50
+), p AS (
+  SELECT c.user_id, a.other AS item_id, sum(a.score * c.rating) AS preference
+  FROM cur c JOIN alike a USING (item_id) GROUP BY 1, 2
+), r AS (
+  SELECT p.*, row_number() OVER (PARTITION BY user_id ORDER BY round(preference, 6) DESC, item_id) AS rank
+  FROM p ANTI JOIN cur USING (user_id, item_id)
+)
+SELECT user_id, item_id, title, preference, rank::INTEGER AS rank FROM r LEFT JOIN titles_one USING (item_id) WHERE rank <= 10
+"""
+
+GENRE_TRENDS_SQL = _CURRENT_SQL + """
+, g AS (
+  SELECT DISTINCT item_id, genre FROM (SELECT item_id, unnest(string_split(genres, '|')) AS genre FROM titles) WHERE genre <> ''
+), r AS (
+  SELECT genre, year(to_timestamp(rated_at) AT TIME ZONE 'UTC')::INTEGER AS year, item_id, user_id, rating FROM cur JOIN g USING (item_id)
+), tops AS (
+  SELECT genre, year, item_id, row_number() OVER (PARTITION BY genre, year ORDER BY count(*) DESC, item_id) AS place
+  FROM r GROUP BY genre, year, item_id
+), totals AS (
+  SELECT genre, year, count(*)::BIGINT AS n_ratings, count(DISTINCT user_id)::BIGINT AS n_users, avg(rating)::DOUBLE AS avg_rating
+  FROM r GROUP BY genre, year
+)
+SELECT genre, year, n_ratings, n_users, avg_rating, item_id AS top_item_id, title AS top_title
+FROM totals JOIN tops USING (genre, year) LEFT JOIN titles_one USING (item_id) WHERE place = 1
+"""

@@ -117,6 +117,25 @@ def stream_topic_window_counts(spark: SparkSession, folder: str, length: int = 3
     return out.select("window_start", "window_end", "topic", "n")
 
 
+def feed_health_monitor(spark: SparkSession, folder: str, name: str = "feed_health", work: str | None = None) -> DataFrame:
+    """Volume, empty messages, lost offsets and newest record per partition of the feed.
+
+    While the stream runs, SQL can query the table by ``name``. Started again with the
+    same ``work`` folder it goes on without recounting.
+    """
+    base = work or scratch_path(spark, "feed-health")
+    _run(jobs.running_table(jobs.feed_health(feeds.landed_records(spark, folder)), f"{base}/table", f"{base}/checkpoint",
+                            name, available_now=True))
+    return spark.table(name)
+
+
+FEED_HEALTH_MONITOR_SQL = """
+SELECT topic, "partition", count(*)::BIGINT AS n_records, count(*) FILTER (WHERE value IS NULL)::BIGINT AS n_empty,
+       max("offset") AS last_offset, (max("offset") - min("offset") + 1 - count(DISTINCT "offset"))::BIGINT AS n_missing,
+       max("timestamp") AS newest_at
+FROM topic_records GROUP BY topic, "partition"
+"""
+
 # Reference SQL (DuckDB) for the event-time jobs. Every record lies in the 300
 # one-second-aligned windows starting at floor(t) - 299 .. floor(t).
 _POST_TAGS_SQL = """

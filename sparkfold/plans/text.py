@@ -69,6 +69,22 @@ def approx_distinct_words(spark: SparkSession, folder: str, rsd: float = 0.01) -
     return words.groupBy("book_id").agg(approx_distinct("word", rsd).cast("bigint").alias("n_words_approx"))
 
 
+def book_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that best tell each book apart: frequent in it, found in few others.
+
+    The score is the word's occurrences times the logarithm of how rare it is among
+    books; it is compared after rounding to 9 decimals.
+    """
+    words = _lines(spark, folder).select("book_id", F.explode(normalized_words("value")).alias("word"))
+    counts = words.groupBy("book_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    n_all = words.select("book_id").distinct().count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_books"))
+    score = F.col("n") * F.ln(F.lit(n_all + 1.0) / (F.col("n_books") + 1))
+    ranked = top_k_per_group(counts.join(spread, "word").withColumn("score", score), ["book_id"],
+                             [F.round("score", 9).desc(), F.col("n").desc(), F.col("word").asc()], k)
+    return ranked.select("book_id", "word", "n", "n_books", "score", F.col("rank").cast("int"))
+
+
 # Reference SQL (DuckDB).
 _RAW_TOKENS_SQL = """
 WITH w AS (SELECT unnest(string_split(value, ' ')) AS word FROM book_lines)
@@ -102,3 +118,14 @@ SELECT book_id, word, n, rank::INTEGER AS rank FROM (
 VOCABULARY_SIZE_SQL = _NORM_TOKENS_SQL + """
 SELECT count(*)::BIGINT AS n_tokens, count(DISTINCT word)::BIGINT AS n_distinct FROM w WHERE word <> ''
 """
+
+BOOK_KEYWORDS_SQL = _NORM_TOKENS_SQL + """
+, c AS (SELECT book_id, word, count(*)::BIGINT AS n FROM w WHERE word <> '' GROUP BY 1, 2),
+s AS (
+  SELECT *, n * ln(((SELECT count(DISTINCT book_id) FROM c) + 1.0)::DOUBLE / (n_books + 1)) AS score
+  FROM (SELECT *, count(*) OVER (PARTITION BY word)::BIGINT AS n_books FROM c)
+)
+SELECT book_id, word, n, n_books, score, rank::INTEGER AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY round(score, 9) DESC, n DESC, word) AS rank FROM s
+) WHERE rank <= 10
+"""

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfold.functions.numbers import tenths_celsius_to_fahrenheit
+from sparkfold.sources.tables import read_table
 
 # The leading columns of the readings table; later columns are not read.
 READINGS_PREFIX_SCHEMA = "station_id string, reading_date int, measure_type string, value float"
@@ -44,6 +45,32 @@ def monthly_station_extremes(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct(usable_day).alias("n_days"))
 
 
+def repair_temperatures(readings: DataFrame) -> DataFrame:
+    """Daily minima and maxima in Fahrenheit, bad ones replaced by their station's monthly mean.
+
+    A reading is bad if it is missing, not a number or flagged. ``month_mean_f`` is the
+    mean of the good readings of the same station, type and month, given for bad ones
+    only; without any good one both figures are NULL. Repeated rows count once.
+    """
+    daily = (readings.filter(F.col("measure_type").isin("TMIN", "TMAX"))
+             .select("station_id", "reading_date", "measure_type", F.col("value").cast("double").alias("value"), "q_flag").distinct())
+    good = F.col("value").isNotNull() & ~F.isnan("value") & (F.col("value") != MISSING_VALUE) & F.col("q_flag").isNull()
+    own = F.when(good, F.col("value"))
+    month = Window.partitionBy("station_id", "measure_type", F.expr("reading_date div 100"))
+
+    def fahrenheit(tenths):
+        return tenths * 0.1 * 9 / 5 + 32
+
+    return (daily.withColumn("_own", own).withColumn("_mean", F.avg("_own").over(month))
+            .select("station_id", "reading_date", "measure_type", fahrenheit(F.coalesce("_own", "_mean")).alias("temp_f"),
+                    F.when(F.col("_own").isNull(), fahrenheit(F.col("_mean"))).alias("month_mean_f")))
+
+
+def repair_station_temperatures(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`repair_temperatures` over the whole readings table."""
+    return repair_temperatures(read_table(spark, folder, "readings"))
+
+
 _F = "round(CAST({v} AS DECIMAL(20,4)) * 0.18 + 32, 2)::DOUBLE"
 
 EXTREME_TEMPERATURES_SQL = f"""
@@ -60,3 +87,16 @@ SELECT station_id, (reading_date // 100)::INTEGER AS month,
   count(DISTINCT reading_date) FILTER (WHERE measure_type IN ('TMIN', 'TMAX') AND value IS NOT NULL AND value <> -9999)::BIGINT AS n_days
 FROM readings GROUP BY 1, 2
 """
+
+REPAIR_STATION_TEMPERATURES_SQL = """
+WITH d AS (
+  SELECT DISTINCT station_id, reading_date, measure_type, value::DOUBLE AS value, q_flag FROM readings WHERE measure_type IN ('TMIN', 'TMAX')
+), o AS (
+  SELECT *, CASE WHEN value <> -9999 AND NOT isnan(value) AND q_flag IS NULL THEN value END AS own FROM d
+), m AS (
+  SELECT *, avg(own) OVER (PARTITION BY station_id, measure_type, reading_date // 100) AS mean FROM o
+)
+SELECT station_id, reading_date, measure_type, coalesce(own, mean) * 0.1::DOUBLE * 9 / 5 + 32 AS temp_f,
+       CASE WHEN own IS NULL THEN mean * 0.1::DOUBLE * 9 / 5 + 32 END AS month_mean_f
+FROM m
+"""

@@ -8,15 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
 from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sparkfold.functions.logs import combined_fields_from_match, combined_match, lenient_fields
 from sparkfold.functions.text import decode_utf8, hashtags
 from sparkfold.operators.ordering import top_k_per_group
-from sparkfold.operators.windows import pane_counts, windows_from_panes
+from sparkfold.operators.windows import pane_counts, window_blocks, windows_from_blocks
 from sparkfold.streaming.feeds import decoded, select_topics
 
 
@@ -71,12 +72,12 @@ def monitor(stream: DataFrame, name: str, mode: str = "complete", sink: str = "c
     return _trigger(writer, processing_time, available_now).start()
 
 
-def read_landed(spark, path: str, schema: str) -> DataFrame:
+def read_landed(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Parquet written by a stream, or an empty table of ``schema`` if nothing landed yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return spark.createDataFrame([], schema)
 
@@ -86,26 +87,60 @@ def read_appended(spark, path: str) -> DataFrame:
     return read_landed(spark, path, "key string, value string").select("key", "value")
 
 
-def status_counts_stream(lines: DataFrame, output: str, checkpoint: str,
-                         processing_time: str | None = None,
-                         available_now: bool = False) -> StreamingQuery:
-    """Running count of HTTP status (NULL for lines without one) since the start.
+# A running table is kept in this many folders in turn, so that readers of the last one are not disturbed.
+TURNS = 8
 
-    After every batch the whole running table replaces ``output``. The counts
-    live in the checkpointed state store, so a restart continues them.
+
+def read_running_table(spark: SparkSession, output: str, schema: str | StructType) -> DataFrame:
+    """The newest table of :func:`running_table`, empty before the first batch."""
+    columns = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    tables = read_landed(spark, output, StructType([*columns.fields, StructField("batch_id", LongType())]))
+    newest = tables.agg(F.max("batch_id")).first()[0]
+    return tables.filter(F.col("batch_id") == F.lit(newest)).select(columns.names)
+
+
+def running_table(totals: DataFrame, output: str, checkpoint: str, name: str | None = None,
+                  processing_time: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Keep the running ``totals`` of a stream in a table that each batch renews as a whole.
+
+    Totals live in the checkpointed state store, so a restart continues them. With a
+    ``name``, SQL of the same session finds the newest table by it while the stream runs.
+    The table should be small, such as one row per status: it is written as one file,
+    which readers see at once or not at all.
     """
-    status = lenient_fields("value")["status"]
-    counts = lines.select(status.alias("status")).groupBy("status").agg(
-        F.count(F.lit(1)).alias("n"))
+    spark, schema = totals.sparkSession, totals.schema
+
+    def publish() -> None:
+        if name:
+            read_running_table(spark, output, schema).createOrReplaceTempView(name)
 
     def write_table(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        table = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1)
+        table.write.mode("overwrite").parquet(f"{output}/turn={batch_id % TURNS}")
+        publish()
 
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(write_table)
-              .option("checkpointLocation", checkpoint))
+    publish()
+    writer = totals.writeStream.outputMode("complete").foreachBatch(write_table).option("checkpointLocation", checkpoint)
     return _trigger(writer, processing_time, available_now).start()
 
 
+def status_counts(lines: DataFrame) -> DataFrame:
+    """Log lines per HTTP status; NULL counts lines without one."""
+    return lines.groupBy(lenient_fields("value")["status"].alias("status")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def feed_health(records: DataFrame) -> DataFrame:
+    """Volume, empty messages, last and missing offsets and newest time per topic and partition.
+
+    Offsets are unique in a partition, so those missing are the span of offsets less the records.
+    """
+    span = F.max("offset") - F.min("offset") + 1
+    return records.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("n_records"), F.count_if(F.col("value").isNull()).alias("n_empty"),
+        F.max("offset").alias("last_offset"), (span - F.count(F.lit(1))).alias("n_missing"),
+        F.max("timestamp").alias("newest_at"))
+
+
 def window_ranking_stream(events: DataFrame, time_col: str | Column, key: str, output: str,
                           checkpoint: str, length_seconds: int = 300, slide_seconds: int = 1,
                           k: int | None = 10, processing_time: str | None = None,
@@ -118,7 +153,7 @@ def window_ranking_stream(events: DataFrame, time_col: str | Column, key: str, o
     batch emits only the panes it changed. Each batch then:
 
     1. writes the changed pane totals to ``output/_panes/_day=D/batch_id=N``;
-    2. finds the windows that contain a changed pane;
+    2. finds the blocks of neighbouring windows that contain a changed pane;
     3. recomputes just those windows from the latest pane totals, listing
        only the day folders those windows can touch, and ranks them;
     4. writes them to ``output/windows/batch_id=N``.
@@ -158,21 +193,19 @@ def window_ranking_stream(events: DataFrame, time_col: str | Column, key: str, o
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_day", "batch_id").parquet(pane_log))
         batch.unpersist()
-        # Windows holding a changed pane start in [lo - spread, hi]; their
-        # panes lie in [lo - spread, hi + length). Only the day folders of that
-        # range are listed and read.
-        lo_s, hi_s = span["lo"] - spread, span["hi"] + length_seconds
+        # All windows of a block with a changed pane are computed again. Only the day
+        # folders that hold their panes are listed and read.
+        lo_s = (span["lo"] - spread) // length_seconds * length_seconds
+        hi_s = (span["hi"] // length_seconds + 2) * length_seconds
         days = ",".join(str(d) for d in range(lo_s // 86400, hi_s // 86400 + 1))
         lo, hi = F.timestamp_seconds(F.lit(lo_s)), F.timestamp_seconds(F.lit(hi_s))
         history = (spark.read.option("basePath", pane_log).parquet(f"{pane_log}/_day={{{days}}}")
                    .filter((F.col("batch_id") <= batch_id) & (F.col("pane") >= lo) & (F.col("pane") < hi)))
-        current = history.groupBy("pane", key).agg(
-            F.max_by("n", "batch_id").alias("n"),
-            (F.max("batch_id") == F.lit(batch_id)).alias("_changed"))
-        per_key = windows_from_panes(current, [key], length_seconds, slide_seconds, ["_changed"])
-        touched = F.max("_changed").over(Window.partitionBy("window_start"))
-        windows = (per_key.withColumn("_touched", touched).filter(F.col("_touched"))
-                   .select("window_start", "window_end", key, "n"))
+        placed = window_blocks(history, length_seconds, slide_seconds)
+        changed = placed.filter(F.col("batch_id") == batch_id).select("_block").distinct()
+        current = (placed.join(changed, "_block", "left_semi").repartition("_block", key)
+                   .groupBy("_block", "pane", key).agg(F.max_by("n", "batch_id").alias("n")))
+        windows = windows_from_blocks(current, [key], length_seconds, slide_seconds)
         if k is not None:
             windows = top_k_per_group(windows, ["window_start"],
                                       [F.col("n").desc(), F.col(key).asc()], k)
@@ -189,8 +222,7 @@ def read_window_ranking(spark, output: str, key: str = "key", ranked_output: boo
     schema = (f"window_start timestamp, window_end timestamp, `{key}` string, n bigint"
               + (", rank int" if ranked_output else "") + ", batch_id int")
     ranked = read_landed(spark, f"{output}/windows", schema)
-    batches = {path.split("batch_id=")[1].split("/")[0] for path in ranked.inputFiles()}
-    if len(batches) <= 1:
+    if ranked.select("batch_id").distinct().count() <= 1:
         return ranked.drop("batch_id")
     latest = F.max("batch_id").over(Window.partitionBy("window_start"))
     return (ranked.withColumn("_latest", latest).filter(F.col("batch_id") == F.col("_latest"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from sparkfold.plans import graph, logs, messages, ml, people, purchases, ratings, text, weather
+from sparkfold.plans import graph, logs, messages, ml, people, purchases, ratings, streams, text, weather
 from sparkfold.sources.tables import read_table
 from tests.sqlcheck import assert_matches
 
@@ -59,6 +59,13 @@ CASES = [
     (weather.extreme_temperatures, weather.EXTREME_TEMPERATURES_SQL),
     (weather.monthly_station_extremes, weather.MONTHLY_STATION_EXTREMES_SQL),
     (ml.naive_bayes_predict, ml.NAIVE_BAYES_PREDICT_SQL),
+    (logs.load_access_log, logs.LOAD_ACCESS_LOG_SQL),
+    (logs.visitor_sessions, logs.VISITOR_SESSIONS_SQL),
+    (ratings.item_based_recommendations, ratings.ITEM_BASED_RECOMMENDATIONS_SQL),
+    (ratings.genre_trends, ratings.GENRE_TRENDS_SQL),
+    (text.book_keywords, text.BOOK_KEYWORDS_SQL),
+    (weather.repair_station_temperatures, weather.REPAIR_STATION_TEMPERATURES_SQL),
+    (streams.feed_health_monitor, streams.FEED_HEALTH_MONITOR_SQL),
 ]
 
 

@@ -66,12 +66,12 @@ def test_status_counts_resume_without_recount(spark, scratch):
     with open(f"{watch}/a.log", "w") as fh:
         fh.write('192.0.2.1 - - [02/Jan/2024:10:00:00 +0000] "GET /a HTTP/1.1" 404 12 "-" "probe"\n')
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    jobs.status_counts_stream(feeds.text_lines(spark, watch), out, ckpt, available_now=True).awaitTermination()
+    jobs.running_table(jobs.status_counts(feeds.text_lines(spark, watch)), out, ckpt, available_now=True).awaitTermination()
     with open(f"{watch}/b.log", "w") as fh:
         fh.write("not a log\n")
-    jobs.status_counts_stream(feeds.text_lines(spark, watch), out, ckpt, available_now=True).awaitTermination()
-    jobs.status_counts_stream(feeds.text_lines(spark, watch), out, ckpt, available_now=True).awaitTermination()
-    got = sorted((r["status"] or 0, r["n"]) for r in spark.read.parquet(out).collect())
+    jobs.running_table(jobs.status_counts(feeds.text_lines(spark, watch)), out, ckpt, available_now=True).awaitTermination()
+    jobs.running_table(jobs.status_counts(feeds.text_lines(spark, watch)), out, ckpt, available_now=True).awaitTermination()
+    got = sorted((r["status"] or 0, r["n"]) for r in jobs.read_running_table(spark, out, "status int, n bigint").collect())
     assert got == [(0, 1), (404, 1)]
 
 
@@ -195,10 +195,10 @@ def test_replayed_batches_write_once(spark, scratch):
     with open(f"{lines_dir}/a.log", "w") as fh:
         fh.write("x 200 1\ny 200 2\n")
     out, ckpt = f"{scratch}/status", f"{scratch}/ckpt4"
-    jobs.status_counts_stream(feeds.text_lines(spark, lines_dir), out, ckpt, available_now=True).awaitTermination()
+    jobs.running_table(jobs.status_counts(feeds.text_lines(spark, lines_dir)), out, ckpt, available_now=True).awaitTermination()
     _forget_last_commit(ckpt)
-    jobs.status_counts_stream(feeds.text_lines(spark, lines_dir), out, ckpt, available_now=True).awaitTermination()
-    assert [(r["status"], r["n"]) for r in spark.read.parquet(out).collect()] == [(200, 2)]
+    jobs.running_table(jobs.status_counts(feeds.text_lines(spark, lines_dir)), out, ckpt, available_now=True).awaitTermination()
+    assert [(r["status"], r["n"]) for r in jobs.read_running_table(spark, out, "status int, n bigint").collect()] == [(200, 2)]
 
 
 def test_watermark_drops_rows_older_than_the_delay(spark, scratch):
