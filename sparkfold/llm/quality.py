@@ -4,7 +4,8 @@ Four statistics of a text are turned into a vector of shares. For every language
 and source the centre and spread of ordinary documents are estimated by the
 minimum covariance determinant: from several starts, mean and covariance are
 taken again and again over the most central part of the group, and the start that
-ends with the smallest determinant wins. Documents far from the centre, measured
+ends with the smallest determinant wins. The fewer documents a group has, the more
+its estimate leans on that of its language. Documents far from the centre, measured
 by that covariance, are rejected.
 """
 
@@ -96,10 +97,11 @@ def with_distance(rows: DataFrame) -> DataFrame:
 
 
 def robust_shapes(rows: DataFrame, share: float = 0.75, steps: int = 3) -> DataFrame:
-    """Per ``group`` the centre ``m*`` and covariance factor ``l*`` of its most central documents."""
+    """Per ``group`` the centre ``m*`` and covariance ``c*`` of its most central documents."""
     size = range(len(FEATURES))
     keys = ["group", "start"]
     centre = [f"m{i}" for i in size]
+    spread = [f"c{i}{j}" for i in size for j in range(i + 1)]
     factor = [f"l{i}{j}" for i in size for j in range(i + 1)]
     quarters = rows.groupBy("group").agg(*(F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, c in enumerate(FEATURES)))
     # Two starts: around the medians, and around the lower quartiles, where shares of defects are small.
@@ -110,28 +112,57 @@ def robust_shapes(rows: DataFrame, share: float = 0.75, steps: int = 3) -> DataF
             width = (F.get(f"q{i}", F.lit(2)) - F.get(f"q{i}", F.lit(0))) / 1.35
             quarters = quarters.withColumn(f"c{i}{j}", width * width + FLOORS[i] ** 2 if i == j else F.lit(0.0))
     # A few numbers per group; writing them keeps each step from repeating the ones before.
-    shapes = stored(with_factor(quarters).select(*keys, *centre, *factor), "shapes")
+    shapes = stored(with_factor(quarters).select(*keys, *centre, *spread, *factor), "shapes")
     for _ in range(steps):
         far = with_distance(rows.join(shapes, "group")).select(*keys, *FEATURES, "distance")
-        limit = far.groupBy(*keys).agg(F.percentile_approx("distance", share, 1000).alias("limit"))
+        limit = stored(far.groupBy(*keys).agg(F.percentile_approx("distance", share, 1000).alias("limit")), "limits")
         moments = far.join(limit, keys).filter("distance <= limit").groupBy(*keys).agg(
             *(F.avg(c).alias(f"m{i}") for i, c in enumerate(FEATURES)),
             *((F.covar_pop(FEATURES[i], FEATURES[j]) + (FLOORS[i] ** 2 if i == j else 0.0)).alias(f"c{i}{j}") for i in size for j in range(i + 1)))
-        shapes = stored(with_factor(moments).select(*keys, *centre, *factor), "shapes")
+        shapes = stored(with_factor(moments).select(*keys, *centre, *spread, *factor), "shapes")
     volume = F.expr(" + ".join(f"ln(l{i}{i})" for i in size))
-    return (shapes.groupBy("group").agg(F.min(F.struct(volume.alias("volume"), "start", *centre, *factor)).alias("best"))
-            .select("group", *(F.col(f"best.{c}").alias(c) for c in [*centre, *factor])))
+    return (shapes.groupBy("group").agg(F.min(F.struct(volume.alias("volume"), "start", *centre, *spread)).alias("best"))
+            .select("group", *(F.col(f"best.{c}").alias(c) for c in [*centre, *spread])))
+
+
+def shrunk_shapes(sizes: DataFrame, shapes: DataFrame, prior: int) -> DataFrame:
+    """Per ``group`` of ``sizes`` a centre ``m*`` and covariance factor ``l*`` that also lean on its ``language``.
+
+    A group of n documents has the weight ``n / (n + prior)`` against its language.
+    The covariance is that of the mixture, so a small group with a style of its own
+    is not rejected as a whole. A language keeps its own centre however small it is;
+    as its spread is then uncertain, a share of the usual spread within languages is
+    added to it.
+    """
+    size = range(len(FEATURES))
+    centre = [f"m{i}" for i in size]
+    spread = [f"c{i}{j}" for i in size for j in range(i + 1)]
+    renamed = lambda tag: shapes.select(F.col("group").alias(f"{tag}_group"), *(F.col(c).alias(f"{tag}_{c}") for c in [*centre, *spread]))
+    languages = sizes.groupBy("language").agg(F.sum("n").alias("all_n")).join(renamed("all"), F.col("language") == F.col("all_group"))
+    usual = languages.agg(*((F.sum(F.col("all_n") * F.col(f"all_{c}")) / F.sum("all_n")).alias(f"usual_{c}") for c in spread))
+    rows = (sizes.join(languages.drop("all_group"), "language").crossJoin(F.broadcast(usual))
+            .join(renamed("own"), F.col("group") == F.col("own_group"), "left"))
+    own, fresh = F.col("n") / (F.col("n") + prior), prior / (F.col("all_n") + prior)
+    # A group without usable documents has no estimate, and no weight.
+    apart = [F.coalesce(F.col(f"own_m{i}") - F.col(f"all_m{i}"), F.lit(0.0)) for i in size]
+    mixed = [(F.col(f"all_m{i}") + own * apart[i]).alias(f"m{i}") for i in size]
+    for i in size:
+        for j in range(i + 1):
+            wide = F.col(f"all_c{i}{j}") + fresh * F.col(f"usual_c{i}{j}")
+            mixed.append((wide + own * (F.coalesce(F.col(f"own_c{i}{j}"), wide) - wide) + own * (1 - own) * apart[i] * apart[j]).alias(f"c{i}{j}"))
+    return with_factor(rows.select("group", *mixed)).drop(*spread)
 
 
 def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source",
-                  limit: float = 23.5, min_words: int = 10, max_repeated: int = 20, min_group: int = 200) -> DataFrame:
+                  limit: float = 23.5, min_words: int = 10, max_repeated: int = 20, prior: int = 50) -> DataFrame:
     """Replace each text by its statistics and a verdict.
 
     ``base_failed`` marks texts under ``min_words`` words or with more than
     ``max_repeated`` percent of words in repeated runs. ``kept`` is false for these
     and for texts whose squared distance from the centre of their language and
-    source exceeds ``limit`` (the 0.9999 quantile for four normal features). Groups under ``min_group`` documents are judged as
-    one; null languages and sources are values of their own. Only documents that
+    source exceeds ``limit`` (the 0.9999 quantile for four normal features). The estimate
+    of a group with ``prior`` documents is half its own and half that of its
+    language. Null languages and sources are values of their own. Only documents that
     meet the fixed limits shape the estimates.
     """
     rows = text_statistics(docs, text_col)
@@ -139,11 +170,12 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     # Numbers only, a few bytes per document, read once per step.
     rows = stored(rows.select("*", failed.alias("base_failed"), *feature_columns()), "text-statistics")
     pair = [F.col(f"`{c}`") for c in (lang_col, source_col)]
-    group = F.xxhash64(*(F.coalesce(F.concat(F.lit("="), c.cast("string")), F.lit("")) for c in pair))
-    rows = rows.withColumn("group", group)
-    sizes = rows.filter("NOT base_failed").groupBy("group").count().filter(F.col("count") >= min_group).select("group", F.lit(True).alias("own"))
-    rows = rows.join(sizes, "group", "left").withColumn("group", F.when(F.col("own"), F.col("group")).otherwise(F.lit(0)))
-    shapes = robust_shapes(rows.filter("NOT base_failed").select("group", *FEATURES))
+    named = [F.coalesce(F.concat(F.lit("="), c.cast("string")), F.lit("")) for c in pair]
+    rows = rows.withColumn("language", F.xxhash64(named[0])).withColumn("group", F.xxhash64(*named))
+    sizes = stored(rows.groupBy("language", "group").agg(F.count_if(~F.col("base_failed")).alias("n")), "group-sizes")
+    # Each document counts for its group and for its language.
+    both = rows.filter("NOT base_failed").select(F.explode(F.array("group", "language")).alias("group"), *FEATURES)
+    shapes = stored(shrunk_shapes(sizes, stored(robust_shapes(both), "shapes"), prior), "shapes")
     judged = with_distance(rows.join(shapes, "group", "left"))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit)
     names = [c for c in docs.columns if c != text_col]

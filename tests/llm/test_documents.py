@@ -137,6 +137,15 @@ def test_outliers_go_and_ordinary_texts_stay(spark):
     assert {r.doc_id for r in quality.judge_quality(docs).filter("NOT kept").collect()} == {i for i, _ in bad}
 
 
+def test_small_groups_are_judged_by_their_own_language(spark):
+    # Two rare languages have longer words than the common ones.
+    rows = [(i, t, "a%d" % (i % 4), "web") for i, t in enumerate(sentences(11, 400, 200))]
+    rows += [(1000 + i, t.replace(" ", "longer "), "bb" if i < 12 else "cc", "web") for i, t in enumerate(sentences(12, 15, 200))]
+    rows += [(2000 + i, " | ".join(t.split(" ")) + " ### $$$", "bb", "web") for i, t in enumerate(sentences(13, 3, 200))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality.judge_quality(docs).filter("NOT kept").collect()} == {2000, 2001, 2002}
+
+
 def test_licenses(spark):
     texts = {1: "x\nReleased under the MIT-License.", 2: "Apache, license; GENERAL public License apache license", 3: None, 4: "mit licenses",
              5: "Redistribution and use in source and binary forms, with or without modification, are permitted provided that these conditions are met"}
