@@ -279,8 +279,11 @@ def repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 5, id_co
     more = stored(more, "unsettled-lines")
     if more.take(1):
         words = filed.join(more, ["doc", "line"], "left_semi").select("bucket").distinct()
-        rest = search(filed.join(words, "bucket", "left_semi"), None).filter("NOT sure").join(more, ["doc", "line"], "left_semi").distinct()
-        gone = gone.unionByName(verify_lines(stored(rest, "open-lines"), texts, percent))
+        rest = search(filed.join(words, "bucket", "left_semi"), None).join(more, ["doc", "line"], "left_semi").distinct()
+        rest = stored(rest, "open-lines")
+        # An equal line hides the candidates after it, so it must count here too.
+        equal = rest.filter("sure").select("doc", "line")
+        gone = gone.unionByName(equal).unionByName(verify_lines(rest.filter("NOT sure"), texts, percent))
     return gone.distinct()
 
 

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,6 +83,28 @@ def test_repeated_lines_equal_all_pairs(spark):
     assert {r.doc_id: r.text for r in found.collect()} == want
 
 
+def test_copy_beyond_many_lines_with_the_same_rare_word_goes(spark):
+    rng = random.Random(14)
+    common = ["w%d" % i for i in range(200)]
+    _, _, hashes, _ = next(line_dedup.line_words(pa.array([" ".join(common)])))
+    waiting, swaps = {}, []
+    for word, low in zip(common, (hashes & np.uint64(63)).tolist(), strict=True):
+        if low in waiting:
+            swaps.append((waiting.pop(low), word))  # exchanging these leaves the parity of a line as it is
+        else:
+            waiting[low] = word
+    line = [a for a, _ in swaps[:17]]
+    swapped = lambda *at: [swaps[k][1] if k in at else w for k, w in enumerate(line)]
+    rare = ["r1", "r2", "r3"]
+    # Lines that look like a match under each rare word, over a thousand others with these words, then the original.
+    alike = [rare + swapped(k, k + 1) for k in (0, 2, 4, 6)] + [["r3", *swapped(k)] for k in (8, 9, 10, 11)]
+    others = [rare + rng.sample(common, 37) * 8 for _ in range(1100)]
+    rows = [(i, " ".join(words)) for i, words in enumerate([*alike, *others, rare + line])]
+    copy = spark.createDataFrame([(5000, rows[-1][1])], "doc_id long, text string")  # in a scan task of its own
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").union(copy))
+    assert {(r.doc, r.line) for r in found.collect()} == {(5000, 0)}
+
+
 def test_ids_and_text_equal_the_tokenizer_library(docs):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
