@@ -18,6 +18,9 @@ from sparkfold.llm.storage import stored
 from sparkfold.llm.toxicity import fit_toxicity, score_toxicity
 from sparkfold.sources.tables import read_table
 
+# Five words on one line.
+FIVE_WORDS = r"(?<!\S)\S++(?:[ \t\x0B\f\r]++\S++){4}"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents with a toxicity score of one half or more."""
@@ -32,12 +35,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that repeat an earlier one, and documents that consisted of little else.
+    """Drop lines that repeat an earlier one, and documents that consisted of nothing else.
 
-    A document goes when less than a tenth of its characters are left.
+    A document that lost lines goes when none of the others has the five words
+    that a line needs to be compared: what is left may well be repeated too.
     """
     size = F.char_length("text")
-    left = remove_repeated_lines(docs.withColumn("_size", size)).filter((F.col("n_removed") == 0) | (10 * size >= F.col("_size")))
+    left = remove_repeated_lines(docs, min_words=5).filter((F.col("n_removed") == 0) | F.col("text").rlike(FIVE_WORDS))
     return left.withColumn("n_chars", F.when(F.col("n_removed") > 0, size.cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 

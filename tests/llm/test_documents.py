@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sparkfold.llm import bpe_words, language_id, license_scan, line_dedup, near_duplicates, packing, quality, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -105,6 +106,14 @@ def test_copy_beyond_many_lines_with_the_same_rare_word_goes(spark):
     assert {(r.doc, r.line) for r in found.collect()} == {(5000, 0)}
 
 
+def test_documents_with_lines_of_their_own_stay(spark):
+    shared = "\n".join(sentences(15, 30, 40))
+    rows = [(1, shared), (2, shared + "\nthis line stands nowhere else"), (3, shared + "\nThe end\nof it all now"), (4, "short")]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    left = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert left == {1: (shared, len(shared)), 2: ("this line stands nowhere else", 29), 4: ("short", 5)}
+
+
 def test_ids_and_text_equal_the_tokenizer_library(docs):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
