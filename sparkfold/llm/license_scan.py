@@ -1,10 +1,12 @@
 """License notices in texts: exact phrases, and blocks that hold most of a known notice.
 
 A line of text matches a notice when it holds at least a given share of the
-notice's distinct words. Words of all notices are ordered by how rare they are in
+notice's distinct words. So does a run of words about as long as the notice,
+whatever line breaks it has. Words of all notices are ordered by how rare they are in
 the corpus. A line can only match if it has one of the notice's rarest words (the
 prefix), enough known words in all (length), and enough of them from that rare
-word on (position); only then are the words compared.
+word on (position); only then are the words compared. Runs are only compared
+in texts that have one of the rarest words and enough of the notice's words in all.
 """
 
 from __future__ import annotations
@@ -55,8 +57,8 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", notices: dict[str, st
 
     ``n_words``; ``n_base``, places where a phrase of ``PHRASES`` stands, with the
     smallest and largest word position ``first_word`` and ``last_word`` (null
-    without any); ``base_labels`` from these; ``labels``, also from lines that hold
-    ``share`` of a notice's words; ``score``, the largest such share, 1 with a
+    without any); ``base_labels`` from these; ``labels``, also from lines and runs of
+    words that hold ``share`` of a notice's words; ``score``, the largest such share, 1 with a
     phrase and 0 without any match. Null texts are empty ones.
     """
     notices = NOTICES if notices is None else notices
@@ -88,6 +90,7 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", notices: dict[str, st
         least = max(1, math.ceil(share * len(own) - 1e-9))
         tests.append((label, own, own[:len(own) - least + 1], least))
     rare = sorted({w for _, _, prefix, _ in tests for w in prefix})
+    reach = {label: math.ceil(len([w for w in re.split(GAP, notice.lower()) if w]) / share) for label, notice in notices.items()}
     # Known words of each line, rarest first; only texts with one of the rare words are split into lines.
     blocks = F.when(F.arrays_overlap("_words", F.array(*map(F.lit, rare))),
                     F.transform(F.split("_text", "\n"), lambda x: F.array_intersect(known, words(x))))
@@ -102,7 +105,17 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", notices: dict[str, st
     # Python's default arguments would count as parameters of the lambda.
     best = lambda own, prefix, least: F.array_max(F.transform("_blocks", lambda b: containment(b, own, prefix, least)))
     shares = [best(*t[1:]) for t in tests]
-    rows = rows.withColumn("_shares", F.when(F.size("_blocks") > 0, F.array(*shares)))
+
+    def nearby(label: str, own: list[str], least: int) -> Column:
+        """The largest share of a notice's words in a run of words that starts with one of them."""
+        these = F.array(*map(F.lit, own))
+        starts = F.filter(F.sequence(F.lit(0), F.size("_words") - 1), lambda i: F.array_contains(these, F.get("_words", i)))
+        held = F.transform(starts, lambda i: F.size(F.array_intersect(F.slice("_words", i + 1, reach[label]), these)))
+        enough = F.size(F.array_intersect("_words", these)) >= least
+        return F.when(enough, F.array_max(F.filter(held, lambda n: n >= least)) / len(own))
+
+    runs = [nearby(label, own, least) for label, own, _, least in tests]
+    rows = rows.withColumn("_shares", F.when(F.size("_blocks") > 0, F.array(*(F.greatest(a, b) for a, b in zip(shares, runs, strict=True)))))
     more = F.filter(F.transform(F.array(*(F.lit(t[0]) for t in tests)), lambda x, i: F.when(F.get("_shares", i) > 0, x)), lambda x: x.isNotNull())
     base = F.filter(base, lambda x: x.isNotNull())
     listed = lambda x: F.array_join(F.sort_array(F.array_distinct(x)), ",")

@@ -188,6 +188,18 @@ def test_licenses(spark):
     assert found[4].base_labels == "" and found[5].labels == "bsd-notice"
 
 
+def test_wrapped_notices_are_found(spark):
+    mit = """ * Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files (the "Software"), to deal
+ * in the Software without restriction"""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions
+# are met:"""
+    apart = bsd.replace("\n", "\n" + "unrelated " * 40 + "\n")
+    docs = spark.createDataFrame(list(enumerate([mit, "Some code\n\n" + bsd, apart])), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in license_scan.scan_licenses(docs).collect()} == {0: "mit-notice", 1: "bsd-notice", 2: ""}
+
+
 def test_toxicity_is_learned_from_positives(spark):
     # Made-up insults mark the toxic texts.
     texts = sentences(8, 500)
