@@ -35,12 +35,29 @@ NOTICES = {
 
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# Creative Commons licenses by short name, long name or address, with their elements and version.
+_ELEMENT = rf"(?:nc|sa|nd|non(?:{GAP})?commercial|share(?:{GAP})?alike|no(?:{GAP})?deriv(?:ative)?s?(?:{GAP}works)?)(?![0-9a-z])"
+_VERSION = r"[1-4]\.[0-9](?![0-9a-z])"
+COMMONS = (rf"(?<![0-9a-z])(?:cc(?:-by(?![0-9a-z])|{GAP}by(?={GAP}(?:{_ELEMENT}|{_VERSION})))"
+           rf"|creative{GAP}commons{GAP}attribution(?![0-9a-z])|creativecommons\.org/licenses/by(?![0-9a-z]))"
+           rf"(?:{GAP}{_ELEMENT})*(?:(?:{GAP}(?:international|public|license|licence|version))*{GAP}{_VERSION})?"
+           rf"|(?<![0-9a-z])cc0(?![0-9a-z])|creativecommons\.org/publicdomain/zero(?![0-9a-z])")
+
 
 def words(text: Column) -> Column:
     """Words of a lower-cased text: runs of ASCII letters, digits and all characters beyond ASCII."""
     return F.array_remove(F.split(text, GAP), "")
 
 
+def commons_label(name: Column) -> Column:
+    """``cc-by-nc-4.0`` and the like for a name that ``COMMONS`` found."""
+    part = lambda pattern, label: F.when(name.rlike(pattern), F.lit(label))
+    version = F.regexp_extract(name, _VERSION, 0)
+    by = F.concat_ws("-", F.lit("cc-by"), part("nc|commercial", "nc"), part("nd|deriv", "nd"), part("sa|alike", "sa"),
+                     F.when(version != "", version))
+    return F.when(name.rlike("cc0|zero"), F.lit("cc0-1.0")).otherwise(by)
+
+
 def notice_words(notice: str) -> list[str]:
     return sorted({w for w in re.split(GAP, notice.lower()) if w})
 
@@ -58,8 +75,8 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", notices: dict[str, st
     ``n_words``; ``n_base``, places where a phrase of ``PHRASES`` stands, with the
     smallest and largest word position ``first_word`` and ``last_word`` (null
     without any); ``base_labels`` from these; ``labels``, also from lines and runs of
-    words that hold ``share`` of a notice's words; ``score``, the largest such share, 1 with a
-    phrase and 0 without any match. Null texts are empty ones.
+    words that hold ``share`` of a notice's words, and from names of Creative Commons licenses; ``score``, the largest such share, 1 with a
+    phrase or such a name and 0 without any match. Null texts are empty ones.
     """
     notices = NOTICES if notices is None else notices
     order = rarity_order(docs, sorted({w for n in notices.values() for w in notice_words(n)}), text_col)
@@ -117,12 +134,17 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", notices: dict[str, st
     runs = [nearby(label, own, least) for label, own, _, least in tests]
     rows = rows.withColumn("_shares", F.when(F.size("_blocks") > 0, F.array(*(F.greatest(a, b) for a, b in zip(shares, runs, strict=True)))))
     more = F.filter(F.transform(F.array(*(F.lit(t[0]) for t in tests)), lambda x, i: F.when(F.get("_shares", i) > 0, x)), lambda x: x.isNotNull())
+    names_commons = F.col("_text").contains("cc") | F.col("_text").contains("creative")
+    found = F.when(names_commons, F.regexp_extract_all("_text", F.lit(COMMONS), F.lit(0)))
+    rows = rows.withColumn("_commons", F.coalesce(F.transform(found, commons_label), F.array().cast("array<string>")))
+    # The notice of the plain license is part of those with more elements; an exact name says which it is.
+    more = F.concat(F.filter(more, lambda x: (x != "cc-by-4.0") | (F.size("_commons") == 0)), F.col("_commons"))
     base = F.filter(base, lambda x: x.isNotNull())
     listed = lambda x: F.array_join(F.sort_array(F.array_distinct(x)), ",")
     return rows.select(*(f"`{c}`" for c in names), F.size("_words").cast("long").alias("n_words"), F.size(every).cast("long").alias("n_base"),
                        F.array_min(every).cast("long").alias("first_word"), F.array_max(every).cast("long").alias("last_word"),
                        listed(base).alias("base_labels"), listed(F.concat(base, more)).alias("labels"),
-                       F.greatest(F.when(F.size(every) > 0, 1.0).otherwise(0.0), F.coalesce(F.array_max("_shares"), F.lit(0.0))).alias("score"))
+                       F.greatest(F.when((F.size(every) > 0) | (F.size("_commons") > 0), 1.0).otherwise(0.0), F.coalesce(F.array_max("_shares"), F.lit(0.0))).alias("score"))
 
 
 def _all(tests: list[Column]) -> Column:

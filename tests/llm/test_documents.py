@@ -200,6 +200,16 @@ def test_wrapped_notices_are_found(spark):
     assert {r.doc_id: r.labels for r in license_scan.scan_licenses(docs).collect()} == {0: "mit-notice", 1: "bsd-notice", 2: ""}
 
 
+def test_creative_commons_names_are_told_apart(spark):
+    texts = {"Licensed under CC BY-NC 4.0.": "cc-by-nc-4.0", "Text: CC-BY": "cc-by", "send it cc by mail": "", "CC0 1.0 Universal": "cc0-1.0",
+             "This work is licensed under the Creative Commons Attribution 4.0 International License": "cc-by-4.0",
+             "This work is licensed under a Creative Commons\nAttribution-NonCommercial-ShareAlike 4.0 International License.": "cc-by-nc-sa-4.0",
+             "see https://creativecommons.org/licenses/by-nd/3.0/": "cc-by-nd-3.0"}
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: (r.labels, r.score) for r in license_scan.scan_licenses(docs).collect()}
+    assert found == {i: (label, float(label != "")) for i, label in enumerate(texts.values())}
+
+
 def test_toxicity_is_learned_from_positives(spark):
     # Made-up insults mark the toxic texts.
     texts = sentences(8, 500)
