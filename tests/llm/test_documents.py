@@ -114,6 +114,13 @@ def test_documents_with_lines_of_their_own_stay(spark):
     assert left == {1: (shared, len(shared)), 2: ("this line stands nowhere else", 29), 4: ("short", 5)}
 
 
+def test_rows_loaded_twice_are_kept_once(spark):
+    a, b, c = sentences(16, 3)
+    docs = spark.createDataFrame([(1, a), (1, a), (1, b), (2, c), (None, "x"), (None, "x")], "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert collections.Counter(map(tuple, left)) == {(1, a): 1, (1, b): 1, (2, c): 1, (None, "x"): 2}
+
+
 def test_ids_and_text_equal_the_tokenizer_library(docs):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
