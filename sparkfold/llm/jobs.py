@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfold.llm import bpe_words, language_id, license_scan, line_dedup, near_duplicates, packing, quality, toxicity, vector_search
+from sparkfold.llm import (bpe_words, collocations, language_id, license_scan, line_dedup, near_duplicates, packing, quality,
+                           source_divergence, token_counts, toxicity, vector_search)
 from sparkfold.sources.tables import read_table
 
 
@@ -87,3 +88,20 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without lines that repeat an earlier one, and how many those were."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(docs)
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each source apart."""
+    return source_divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def document_token_counts(spark: SparkSession, folder: str, limit: int = 512) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds ``limit`` tokens."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)

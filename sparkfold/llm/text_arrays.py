@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructField, StructType
 BLOCK_BYTES = 1 << 21
 # Texts are hashed in slabs of about this size, cut between words.
 SLAB_BYTES = 1 << 20
+# Longer spans get a hash of their own: sums of powers repeat for some long strings.
+LONG_SPAN = 128
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -93,9 +96,25 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
         a, b = starts[i:j] - base, ends[i:j] - base
         out[i:j] = mix((sums[b] - sums[a]) * down[a] + (b - a).astype(np.uint64))
         i = j
+    for k in np.flatnonzero(ends - starts > LONG_SPAN):
+        digest = xxhash.xxh3_64()
+        for at in range(starts[k], ends[k], SLAB_BYTES):
+            digest.update(values[data[at:min(at + SLAB_BYTES, ends[k])]].tobytes())
+        out[k] = digest.intdigest()
     return out
 
 
+def word_spans(data: np.ndarray, offsets: np.ndarray, values: np.ndarray = WORD_VALUES) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a block start and end; a word never crosses into the next row."""
+    solid = np.zeros(len(data) + 2, bool)
+    solid[1:-1] = (values != 0)[data]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    starts = np.flatnonzero(solid[1:] & (~solid[:-1] | edge))
+    ends = np.flatnonzero(solid[:-1] & (~solid[1:] | edge))
+    return starts, ends
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray,
                 values: np.ndarray = WORD_VALUES) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word of a block.
@@ -103,12 +122,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
     Returns the hashes in text order and, for each row, the index of its first
     word (one entry more than there are rows).
     """
-    solid = np.zeros(len(data) + 2, bool)
-    solid[1:-1] = (values != 0)[data]
-    edge = np.zeros(len(data) + 1, bool)
-    edge[offsets] = True
-    starts = np.flatnonzero(solid[1:] & (~solid[:-1] | edge))
-    ends = np.flatnonzero(solid[:-1] & (~solid[1:] | edge))
+    starts, ends = word_spans(data, offsets, values)
     return span_hashes(data, starts, ends, values), np.searchsorted(starts, offsets)
 
 
