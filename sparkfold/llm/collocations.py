@@ -9,6 +9,7 @@ fixed size; a phrase that it lets through by mistake fails by its exact count.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +35,7 @@ _STEP = np.uint64(0xD1342543DE82EF95)
 # Hashed phrases that a task sorts and counts at a time.
 BLOCK_PHRASES = 1 << 22
 # Text bytes for each hash partition of the first pass.
-PARTITION_BYTES = 1 << 28
+PARTITION_BYTES = 1 << 27
 # Bits of the filter of phrases that the second pass counts.
 FILTER_BITS = 28
 
@@ -140,7 +141,7 @@ class Summary:
         """Join what was added, then lower all counters until no more than ``capacity`` are left."""
         marks, counts = (np.concatenate(c) for c in zip((self.marks, self.counts), *self._new, strict=True))
         self._new, self._waiting = [], 0
-        order = np.argsort(marks, kind="stable")
+        order = np.argsort(marks)
         marks, counts = marks[order], counts[order]
         first = np.flatnonzero(np.append(True, marks[1:] != marks[:-1])) if len(marks) else order
         marks, counts = marks[first], np.add.reduceat(counts, first) if len(first) else counts
@@ -166,8 +167,10 @@ def _survivors(least: int, bits: int):
 
         def out() -> Iterator[pa.RecordBatch]:
             if summary is not None:
-                spots = np.unique(summary.frequent(least) >> shift).astype("<u4")
-                yield pa.RecordBatch.from_arrays([pa.array([now], pa.int64()), pa.array([spots.tobytes()], pa.binary())], names=["part", "spots"])
+                bits_set = np.zeros(1 << FILTER_BITS - bits, bool)
+                bits_set[summary.frequent(least) >> shift] = True
+                packed = zlib.compress(np.packbits(bits_set, bitorder="little").tobytes(), 1)
+                yield pa.RecordBatch.from_arrays([pa.array([now], pa.int64()), pa.array([packed], pa.binary())], names=["part", "slice"])
 
         for batch in batches:
             for part, marks, counts, some in zip(*(batch.column(c) for c in ("part", "marks", "counts", "mass")), strict=True):
@@ -185,18 +188,35 @@ def _survivors(least: int, bits: int):
     return surviving
 
 
-def _counted(allowed):
-    """Exact counts of the phrases that the filter lets through, and of all words, per language."""
+COUNT_FIELDS = ["part", "lang", "size", "codes", "counts", "lengths", "phrases"]
+COUNT_SCHEMA = "part long, lang string, size int, codes binary, counts binary, lengths binary, phrases binary"
+
+
+def _counted(allowed, bits: int):
+    """Exact counts of the phrases that the filter lets through, and of all words, per language.
+
+    A row packs the counts of a hash partition, so that a phrase that many tasks meet
+    costs a few bytes in each and not a row.
+    """
+    def packed(parts: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*parts, strict=True) if parts else [[]] * len(COUNT_FIELDS)
+        types = [pa.int64(), pa.string(), pa.int32(), *[pa.binary()] * 4]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=COUNT_FIELDS)
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, total, langs = SpanCounts(1), {}, []
         bitmap = allowed.value
 
         def out() -> Iterator[pa.RecordBatch]:
-            for groups, strings, sums in table.take():
-                size = pa.array(groups % LONGEST + 1, pa.int32())
-                for lo in range(0, len(strings), 50_000):
-                    yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()).take(pa.array(groups[lo:lo + 50_000] // LONGEST)), size.slice(lo, 50_000),
-                                                      strings.slice(lo, 50_000), pa.array(sums[lo:lo + 50_000, 0])], names=["lang", "size", "phrase", "n"])
+            for codes, groups, strings, sums in table.take():
+                part = (codes >> np.uint64(64 - bits)).astype(np.int64)
+                order = np.lexsort((codes, part, groups))
+                codes, groups, part, counts, strings = codes[order], groups[order], part[order], sums[order, 0], strings.take(pa.array(order))
+                offsets, text = (np.frombuffer(x, k) for x, k in zip(strings.buffers()[1:], (np.int32, np.uint8), strict=True))
+                cuts = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (groups[1:] != groups[:-1])))
+                yield packed([(part[a], langs[groups[a] // LONGEST], groups[a] % LONGEST + 1, codes[a:b].tobytes(), counts[a:b].tobytes(),
+                               np.diff(offsets[a:b + 1]).tobytes(), text[offsets[a]:offsets[b]].tobytes())
+                              for a, b in zip(cuts, np.append(cuts[1:], len(codes)), strict=True)])
 
         for data, offsets, seeds, numbers, langs in _blocks(batches):
             starts, ends, found = phrases(data, offsets, seeds)
@@ -215,12 +235,38 @@ def _counted(allowed):
             if table.full:
                 yield from out()
         yield from out()
-        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), pa.array([0] * len(total), pa.int32()), pa.array([""] * len(total), pa.string()),
-                                          pa.array(list(total.values()), pa.int64())], names=["lang", "size", "phrase", "n"])
+        # The words of a language count as one phrase of no words.
+        none, length = np.zeros(1, np.uint64).tobytes(), np.zeros(1, np.int32).tobytes()
+        yield packed([(0, lang, 0, none, np.array([n]).tobytes(), length, b"") for lang, n in total.items()])
 
     return counted
 
 
+def _added_up(least: int):
+    """Phrases with ``least`` or more occurrences, from counts sorted by partition, language and size."""
+    def added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, table = None, SpanCounts(1)
+
+        def out() -> Iterator[pa.RecordBatch]:
+            for _, _, strings, sums in table.take():
+                keep = np.flatnonzero((sums[:, 0] >= least) | (now[2] == 0))
+                yield pa.RecordBatch.from_arrays([pa.array([now[1]] * len(keep), pa.string()), pa.array([now[2]] * len(keep), pa.int32()),
+                                                  strings.take(pa.array(keep)), pa.array(sums[keep, 0])], names=["lang", "size", "phrase", "n"])
+
+        for batch in batches:
+            for row in zip(*(batch.column(c) for c in COUNT_FIELDS), strict=True):
+                key = tuple(x.as_py() for x in row[:3])
+                if key != now:
+                    yield from out()
+                    now = key
+                codes, counts, lengths, text = (np.frombuffer(x.as_buffer(), k) for x, k in zip(row[3:], (np.uint64, np.int64, np.int32, np.uint8), strict=True))
+                ends = np.cumsum(lengths, dtype=np.int64)
+                table.add(codes, counts[:, None], np.zeros(len(codes), np.int64), text, ends - lengths, ends)
+        yield from out()
+
+    return added_up
+
+
 def frequent_phrases(texts: DataFrame, least: int) -> DataFrame:
     """``(lang, size, phrase, n)`` of every phrase of up to four words with ``least`` or more occurrences.
 
@@ -230,16 +276,16 @@ def frequent_phrases(texts: DataFrame, least: int) -> DataFrame:
     spark = texts.sparkSession
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // PARTITION_BYTES)
-    bits = min(FILTER_BITS, max(1, (wanted - 1).bit_length()))
+    bits = min(FILTER_BITS - 3, max(1, (wanted - 1).bit_length()))
     summaries = (texts.mapInArrow(_local_summaries(bits), "part long, marks binary, counts binary, mass long")
                  .repartition(1 << bits, "part").sortWithinPartitions("part", F.col("marks").isNotNull()))
-    slices = summaries.mapInArrow(_survivors(least, bits), "part long, spots binary")
-    bitmap = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-    for part, spots in slices.toLocalIterator():
-        spots = np.frombuffer(spots, "<u4").astype(np.int64) + (part << FILTER_BITS - bits)
-        np.bitwise_or.at(bitmap, spots >> 3, np.uint8(1) << (spots & 7).astype(np.uint8))
-    counts = texts.mapInArrow(_counted(spark.sparkContext.broadcast(bitmap)), "lang string, size int, phrase string, n long")
-    return counts.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("size") == 0))
+    bitmap = np.zeros((1 << bits, 1 << FILTER_BITS - bits - 3), np.uint8)
+    for part, packed in summaries.mapInArrow(_survivors(least, bits), "part long, slice binary").collect():
+        bitmap[part] = np.frombuffer(zlib.decompress(packed), np.uint8)
+    bitmap = bitmap.reshape(-1)
+    counts = (texts.mapInArrow(_counted(spark.sparkContext.broadcast(bitmap), bits), COUNT_SCHEMA)
+              .repartition(1 << bits, "part", "lang", "size").sortWithinPartitions("part", "lang", "size"))
+    return counts.mapInArrow(_added_up(least), "lang string, size int, phrase string, n long")
 
 
 def collocations(docs: DataFrame, least: int = 30, k: int = 2000, inside_percent: int = 80,

@@ -36,7 +36,7 @@ def index_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def run() -> Iterator[pa.RecordBatch]:
         langs, sources = (pa.array(c, pa.string()) for c in zip(*groups, strict=True)) if groups else (None, None)
-        for group, terms, sums in index.take():
+        for _, group, terms, sums in index.take():
             order = pc.sort_indices(terms)
             group, sums = pa.array(group[order]), sums[order]
             for lo in range(0, len(order), 50_000):

@@ -51,12 +51,12 @@ class SpanCounts:
         """Whether the table should be handed on before it grows further."""
         return len(self.keys) >= MAX_STRINGS or self.size >= MAX_BYTES
 
-    def take(self) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
-        """Yield ``(groups, strings, sums)`` of what was added, and start anew."""
+    def take(self) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]]:
+        """Yield ``(keys, groups, strings, sums)`` of what was added, and start anew."""
         if self.parts:
             groups, text, sizes = (np.concatenate(c) for c in zip(*self.parts, strict=True))
             offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             strings = pa.StringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(text)))
-            sums = self.sums
+            keys, sums = self.keys[np.argsort(self.rows)], self.sums
             self._clear()
-            yield groups, strings, sums
+            yield keys, groups, strings, sums
