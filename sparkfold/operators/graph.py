@@ -255,3 +255,21 @@ def groups(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     found = linked_components(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
     named = vertices.join(found, "id", "left").select("id", "name", F.coalesce("component", "id").alias("group_id"))
     return named.join(named.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")), "group_id").select("id", "name", "group_id", "group_size")
+
+
+def neighbor_triangles(edges: DataFrame) -> DataFrame:
+    """``id, n_neighbors, n_triangles`` of every vertex with a neighbour, whatever the direction of edges.
+
+    Each edge points to its end with more neighbours. Then even a hub has few outgoing
+    edges, and pairing those of each vertex finds every triangle once.
+    """
+    links = edges.filter("src != dst").select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).distinct()
+    counts = links.select(F.explode(F.array("u", "v")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_neighbors"))
+    ends = links.join(counts.toDF("u", "_nu"), "u").join(counts.toDF("v", "_nv"), "v")
+    low, high = F.struct(F.col("_nu").alias("n"), F.col("u").alias("id")), F.struct(F.col("_nv").alias("n"), F.col("v").alias("id"))
+    checkpoint_root(edges.sparkSession)
+    pointed = ends.select(F.least(low, high)["id"].alias("a"), F.greatest(low, high)["id"].alias("b")).checkpoint(eager=True)
+    wedges = pointed.join(pointed.withColumnRenamed("b", "c"), "a").filter("b < c")
+    closed = pointed.select(F.least("a", "b").alias("b"), F.greatest("a", "b").alias("c"))
+    triangles = wedges.join(closed, ["b", "c"]).select(F.explode(F.array("a", "b", "c")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_triangles"))
+    return counts.join(triangles, "id", "left").select("id", "n_neighbors", F.coalesce("n_triangles", F.lit(0)).alias("n_triangles"))

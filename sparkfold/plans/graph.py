@@ -52,6 +52,15 @@ def most_connected_hero(spark: SparkSession, folder: str) -> DataFrame:
     return G.most_connected(_adjacency(spark, folder), _names(spark, folder))
 
 
+def hero_circles(spark: SparkSession, folder: str) -> DataFrame:
+    """How many neighbours each vertex has, and how many pairs of them are neighbours too."""
+    adjacency = _adjacency(spark, folder)
+    circles = G.build_vertices(adjacency, _names(spark, folder)).join(G.neighbor_triangles(G.edge_counts(adjacency)), "id", "left")
+    n = F.coalesce("n_neighbors", F.lit(0))
+    return circles.select("id", "name", n.alias("n_neighbors"), F.coalesce("n_triangles", F.lit(0)).alias("n_triangles"),
+                          F.when(n > 1, F.col("n_triangles") / (n * (n - 1) / 2)).alias("clustering"))
+
+
 def degrees_of_separation(spark: SparkSession, folder: str, source: int = 1, target: int = 14,
                           max_hops: int = 10) -> DataFrame:
     """Hops from ``source`` to ``target`` and how many predecessors reach it."""
@@ -158,3 +167,13 @@ SELECT verts.id, verts.name, dist.distance FROM verts LEFT JOIN dist USING (id)
 HOP_DISTANCE_HISTOGRAM_SQL = _HOPS_SQL + """
 SELECT dist.distance, count(*)::BIGINT AS n_vertices FROM verts LEFT JOIN dist USING (id) GROUP BY 1
 """
+
+HERO_CIRCLES_SQL = f"""
+WITH e AS ({GRAPH_EDGES_SQL}), v AS ({GRAPH_VERTICES_SQL}),
+l AS (SELECT src AS a, dst AS b FROM e WHERE src <> dst UNION SELECT dst, src FROM e WHERE src <> dst),
+n AS (SELECT a AS id, count(*) AS n FROM l GROUP BY a),
+t AS (SELECT x.a AS id, count(*) AS t FROM l x JOIN l y ON x.a = y.a AND x.b < y.b JOIN l z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT v.id, v.name, coalesce(n, 0)::BIGINT AS n_neighbors, coalesce(t, 0)::BIGINT AS n_triangles,
+       CASE WHEN n > 1 THEN coalesce(t, 0) / (n * (n - 1) / 2) END AS clustering
+FROM v LEFT JOIN n USING (id) LEFT JOIN t USING (id)
+"""

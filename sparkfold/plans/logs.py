@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from sparkfold.functions.logs import (combined_fields_from_match, combined_match, lenient_fields,
                                      log_time_to_timestamp)
 from sparkfold.operators.ordering import top_k_per_group
+from sparkfold.operators.quantiles import outliers
 from sparkfold.operators.sketches import approx_distinct
+from sparkfold.operators.timeline import as_of_join, open_per_minute
 from sparkfold.session import scratch_path
 from sparkfold.sources.tables import read_table
 
@@ -199,6 +201,25 @@ def visitor_sessions(spark: SparkSession, folder: str, gap: int = 1800) -> DataF
     return sessions(clean_requests(read_table(spark, folder, "access_log")), gap)
 
 
+def concurrent_visits(spark: SparkSession, folder: str, gap: int = 1800) -> DataFrame:
+    """How many visits are open in each UTC minute, and how many start in it."""
+    return open_per_minute(visitor_sessions(spark, folder, gap), "started_at", "ended_at")
+
+
+def requests_after_posts(spark: SparkSession, folder: str, topic: str = "chatter") -> DataFrame:
+    """Each request with the latest post that came before it."""
+    requests = load_access_log(spark, folder).select("line_id", "requested_at")
+    posts = (read_table(spark, folder, "topic_records").filter((F.col("topic") == topic) & F.col("value").isNotNull())
+             .select(F.col("timestamp").alias("posted_at"), F.col("partition").alias("post_partition"), F.col("offset").alias("post_offset")))
+    return as_of_join(requests, posts, "requested_at", "posted_at", ["post_partition", "post_offset"])
+
+
+def outsized_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses far larger than is normal for their status code."""
+    sizes = load_access_log(spark, folder).select("line_id", "status", "content_size")
+    return outliers(sizes, "status", "content_size").select("line_id", "status", "content_size", "q1", "median", "q3")
+
+
 # Reference SQL (DuckDB) for the exact reports above.
 PARSED_LOG_SQL = r"""
 WITH p AS (
@@ -306,3 +327,25 @@ SELECT host, min(requested_at) AS started_at, max(requested_at) AS ended_at, cou
        arg_min(endpoint, (secs, line_id)) AS entry_endpoint
 FROM visits GROUP BY host, visit
 """
+
+CONCURRENT_VISITS_SQL = f"""
+WITH v AS ({VISITOR_SESSIONS_SQL}),
+m AS (SELECT started_at, unnest(generate_series(date_trunc('minute', started_at), date_trunc('minute', ended_at), INTERVAL 1 MINUTE)) AS minute FROM v)
+SELECT minute, count(*)::BIGINT AS n_open, count(*) FILTER (WHERE date_trunc('minute', started_at) = minute)::BIGINT AS n_started
+FROM m GROUP BY minute
+"""
+
+REQUESTS_AFTER_POSTS_SQL = _REQUESTS_SQL + """
+, posts AS (
+  SELECT epoch_us("timestamp") AS us, max(("partition", "offset")) AS last, any_value("timestamp") AS posted_at
+  FROM topic_records WHERE topic = 'chatter' AND value IS NOT NULL GROUP BY 1
+)
+SELECT line_id, requested_at, posted_at, last[1] AS post_partition, last[2] AS post_offset
+FROM q ASOF LEFT JOIN posts ON q.secs * 1000000 >= posts.us
+"""
+
+OUTSIZED_RESPONSES_SQL = _REQUESTS_SQL + """
+, g AS (SELECT status, quantile_disc(content_size, [0.25, 0.5, 0.75]) AS x FROM q WHERE content_size IS NOT NULL GROUP BY status)
+SELECT line_id, status, content_size, x[1] AS q1, x[2] AS median, x[3] AS q3
+FROM q JOIN g USING (status) WHERE content_size > x[3] + 3 * (x[3] - x[1])
+"""

@@ -13,6 +13,7 @@ from sparkfold.operators.ml import als_predict, als_recommend, fit_als
 from sparkfold.operators.ordering import global_row_number, top_k, top_k_per_group
 from sparkfold.operators.sketches import approx_distinct
 from sparkfold.operators.splits import k_fold, user_holdout
+from sparkfold.operators.tables import load_changes
 from sparkfold.session import scratch_path
 from sparkfold.sources.files import write_sorted_text
 from sparkfold.sources.tables import SCHEMAS, read_table
@@ -445,3 +446,21 @@ GENRE_TRENDS_SQL = _CURRENT_SQL + """
 SELECT genre, year, n_ratings, n_users, avg_rating, item_id AS top_item_id, title AS top_title
 FROM totals JOIN tops USING (genre, year) LEFT JOIN titles_one USING (item_id) WHERE place = 1
 """
+
+
+def ratings_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Ratings added, removed or changed between two loads, repeated rows included."""
+    changes = load_changes(old, new, ["user_id", "item_id", "rated_at"], "rating")
+    return changes.withColumnsRenamed({"old_values": "old_ratings", "new_values": "new_ratings"})
+
+
+RATINGS_LOAD_CHANGES_SQL = """
+WITH o AS (SELECT user_id, item_id, rated_at, list_sort(list(rating), 'ASC', 'NULLS FIRST') AS old_ratings FROM ratings WHERE rated_at < 1735689600 GROUP BY ALL),
+c AS (SELECT DISTINCT user_id, item_id, greatest(rating, 1) AS rating, rated_at FROM ratings WHERE rating IS NOT NULL),
+n AS (SELECT user_id, item_id, rated_at, list_sort(list(rating)) AS new_ratings FROM c GROUP BY ALL),
+b AS (SELECT user_id, item_id, rated_at, coalesce(old_ratings, []) AS old_ratings, coalesce(new_ratings, []) AS new_ratings
+      FROM o FULL JOIN n USING (user_id, item_id, rated_at))
+SELECT user_id, item_id, rated_at, CASE WHEN len(old_ratings) = 0 THEN 'added' WHEN len(new_ratings) = 0 THEN 'removed' ELSE 'changed' END AS change,
+       old_ratings, new_ratings
+FROM b WHERE old_ratings IS DISTINCT FROM new_ratings
+"""

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkfold.functions.text import decode_utf8, hashtags
 from sparkfold.session import scratch_path
 from sparkfold.streaming import feeds, jobs
 
@@ -129,6 +130,52 @@ def feed_health_monitor(spark: SparkSession, folder: str, name: str = "feed_heal
     return spark.table(name)
 
 
+def _posts(spark: SparkSession, folder: str) -> DataFrame:
+    posts = feeds.landed_records(spark, folder).filter("topic = 'chatter' AND value IS NOT NULL")
+    return posts.select("key", "timestamp", hashtags(decode_utf8("value")).alias("hashtags"))
+
+
+def posting_bursts_stream(spark: SparkSession, folder: str, gap: int = 1800, work: str | None = None) -> DataFrame:
+    """Each account's bursts of posts, with no more than ``gap`` seconds between posts.
+
+    Started again with the same ``work`` folder it goes on where it stopped.
+    """
+    base = work or scratch_path(spark, "posting-bursts")
+    sums = {"n_posts": F.lit(1), "n_hashtags": F.size("hashtags")}
+    _run(jobs.burst_stream(_posts(spark, folder).filter("key IS NOT NULL"), ["key"], "timestamp", gap, sums, f"{base}/slots", f"{base}/checkpoint", available_now=True))
+    return jobs.read_bursts(spark, f"{base}/slots", {"key": "binary"}, gap, list(sums))
+
+
+def feed_without_retries_stream(spark: SparkSession, folder: str, horizon: int = 120, work: str | None = None) -> DataFrame:
+    """The landed message feed without records sent again within ``horizon`` seconds.
+
+    Started again with the same ``work`` folder it goes on where it stopped.
+    """
+    base = work or scratch_path(spark, "feed-without-retries")
+    _run(jobs.land_without_retries(feeds.landed_records(spark, folder), f"{base}/out", f"{base}/checkpoint", horizon, available_now=True))
+    return jobs.read_without_retries(spark, f"{base}/out")
+
+
+def hashtag_signups_stream(spark: SparkSession, folder: str, within: int = 600, work: str | None = None) -> DataFrame:
+    """Posts with each hashtag, and sign-ups that follow one of them within ``within`` seconds.
+
+    Posts and sign-ups are separate streams; each resumes on its own from the same ``work``
+    folder. What they kept is matched when it is read, so it doesn't matter which came first.
+    """
+    base = work or scratch_path(spark, "hashtag-signups")
+    tags = _posts(spark, folder).select("timestamp", F.explode(F.array_distinct("hashtags")).alias("hashtag"))
+    signups = feeds.landed_records(spark, folder).filter("topic = 'signups' AND value IS NOT NULL").select(F.col("timestamp").alias("at"))
+    both = [jobs.burst_stream(tags, ["hashtag"], "timestamp", within, {"n_posts": F.lit(1)}, f"{base}/slots", f"{base}/checkpoint-posts", available_now=True),
+            signups.writeStream.format("parquet").option("path", f"{base}/signups").option("checkpointLocation", f"{base}/checkpoint-signups")
+            .trigger(availableNow=True).start()]
+    for query in both:
+        _run(query)
+    used = jobs.read_bursts(spark, f"{base}/slots", {"hashtag": "string"}, within, ["n_posts"])
+    following = jobs.following_times(jobs.read_landed(spark, f"{base}/signups", "at timestamp"), used, "hashtag", within)
+    return (used.groupBy("hashtag").agg(F.sum("n_posts").alias("n_posts")).join(following, "hashtag")
+            .select("hashtag", "n_posts", F.col("n_following").alias("n_signups")))
+
+
 FEED_HEALTH_MONITOR_SQL = """
 SELECT topic, "partition", count(*)::BIGINT AS n_records, count(*) FILTER (WHERE value IS NULL)::BIGINT AS n_empty,
        max("offset") AS last_offset, (max("offset") - min("offset") + 1 - count(DISTINCT "offset"))::BIGINT AS n_missing,
@@ -186,3 +233,30 @@ WHERE rank <= 10
 RECORDS_BATCH_APPEND_SQL = """
 SELECT decode(key) AS key, decode(value) AS value FROM topic_records WHERE topic IN ('weblog', 'chatter')
 """
+
+_POSTS_SQL = """
+WITH posts AS (
+  SELECT "key", "timestamp" AS t, list_filter(string_split(decode(value), ' '), lambda x: starts_with(x, '#')) AS tags
+  FROM topic_records WHERE topic = 'chatter' AND value IS NOT NULL
+)
+"""
+
+POSTING_BURSTS_STREAM_SQL = _POSTS_SQL + """
+, g AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY "key" ORDER BY t) > INTERVAL 1800 SECONDS, true)::INTEGER AS fresh FROM posts WHERE "key" IS NOT NULL),
+b AS (SELECT *, sum(fresh) OVER (PARTITION BY "key" ORDER BY t ROWS UNBOUNDED PRECEDING) AS burst FROM g)
+SELECT "key", min(t) AS started_at, max(t) AS ended_at, count(*)::BIGINT AS n_posts, sum(len(tags))::BIGINT AS n_hashtags FROM b GROUP BY "key", burst
+"""
+
+HASHTAG_SIGNUPS_STREAM_SQL = _POSTS_SQL + """
+, tags AS (SELECT t, unnest(list_distinct(tags)) AS hashtag FROM posts),
+s AS (SELECT "timestamp" AS t, "partition" AS p, "offset" AS o FROM topic_records WHERE topic = 'signups' AND value IS NOT NULL),
+f AS (SELECT DISTINCT hashtag, s.p, s.o FROM tags JOIN s ON s.t BETWEEN tags.t AND tags.t + INTERVAL 600 SECONDS)
+SELECT hashtag, count(*)::BIGINT AS n_posts, coalesce(any_value(n), 0)::BIGINT AS n_signups
+FROM tags LEFT JOIN (SELECT hashtag, count(*) AS n FROM f GROUP BY hashtag) USING (hashtag) GROUP BY hashtag
+"""
+
+FEED_WITHOUT_RETRIES_STREAM_SQL = """
+SELECT topic, "partition", "offset", "timestamp", "key", value FROM (
+  SELECT *, lag("timestamp") OVER (PARTITION BY topic, "key", value ORDER BY "timestamp", "partition", "offset") AS earlier FROM topic_records
+) WHERE earlier IS NULL OR "timestamp" - earlier > INTERVAL 120 SECONDS
+"""

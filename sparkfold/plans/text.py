@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparkfold.functions.text import normalized_words, space_tokens
 from sparkfold.operators.ordering import global_row_number, top_k_per_group
 from sparkfold.operators.sketches import approx_distinct
+from sparkfold.session import scratch_path
 from sparkfold.sources.tables import read_table
 
 
@@ -129,3 +130,28 @@ SELECT book_id, word, n, n_books, score, rank::INTEGER AS rank FROM (
   SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY round(score, 9) DESC, n DESC, word) AS rank FROM s
 ) WHERE rank <= 10
 """
+
+
+def word_index(lines: DataFrame) -> DataFrame:
+    """For each word and book, its occurrences and the ascending numbers of the lines that hold it."""
+    words = lines.select("book_id", "line_no", F.explode(normalized_words("value")).alias("word"))
+    per_line = words.groupBy("word", "book_id", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    return per_line.groupBy("word", "book_id").agg(F.sum("n").alias("n"), F.sort_array(F.collect_list("line_no")).alias("line_nos"))
+
+
+def book_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the word index of all books to ``out`` and return it.
+
+    Files and their row groups hold ranges of words, so a search for a word reads few of
+    them. ``out`` is by default a new folder under the checkpoint folder.
+    """
+    path = out or scratch_path(spark, "book-index")
+    index = word_index(_lines(spark, folder))
+    index.repartitionByRange("word", "book_id").sortWithinPartitions("word", "book_id").write.parquet(path)
+    return spark.read.schema(index.schema).parquet(path)
+
+
+BOOK_INDEX_SQL = """
+WITH w AS (SELECT book_id, line_no, lower(unnest(regexp_split_to_array(value, '[^A-Za-z0-9_]+'))) AS word FROM book_lines)
+SELECT word, book_id, count(*)::BIGINT AS n, list_sort(list(DISTINCT line_no)) AS line_nos FROM w WHERE word <> '' GROUP BY word, book_id
+"""

@@ -16,9 +16,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from sparkfold.functions.logs import combined_fields_from_match, combined_match, lenient_fields
 from sparkfold.functions.text import decode_utf8, hashtags
-from sparkfold.operators.ordering import top_k_per_group
+from sparkfold.operators.ordering import global_row_number, top_k_per_group
+from sparkfold.operators.timeline import as_of_join, bursts, in_blocks, slot_sums
 from sparkfold.operators.windows import pane_counts, window_blocks, windows_from_blocks
-from sparkfold.streaming.feeds import decoded, select_topics
+from sparkfold.sources.tables import SCHEMAS
+from sparkfold.streaming.feeds import RECORD_COLUMNS, decoded, select_topics
 
 
 def _trigger(writer, processing_time: str | None, available_now: bool):
@@ -245,3 +247,100 @@ def weblog_url_events(records: DataFrame, topic: str = "weblog") -> DataFrame:
     matched = text.select("event_time", "_line", combined_match("_line").alias("_match"))
     url = combined_fields_from_match("_line", "_match")["url"]
     return matched.select("event_time", url.alias("url"))
+
+
+def burst_stream(events: DataFrame, keys: Sequence[str], time: str, gap: int, sums: dict[str, Column], output: str, checkpoint: str,
+                 processing_time: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Follow bursts of events: runs with no more than ``gap`` seconds between neighbours.
+
+    The state holds one row of sums per key and slot of ``gap`` seconds, and each batch
+    writes those it changed. :func:`read_bursts` joins slots to bursts, so a late event
+    may still extend a burst or join two of them. State is kept for the life of the query.
+    """
+    def write_slots(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    writer = (slot_sums(events, keys, time, gap, sums).writeStream.outputMode("update").foreachBatch(write_slots)
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, processing_time, available_now).start()
+
+
+def read_bursts(spark: SparkSession, output: str, keys: dict[str, str], gap: int, sums: Sequence[str]) -> DataFrame:
+    """The bursts of :func:`burst_stream` so far. ``keys`` gives the type of each key."""
+    fields = [*(f"`{k}` {kind}" for k, kind in keys.items()), "slot bigint", "started_at timestamp", "ended_at timestamp",
+              *(f"`{c}` bigint" for c in sums), "batch_id int"]
+    slots = read_landed(spark, output, ", ".join(fields))
+    # A slot's newest row has its full sums.
+    newest = slots.groupBy(*keys, "slot").agg(F.max_by(F.struct("started_at", "ended_at", *sums), "batch_id").alias("_last"))
+    return bursts(newest.select(*keys, "slot", "_last.*"), list(keys), gap, sums)
+
+
+def _identity() -> Column:
+    """A digest of topic, key and value as bytes, with NULL apart from empty."""
+    parts = []
+    for name in ("topic", "key", "value"):
+        raw = F.col(name).cast("binary")
+        parts += [F.coalesce(F.octet_length(raw), F.lit(-1)).cast("string").cast("binary"), F.lit(b":"), F.coalesce(raw, F.lit(b""))]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
+RECORD_ID = ["topic", "partition", "offset"]
+
+
+def land_without_retries(records: DataFrame, output: str, checkpoint: str, horizon: int = 120,
+                         processing_time: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Append records to ``output/table``, leaving out those sent again.
+
+    A record is a retry if one with the same topic, key and value is at most ``horizon``
+    seconds older. Digests of all records go to a log by day, and a batch compares its
+    own with those of the days it touches. When a record arrives late and makes a landed
+    one a retry, that one's id goes to ``output/withdrawn``; :func:`read_without_retries`
+    leaves it out. Writes are overwrites keyed by batch id, so a repeated batch adds nothing.
+    """
+    log, reach, length = f"{output}/_seen", horizon * 1_000_000, max(horizon, 3600) * 1_000_000
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch.isEmpty():
+            return
+        batch = batch.persist()
+        at = F.unix_micros("timestamp")
+        seen = batch.select(_identity().alias("id"), at.alias("at"), *RECORD_ID, F.floor(at / F.lit(86_400_000_000)).alias("_day"), F.lit(batch_id).alias("batch_id"))
+        seen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_day", "batch_id").parquet(log)
+        span = batch.agg(F.min(at), F.max(at)).first()
+        days = ",".join(str(d) for d in range((span[0] - reach) // 86_400_000_000, (span[1] + reach) // 86_400_000_000 + 1))
+        near = (spark.read.option("basePath", log).parquet(f"{log}/_day={{{days}}}").filter(F.col("batch_id") <= batch_id)
+                .join(seen.select("id").distinct(), "id", "left_semi"))
+        # A digest with very many records is compared within blocks of time.
+        order = Window.partitionBy("id", "_block").orderBy("at", "partition", "offset")
+        retries = (in_blocks(near, "at", length, reach).withColumn("_before", F.lag("at").over(order))
+                   .filter(F.col("_own") & (F.col("at") - F.col("_before") <= reach)).select(*RECORD_ID, "batch_id").persist())
+        batch.join(retries, RECORD_ID, "left_anti").write.mode("overwrite").parquet(f"{output}/table/batch_id={batch_id}")
+        retries.filter(F.col("batch_id") < batch_id).select(*RECORD_ID).write.mode("overwrite").parquet(f"{output}/withdrawn/batch_id={batch_id}")
+        retries.unpersist()
+        batch.unpersist()
+
+    writer = records.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+    return _trigger(writer, processing_time, available_now).start()
+
+
+def read_without_retries(spark: SparkSession, output: str) -> DataFrame:
+    """The records landed by :func:`land_without_retries`, less those withdrawn since."""
+    landed = read_landed(spark, f"{output}/table", SCHEMAS["topic_records"])
+    withdrawn = read_landed(spark, f"{output}/withdrawn", "topic string, partition int, offset bigint")
+    return landed.join(withdrawn, RECORD_ID, "left_anti").select(*RECORD_COLUMNS)
+
+
+def following_times(times: DataFrame, after: DataFrame, key: str, within: int) -> DataFrame:
+    """Per ``key``, how many of the ``times`` lie 0 to ``within`` seconds after one of its events.
+
+    ``times`` has the column ``at``; ``after`` holds the bursts of each key's events with
+    gaps of up to ``within`` seconds. A burst covers one unbroken stretch of time, so its
+    count is the difference of two positions in the ordered times, and no event meets a time.
+    """
+    numbered = global_row_number(times.select("at"), ["at"], name="n_upto")
+    begin = F.struct((F.col("started_at") - F.expr("INTERVAL 1 MICROSECOND")).alias("bound"), F.lit(-1).alias("sign"))
+    end = F.struct((F.col("ended_at") + F.expr(f"INTERVAL {within} SECONDS")).alias("bound"), F.lit(1).alias("sign"))
+    bounds = after.select(key, F.inline(F.array(begin, end)))
+    found = as_of_join(bounds, numbered, "bound", "at", ["n_upto"])
+    return found.groupBy(key).agg(F.sum(F.col("sign") * F.coalesce("n_upto", F.lit(0))).alias("n_following"))
