@@ -66,6 +66,16 @@ CASES = [
     (text.book_keywords, text.BOOK_KEYWORDS_SQL),
     (weather.repair_station_temperatures, weather.REPAIR_STATION_TEMPERATURES_SQL),
     (streams.feed_health_monitor, streams.FEED_HEALTH_MONITOR_SQL),
+    (purchases.purchases_with_profiles, purchases.PURCHASES_WITH_PROFILES_SQL),
+    (purchases.spend_subtotals, purchases.SPEND_SUBTOTALS_SQL),
+    (purchases.bought_together, purchases.BOUGHT_TOGETHER_SQL),
+    (logs.requests_after_posts, logs.REQUESTS_AFTER_POSTS_SQL),
+    (logs.concurrent_visits, logs.CONCURRENT_VISITS_SQL),
+    (logs.outsized_responses, logs.OUTSIZED_RESPONSES_SQL),
+    (weather.station_weekly_means, weather.STATION_WEEKLY_MEANS_SQL),
+    (weather.warm_spells, weather.WARM_SPELLS_SQL),
+    (graph.hero_circles, graph.HERO_CIRCLES_SQL),
+    (text.book_index, text.BOOK_INDEX_SQL),
 ]
 
 

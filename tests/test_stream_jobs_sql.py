@@ -10,6 +10,9 @@ CASES = [
     (streams.top_urls_stream, streams.TOP_URLS_STREAM_SQL),
     (streams.stream_topic_window_counts, streams.STREAM_TOPIC_WINDOW_COUNTS_SQL),
     (streams.records_batch_append, streams.RECORDS_BATCH_APPEND_SQL),
+    (streams.posting_bursts_stream, streams.POSTING_BURSTS_STREAM_SQL),
+    (streams.hashtag_signups_stream, streams.HASHTAG_SIGNUPS_STREAM_SQL),
+    (streams.feed_without_retries_stream, streams.FEED_WITHOUT_RETRIES_STREAM_SQL),
     (messages.hashtag_counts, messages.HASHTAG_COUNTS_SQL),
     (messages.trending_hashtags_hourly, messages.TRENDING_HASHTAGS_HOURLY_SQL),
 ]
