@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Earlier rows that a row is compared with at a time, so memory per step is fixed.
 STEP = 1024
@@ -17,6 +19,15 @@ STEP = 1024
 Rows = dict[str, np.ndarray]
 
 
+def by_bucket(rows: DataFrame) -> DataFrame:
+    """``rows`` with every ``bucket`` in one partition.
+
+    Rows that come from a join on the bucket are shuffled once more: Spark would otherwise
+    rely on the join's partitions, and may give those up while the query runs.
+    """
+    return rows.repartition(F.xxhash64("bucket"))
+
+
 def bucket_runs(batches: Iterator[Rows], heads: int | None) -> Iterator[tuple[Rows, Rows]]:
     """Yield ``(earlier rows, rows)`` of each bucket with two or more rows.
 

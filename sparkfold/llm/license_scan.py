@@ -77,7 +77,9 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", notices: dict[str, st
     without any); ``base_labels`` from these; ``labels``, also from lines and runs of
     words that hold ``share`` of a notice's words, and from names of Creative Commons licenses; ``score``, the largest such share, 1 with a
     phrase or such a name and 0 without any match. Null texts are empty ones.
+    Older columns of these names are replaced.
     """
+    docs = docs.drop("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
     notices = NOTICES if notices is None else notices
     order = rarity_order(docs, sorted({w for n in notices.values() for w in notice_words(n)}), text_col)
     known = F.array(*map(F.lit, order))

@@ -1,26 +1,28 @@
 """Removal of lines that repeat an earlier line of the corpus, exactly or nearly.
 
-A line is the set of its words. Words are ordered by how rare they are in the
-corpus, and each line is filed under the few rarest of them (its prefix): two lines
-that are alike enough must share one. Lines filed together are then compared by
-length, by the position of the shared word, and by the parity of their words'
-hashes, which bounds how much two sets have in common. What passes is verified on
-the full sets, and the later line goes.
-
-Equal lines are recognised by a fingerprint of the set. Repeats within one scan
-task are settled there, so a line in a third of all documents meets no single task.
+A line is the set of its words. Equal sets are one class, found by a fingerprint, and
+only the earliest line of a class goes on. Words are ordered by how rare they are in the
+corpus, and each of these lines is filed under the few rarest of them (its prefix): two
+lines that are alike enough must share one. Lines filed together are then compared by
+length, by the position of the shared word, and by the parity of their words' hashes,
+which bounds how much two sets have in common. What passes is verified on the full
+sets, and the later line goes.
+
+Repeats within one scan task are settled there, so a line in a third of all documents
+meets no single task.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkfold.llm.buckets import STEP, Rows, bucket_runs
+from sparkfold.llm.buckets import STEP, Rows, bucket_runs, by_bucket
 from sparkfold.llm.storage import stored
 from sparkfold.llm.text_arrays import mix, text_blocks, word_hashes
 
@@ -32,7 +34,7 @@ FIRST = 4
 SMALL = 16
 # Lines that a scan task remembers to settle repeats at once.
 REMEMBERED = 2_000_000
-CANDIDATES = "doc long, line int, doc0 long, line0 int, sure boolean"
+CANDIDATES = "doc long, line int, doc0 long, line0 int"
 
 
 def line_words(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -66,14 +68,14 @@ def word_frequencies(texts: DataFrame) -> np.ndarray:
     return out
 
 
-def prefix_rows(rows: np.ndarray, numbers: np.ndarray, words: np.ndarray, first: np.ndarray, rarity: np.ndarray,
-                percent: int, min_words: int) -> dict[str, np.ndarray]:
-    """Filing entries of a block's lines: one per prefix word, rarest first.
+def line_sets(words: np.ndarray, first: np.ndarray, rarity: np.ndarray, percent: int) -> dict[str, np.ndarray]:
+    """Size, parity bits, fingerprint and prefix of each line's set of words.
 
-    ``mark`` is a fingerprint of the line's set. Sets too small to differ from a
-    match have one entry, under the fingerprint.
+    ``prefix`` holds the prefix words of all lines, rarest first, and ``begin`` where each
+    line's start. A set that can only match an equal one has no prefix.
     """
-    line = np.repeat(np.arange(len(rows)), np.diff(first))
+    lines = len(first) - 1
+    line = np.repeat(np.arange(lines), np.diff(first))
     # One sortable code per word: its line, how common it is, then its hash.
     common = rarity[(words >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)]
     order = np.lexsort((words, common, line))
@@ -81,69 +83,68 @@ def prefix_rows(rows: np.ndarray, numbers: np.ndarray, words: np.ndarray, first:
     fresh = np.ones(len(line), bool)
     fresh[1:] = (line[1:] != line[:-1]) | (words[1:] != words[:-1])
     line, words = line[fresh], words[fresh]
-    begin = np.searchsorted(line, np.arange(len(rows) + 1))
-    size = np.diff(begin)
-    some = np.flatnonzero((size > 0) & (np.diff(first) >= min_words))
-    out = {k: np.zeros(len(rows), np.uint64) for k in ("bits", "mark")}
+    start = np.searchsorted(line, np.arange(lines + 1))
+    size = np.diff(start)
+    bits, mark = np.zeros(lines, np.uint64), np.zeros(lines, np.uint64)
     filled = size > 0
     if filled.any():
-        out["bits"][filled] = np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), begin[:-1][filled])
-        out["mark"][filled] = np.add.reduceat(mix(words), begin[:-1][filled])
+        bits[filled] = np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), start[:-1][filled])
+        mark[filled] = np.add.reduceat(mix(words), start[:-1][filled])
     need = -(-percent * size // 100)
     # A set of n words can only match another one with n or more of its own if it can miss a word.
-    small = (need == size) & (100 * size < percent * (size + 1))
-    entries = np.where(small, 1, size - need + 1)[some]
-    owner = np.repeat(some, entries)
-    position = np.arange(len(owner)) - np.repeat(np.cumsum(entries) - entries, entries)
-    bucket = np.where(small[owner], mix(out["mark"][owner]), words[begin[owner] + position] if len(owner) else np.empty(0, np.uint64))
-    return {"bucket": bucket.view(np.int64), "row": rows[owner], "line": numbers[owner], "size": np.where(small[owner], 0, size[owner]),
-            "position": position, "bits": out["bits"][owner].view(np.int64), "mark": out["mark"][owner].view(np.int64)}
+    entries = np.where((need == size) & (100 * size < percent * (size + 1)), 0, size - need + 1)
+    begin = np.concatenate([[0], np.cumsum(entries)])
+    at = np.repeat(start[:-1] - begin[:-1], entries) + np.arange(begin[-1])
+    return {"size": size, "bits": bits.view(np.int64), "mark": mark.view(np.int64), "prefix": words[at].view(np.int64), "begin": begin}
 
 
-def _filed(rarity: np.ndarray, percent: int, min_words: int):
-    def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+LINE_SCHEMA = "doc long, line int, size int, bits long, mark long, prefix array<long>"
+
+
+def _lines(rarity: np.ndarray, percent: int, min_words: int):
+    """The lines of a scan task that are not equal to an earlier one of it; of the others, where they stand."""
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, tuple[int, int]] = {}
         for batch in batches:
             ids = batch.column("doc").to_numpy()
             for rows, numbers, words, first in line_words(batch.column("text")):
-                x = prefix_rows(rows, numbers, words, first, rarity, percent, min_words)
-                doc = ids[x["row"]]
-                lead = np.flatnonzero(x["position"] == 0)
-                repeat = np.zeros(len(doc), bool)
+                x = line_sets(words, first, rarity, percent)
+                some = np.flatnonzero((x["size"] > 0) & (np.diff(first) >= min_words))
+                doc, number = ids[rows[some]], numbers[some]
+                repeat = np.zeros(len(some), bool)
                 if len(seen) > REMEMBERED:
                     seen.clear()
-                for k, mark, at in zip(lead.tolist(), x["mark"][lead].tolist(), zip(doc[lead].tolist(), x["line"][lead].tolist(), strict=True), strict=True):
-                    known = seen.get(mark)
-                    if known is not None and known < at:
+                for k, at in enumerate(zip(x["mark"][some].tolist(), doc.tolist(), number.tolist(), strict=True)):
+                    known = seen.get(at[0])
+                    if known is not None and known < at[1:]:
                         repeat[k] = True
                     else:
-                        seen[mark] = at
-                group = np.cumsum(x["position"] == 0) - 1
-                gone = repeat[lead][group] if len(lead) else repeat
-                keep = ~gone | (x["position"] == 0)
-                # A settled repeat travels alone, to no bucket in particular.
-                alone = (mix(doc.astype(np.uint64) * np.uint64(1_000_003) + x["line"].astype(np.uint64))).view(np.int64)
-                columns = [np.where(gone, alone, x["bucket"]), doc, x["line"].astype(np.int32), np.where(gone, -1, x["size"]).astype(np.int32),
-                           x["position"].astype(np.int32), x["bits"], x["mark"]]
-                yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], names=["bucket", "doc", "line", "size", "position", "bits", "mark"])
-
-    return filed
-
-
-def _alike(x: Rows, y: Rows, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Whether line pairs may match by length, position and parity; and whether they are equal."""
-    equal = (x["mark"] == y["mark"]) & (x["bits"] == y["bits"]) & (x["size"] == y["size"])
+                        seen[at[0]] = at[1:]
+                # A settled repeat has size 0 and no prefix.
+                count = np.where(repeat, 0, np.diff(x["begin"])[some])
+                begin = np.concatenate([[0], np.cumsum(count)])
+                prefix = x["prefix"][np.repeat(x["begin"][:-1][some] - begin[:-1], count) + np.arange(begin[-1])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(doc), pa.array(number.astype(np.int32)), pa.array(np.where(repeat, 0, x["size"][some]).astype(np.int32)),
+                     pa.array(x["bits"][some]), pa.array(x["mark"][some]), pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(prefix))],
+                    names=["doc", "line", "size", "bits", "mark", "prefix"])
+
+    return lines
+
+
+def _alike(x: Rows, y: Rows, percent: int) -> np.ndarray:
+    """Whether line pairs may match, by length, position of the shared word and parity."""
     total = x["size"] + y["size"]
     need = -(-percent * total // (100 + percent))
     left = np.minimum(x["size"] - x["position"], y["size"] - y["position"])
-    differ = np.bitwise_count(x["bits"] ^ y["bits"])
-    return (x["size"] > 0) & (y["size"] > 0) & (left >= need) & (differ <= total - 2 * need) | equal, equal
+    return (left >= need) & (np.bitwise_count(x["bits"] ^ y["bits"]) <= total - 2 * need)
 
 
-def small_buckets(rows: Rows, percent: int) -> tuple[list[tuple[np.ndarray, ...]], Rows]:
-    """Compare all rows of small buckets at once; also the rows of the other buckets.
+def small_buckets(rows: Rows, percent: int, first: int) -> tuple[list[tuple[np.ndarray, ...]], Rows]:
+    """The first earlier lines that may match each line of small buckets; also the rows of the other buckets.
 
-    The first and last bucket of a batch may go on in another one and are left.
+    All small buckets are compared at once. The first and last bucket of a batch may go on
+    in another one and are left.
     """
     key = rows["bucket"]
     if not len(key):
@@ -153,42 +154,37 @@ def small_buckets(rows: Rows, percent: int) -> tuple[list[tuple[np.ndarray, ...]
     small = size <= SMALL
     small[[0, -1]] = False
     inside = np.repeat(small, size)
-    pairs = []
+    count, pairs = np.zeros(len(key), np.int64), []
     for lag in range(1, SMALL):
-        i = np.flatnonzero(inside[lag:] & (key[lag:] == key[:-lag])) + lag
+        i = np.flatnonzero(inside[lag:] & (key[lag:] == key[:-lag]) & (count[lag:] < first) & rows["open"][lag:]) + lag
         x, y = ({k: v[at] for k, v in rows.items()} for at in (i, i - lag))
-        passed, equal = _alike(x, y, percent)
-        passed &= (x["doc"] != y["doc"]) | (x["line"] != y["line"])
+        passed = _alike(x, y, percent)
+        count[i[passed]] += 1
         if passed.any():
-            pairs.append(tuple(v[passed] for v in (x["doc"], x["line"], y["doc"], y["line"], equal)))
+            pairs.append(tuple(v[passed] for v in (x["doc"], x["line"], y["doc"], y["line"])))
     return pairs, {k: v[~inside] for k, v in rows.items()}
 
 
-def _matched(percent: int, first: int | None):
+def _matched(percent: int, first: int):
+    """Earlier lines that may match each open one, up to ``first`` per bucket, from rows sorted by bucket and line."""
     def rows_of(batch: pa.RecordBatch) -> Rows:
-        rows = {name: batch.column(name).to_numpy() for name in batch.schema.names}
+        rows = {name: batch.column(name).to_numpy(zero_copy_only=False) for name in batch.schema.names}
         return rows | {"bits": rows["bits"].view(np.uint64)}
 
     def out(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        doc, line, doc0, line0, sure = (np.concatenate(c) for c in zip(*parts, strict=True))
-        return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(line), pa.array(doc0), pa.array(line0), pa.array(sure)],
-                                          names=["doc", "line", "doc0", "line0", "sure"])
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts, strict=True)], names=["doc", "line", "doc0", "line0"])
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        settled: list[tuple[np.ndarray, ...]] = []
+        parts: list[tuple[np.ndarray, ...]] = []
 
-        def open_rows() -> Iterator[Rows]:
+        def other_rows() -> Iterator[Rows]:
             for batch in batches:
-                rows = rows_of(batch)
-                gone = rows["size"] < 0
-                if gone.any():
-                    settled.append((rows["doc"][gone], rows["line"][gone], rows["doc"][gone], rows["line"][gone], np.ones(gone.sum(), bool)))
-                pairs, rest = small_buckets({k: v[~gone] for k, v in rows.items()}, percent)
-                settled.extend(pairs)
+                pairs, rest = small_buckets(rows_of(batch), percent, first)
+                parts.extend(pairs)
                 yield rest
 
-        parts: list[tuple[np.ndarray, ...]] = []
-        for early, rows in bucket_runs(open_rows(), None):
+        for early, rows in bucket_runs(other_rows(), None):
+            rows = {k: v[rows["open"]] for k, v in rows.items()}
             for at in range(0, len(rows["bucket"]), STEP):
                 x = {k: v[at:at + STEP] for k, v in rows.items()}
                 left, count = np.arange(len(x["doc"])), np.zeros(len(x["doc"]), int)
@@ -198,25 +194,20 @@ def _matched(percent: int, first: int | None):
                     before = (y["doc"] < some["doc"]) | (y["doc"] == some["doc"]) & (y["line"] < some["line"])
                     if not before.any():
                         break
-                    passed, equal = _alike(some, y, percent)
-                    passed, equal = passed & before, equal & before
-                    # An equal line settles it; else the first few candidates do for now.
-                    done = equal.any(axis=1)
-                    passed[done] = equal[done] & (np.cumsum(equal[done], axis=1) == 1)
-                    if first is not None:
-                        passed &= np.cumsum(passed, axis=1) + count[left, None] <= first
+                    passed = _alike(some, y, percent) & before
+                    passed &= np.cumsum(passed, axis=1) + count[left, None] <= first
                     i, j = np.nonzero(passed)
                     if len(i):
-                        parts.append((x["doc"][left[i]], x["line"][left[i]], y["doc"][0, j], y["line"][0, j], equal[i, j]))
+                        parts.append((x["doc"][left[i]], x["line"][left[i]], y["doc"][0, j], y["line"][0, j]))
                     count[left] += passed.sum(axis=1)
-                    left = left[~done & (count[left] < (first or np.inf))]
+                    left = left[count[left] < first]
                     if not len(left):
                         break
-            if len(parts) + len(settled) > 500:
-                yield out(parts + settled)
-                parts, settled[:] = [], []
-        if parts or settled:
-            yield out(parts + settled)
+            if len(parts) > 500:
+                yield out(parts)
+                parts.clear()
+        if parts:
+            yield out(parts)
 
     return matched
 
@@ -260,31 +251,30 @@ def repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 5, id_co
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).filter("doc IS NOT NULL")
     rarity = word_frequencies(texts)
-    # Both searches read the filed lines.
-    filed = stored(texts.mapInArrow(_filed(rarity, percent, min_words),
-                                    "bucket long, doc long, line int, size int, position int, bits long, mark long"), "filed-lines")
-
-    def search(entries: DataFrame, first: int | None) -> DataFrame:
-        return (entries.repartition("bucket").sortWithinPartitions("bucket", "doc", "line")
-                .mapInArrow(_matched(percent, first), CANDIDATES))
-
-    found = stored(search(filed, FIRST), "line-candidates")
-    sure = found.filter("sure").select("doc", "line").distinct()
-    open_pairs = stored(found.filter("NOT sure").distinct().join(sure, ["doc", "line"], "left_anti"), "open-lines")
-    verified = stored(verify_lines(open_pairs, texts, percent), "verified-lines")
-    gone = sure.unionByName(verified)
+    lines = texts.mapInArrow(_lines(rarity, percent, min_words), LINE_SCHEMA)
+    # Settled repeats have a class of their own each, so that they do not meet.
+    own = F.when(F.col("size") == 0, F.xxhash64("doc", "line"))
+    place = F.row_number().over(Window.partitionBy("mark", "size", "bits", "_own").orderBy("doc", "line"))
+    lines = stored(lines.withColumn("_own", own).withColumn("repeats", (place > 1) | (F.col("size") == 0)).drop("mark", "_own"), "line-classes")
+    gone = lines.filter("repeats").select("doc", "line")
+    filed = (lines.filter("NOT repeats AND size(prefix) > 0")
+             .select("doc", "line", "size", "bits", F.posexplode("prefix").alias("position", "bucket")))
+
+    def search(entries: DataFrame, first: int) -> DataFrame:
+        return (by_bucket(entries).sortWithinPartitions("bucket", "doc", "line")
+                .mapInArrow(_matched(percent, first), CANDIDATES).distinct())
+
+    found = stored(search(filed.withColumn("open", F.lit(True)), FIRST), "line-candidates")
+    verified = stored(verify_lines(found, texts, percent), "verified-lines")
     # Lines that reported as many candidates as the first search allows, and matched none, try all.
-    more = (found.filter("NOT sure").groupBy("doc", "line").count().filter(F.col("count") >= FIRST).select("doc", "line")
-            .join(gone, ["doc", "line"], "left_anti"))
-    more = stored(more, "unsettled-lines")
+    more = stored(found.groupBy("doc", "line").count().filter(F.col("count") >= FIRST).select("doc", "line")
+                  .join(verified, ["doc", "line"], "left_anti"), "unsettled-lines")
     if more.take(1):
-        words = filed.join(more, ["doc", "line"], "left_semi").select("bucket").distinct()
-        rest = search(filed.join(words, "bucket", "left_semi"), None).join(more, ["doc", "line"], "left_semi").distinct()
-        rest = stored(rest, "open-lines")
-        # An equal line hides the candidates after it, so it must count here too.
-        equal = rest.filter("sure").select("doc", "line")
-        gone = gone.unionByName(equal).unionByName(verify_lines(rest.filter("NOT sure"), texts, percent))
-    return gone.distinct()
+        opened = filed.join(more.withColumn("open", F.lit(True)), ["doc", "line"], "left").withColumn("open", F.coalesce("open", F.lit(False)))
+        buckets = opened.filter("open").select("bucket").distinct()
+        rest = stored(search(opened.join(buckets, "bucket", "left_semi"), sys.maxsize).join(found, ["doc", "line", "doc0", "line0"], "left_anti"), "line-candidates")
+        verified = verified.unionByName(verify_lines(rest, texts, percent))
+    return gone.unionByName(verified).distinct()
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -297,7 +287,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 5
     """
     docs = docs.drop("n_lines", "n_removed")
     gone = stored(repeated_lines(docs, percent, min_words, id_col, text_col).groupBy("doc").agg(F.collect_set("line").alias("_gone")), "removed-lines")
-    rows = docs.join(gone.withColumnRenamed("doc", "_doc"), F.col(f"`{id_col}`") == F.col("_doc"), "left")
+    rows = docs.join(gone.withColumnRenamed("doc", "_line_doc"), F.col(f"`{id_col}`") == F.col("_line_doc"), "left")
     # A column of its own, so that a text is split once and not again for each line.
     rows = rows.withColumn("_lines", F.split(F.col(f"`{text_col}`"), "\n"))
     left = F.transform(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone"), lambda i: F.get("_lines", i))

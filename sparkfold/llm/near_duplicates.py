@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkfold.llm.buckets import Rows, bucket_runs, passing_pairs
+from sparkfold.llm.buckets import Rows, bucket_runs, by_bucket, passing_pairs
 from sparkfold.llm.components import linked_components
 from sparkfold.llm.storage import stored
 from sparkfold.llm.text_arrays import mix, shingles, text_blocks, word_hashes
@@ -202,7 +202,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     chosen = full.join(members.filter("id = first").select("id"), "id", "left_semi")
 
     def search(some: DataFrame, best_only: bool) -> DataFrame:
-        ordered = some.repartition("bucket").sortWithinPartitions("bucket", "id")
+        ordered = by_bucket(some).sortWithinPartitions("bucket", "id")
         return ordered.mapInArrow(_candidates(percent, best_only), "a long, b long, estimate double")
 
     # One link per document first: to its likeliest match in any bucket.

@@ -153,6 +153,10 @@ def shrunk_shapes(sizes: DataFrame, shapes: DataFrame, prior: int) -> DataFrame:
     return with_factor(rows.select("group", *mixed)).drop(*spread)
 
 
+# What a verdict adds to each document.
+RESULTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"]
+
+
 def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source",
                   limit: float = 23.5, min_words: int = 10, max_repeated: int = 20, prior: int = 50) -> DataFrame:
     """Replace each text by its statistics and a verdict.
@@ -163,8 +167,9 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     source exceeds ``limit`` (the 0.9999 quantile for four normal features). The estimate
     of a group with ``prior`` documents is half its own and half that of its
     language. Null languages and sources are values of their own. Only documents that
-    meet the fixed limits shape the estimates.
+    meet the fixed limits shape the estimates. Older columns of the result names are replaced.
     """
+    docs = docs.drop(*RESULTS)
     rows = text_statistics(docs, text_col)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     # Numbers only, a few bytes per document, read once per step.
@@ -179,5 +184,4 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     judged = with_distance(rows.join(shapes, "group", "left"))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit)
     names = [c for c in docs.columns if c != text_col]
-    return judged.select(*(f"`{c}`" for c in names), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                         kept.alias("kept"), "distance")
+    return judged.select(*(f"`{c}`" for c in names), *RESULTS[:6], kept.alias("kept"), "distance")

@@ -129,8 +129,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
     ``labels`` has the documents' ids and ``toxic`` (0 or 1); ``usable`` is a
     condition on the id column ``id`` that both must meet. At most
     ``max_toxic`` and ``max_rest`` texts are read, chosen by a hash of the id.
-    The share of toxic texts is taken from the usable labels. Without a toxic
-    or an unlabelled text the model scores everything 0.
+    Unlabelled texts are drawn from all documents, with their labels hidden. The share of
+    toxic texts is taken from the usable labels. A feature needs ``min_texts`` toxic texts,
+    fewer if under ten times as many are known. Without any toxic text the model scores
+    everything 0.
     """
     usable = F.lit(True) if usable is None else usable
     marks = (labels.select(F.col(id_col).alias("id"), "toxic").filter("id IS NOT NULL AND toxic IS NOT NULL")
@@ -139,8 +141,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
     order = F.xxhash64("id", F.lit(11))
     ids = docs.select(F.col(id_col).alias("id")).filter("id IS NOT NULL").filter(usable)
     toxic = marks.filter("toxic = 1").orderBy(order, "id").limit(max_toxic)
-    rest = (ids.join(marks, "id", "left_anti").orderBy(order, "id").limit(max_rest)
-            .distinct().withColumn("toxic", F.lit(0)))
+    # A sample of all texts: the risk estimate corrects for the toxic ones among them.
+    rest = ids.distinct().orderBy(order, "id").limit(max_rest).withColumn("toxic", F.lit(0))
     # The chosen ids are bounded by the two limits; they go to every scan task.
     chosen = F.broadcast(toxic.unionByName(rest))
     sample = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id")
@@ -152,7 +154,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
     if not size.get(1) or not size.get(0):
         return nothing
     gain = (F.col("toxic") / size[1] - F.col("rest") / size[0]) / F.sqrt(F.col("square") / size[0] + 0.002)
-    best = (found.filter(F.col("texts") >= min_texts).select("feature", gain.alias("gain")).filter("gain > 0")
+    best = (found.filter(F.col("texts") >= min(min_texts, 1 + size[1] // 10)).select("feature", gain.alias("gain")).filter("gain > 0")
             .orderBy(F.desc("gain"), "feature").limit(max_features).collect())
     features = np.array([r["feature"] for r in best], np.int64)
     if not len(features):

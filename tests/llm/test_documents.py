@@ -245,3 +245,36 @@ def test_empty_tables(spark):
                    license_scan.scan_licenses(docs), packing.pack_documents(docs, path, 2), toxicity.score_toxicity(docs, model),
                    language_id.identify_languages(docs, language_id.fit_languages(docs)), bpe_words.encode_texts(docs, path)):
         assert result.count() == 0
+
+
+def test_toxicity_learns_from_full_or_few_labels(spark):
+    rng = random.Random(8)
+    # Made-up texts: the toxic ones hold words of their own.
+    words = ["river", "stone", "green", "walk", "letter", "bread", "window", "small"]
+    texts = [" ".join(rng.choices(words + (["zork", "blag"] if i % 10 == 0 else []), k=40)) for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    full = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(300)], "doc_id long, toxic int")
+    for labels in (full, full.filter("doc_id < 20")):
+        score = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect()}
+        toxic, clean = ([v for k, v in score.items() if (k % 10 == 0) == t] for t in (True, False))
+        assert min(toxic) > max(clean) and max(toxic) > 0.1
+
+
+def test_results_replace_older_columns(docs):
+    clashing = docs.withColumn("n_words", F.lit("old")).withColumn("_doc", F.lit(1)).withColumn("kept", F.lit("old"))
+    assert dict(quality.judge_quality(clashing).dtypes)["kept"] == "boolean"
+    assert quality.judge_quality(clashing).count() == license_scan.scan_licenses(clashing).count() == docs.count()
+    assert line_dedup.remove_repeated_lines(clashing).count() == docs.count()
+
+
+def test_long_words_with_equal_letter_counts_get_their_own_ids(spark):
+    from tokenizers import Tokenizer
+    word = "a"
+    while len(word) < 4096:
+        word += word.translate(str.maketrans("ab", "ba"))
+    rows = spark.createDataFrame([(0, word), (1, word.translate(str.maketrans("ab", "ba")))], "doc_id long, text string").coalesce(1)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    texts = {r.doc_id: r.text for r in rows.collect()}
+    for r in bpe_words.encode_texts(rows, path).collect():
+        assert np.frombuffer(r.token_ids, "<u4").tolist() == library.encode(texts[r.doc_id], add_special_tokens=False).ids
