@@ -23,12 +23,10 @@ def read_csv_inferred(spark: SparkSession, path: str, header: bool = True,
     """CSV with a header line and inferred column types.
 
     ``null_value`` names the text that stands for NULL (for example ``\\N``)
-    when empty strings must stay distinct from NULLs. Field padding is kept.
+    when empty strings must stay distinct from NULLs. Field padding and line breaks
+    inside quotes are kept; a quote inside quotes is doubled.
     """
-    reader = (spark.read.option("ignoreLeadingWhiteSpace", False)
-              .option("ignoreTrailingWhiteSpace", False))
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
+    reader = spark.read.options(**{**_LOSSLESS, "nullValue": null_value or ""})
     return reader.csv(path, header=header, inferSchema=True)
 
 
@@ -59,6 +57,11 @@ def read_dictionary(spark: SparkSession, path: str, sep: str = "|", encoding: st
             .groupBy(id_name).agg(F.max(value_name).alias(value_name)))
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as headered CSV that :func:`read_csv_inferred` reads back with ``null_value`` ``\\N``."""
+    df.write.options(**_LOSSLESS).option("emptyValue", '""').option("header", True).csv(path)
+
+
 def write_dictionary(df: DataFrame, path: str, sep: str = "|", encoding: str = "UTF-8",
                      mode: str = "errorifexists") -> None:
     """Write an id-to-name table as delimited text that :func:`read_dictionary` reads."""

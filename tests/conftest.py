@@ -13,6 +13,7 @@ def data_root():
 @pytest.fixture(scope="session")
 def spark():
     session = (SparkSession.builder.master("local[*]").appName("sparkfold-tests")
+               .config("spark.driver.memory", "8g")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")

@@ -45,3 +45,13 @@ def test_text_files_keep_odd_values(spark, scratch):
     assert sorted(map(tuple, read_dictionary(spark, f"{scratch}/titles").collect())) == rows
     spark.createDataFrame([("a\rb",), ("c",)], "value string").write.text(f"{scratch}/lines")
     assert read_text(spark, f"{scratch}/lines").count() == 2
+
+
+def test_csv_keeps_line_breaks_and_quotes(spark, scratch):
+    from sparkfold.plans.people import teens_from_csv
+    from sparkfold.sources.files import write_csv
+    # Made-up names that plain CSV would tear apart.
+    rows = [(1, "a\nb", 15, 3), (2, ' "x", \\y ', 16, None), (3, "", 17, 1), (4, None, 18, 2), (5, "a,b\r", 19, 0), (6, "old", 40, 1)]
+    write_csv(spark.createDataFrame(rows, "id long, name string, age int, friends int").coalesce(1), f"{scratch}/people")
+    found = teens_from_csv(spark, f"{scratch}/people", null_value="\\N")
+    assert sorted(map(tuple, found.collect())) == rows[:5]

@@ -73,26 +73,34 @@ def test_numbering_spreads_a_run_of_equal_keys(spark):
     assert sorted(r["rn"] for r in numbered.collect()) == list(range(1, 4001))
 
 
-def test_hot_user_pairs_are_spread(spark):
-    from sparkfold.operators.ratings import co_rated_pairs
+def test_hot_user_pairs_are_spread(spark, monkeypatch):
+    from sparkfold.operators import ratings as operators
+    monkeypatch.setattr(operators, "BLOCK", 20)
     # User 0 holds a third of all rows.
-    hot = spark.range(0, 3500).selectExpr("0L AS user_id", "id AS item_id", "CAST(id % 5 AS INT) AS rating")
-    rest = spark.range(0, 7000).selectExpr("1 + id % 1750 AS user_id", "id AS item_id", "CAST(id % 5 AS INT) AS rating")
+    hot = spark.range(0, 70).selectExpr("0L AS user_id", "id AS item_id", "CAST(id % 5 AS INT) AS rating")
+    rest = spark.range(0, 140).selectExpr("1 + id % 35 AS user_id", "id AS item_id", "CAST(id % 5 AS INT) AS rating")
     saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        pairs = co_rated_pairs(hot.unionByName(rest))
+        pairs = operators.co_rated_pairs(hot.unionByName(rest))
         tasks = pairs.filter("user_id = 0").groupBy(F.spark_partition_id()).count().collect()
         assert len(tasks) >= 4
-        assert sum(r["count"] for r in tasks) == 3500 * 3499 // 2
+        assert sum(r["count"] for r in tasks) == 70 * 69 // 2
         found = pairs.agg(F.count("*").alias("n"), F.count_distinct("user_id", "item1", "item2").alias("d")).first()
-        assert found["n"] == found["d"] == 3500 * 3499 // 2 + 1750 * 6
+        assert found["n"] == found["d"] == 70 * 69 // 2 + 35 * 6
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_limit_returns_rows_of_the_table(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    table = ratings.read_table(spark, folder, "ratings")
+    some = ratings.limit_rows(spark, folder)
+    assert 0 < some.count() <= table.count() and some.exceptAll(table).isEmpty()
+
+
 def test_naive_bayes_scoring_is_map_only(spark, data_root):
     from sparkfold.plans import ml
     plan = plan_of(ml.naive_bayes_predict(spark, f"{data_root}/sf0.001"))
