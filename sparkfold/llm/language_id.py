@@ -6,7 +6,7 @@ one language against the rest on the Nyström map of a few landmark texts.
 
 The kernel of a text with the landmarks is its presence row times the landmark
 matrix. That product is linear, so the landmark matrix times the regression weights
-is kept instead, and a batch is scored by one sparse product with it.
+is kept instead, and texts are scored in blocks, by one matrix product each.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from sparkfold.llm.ngrams import ngram_presence
 from sparkfold.llm.text_arrays import with_fields
 
 FEATURE_BITS = 15
+# Texts scored by one matrix product; their presence rows take 128 KB each.
+BLOCK_TEXTS = 128
 ORDERS = (1, 2, 3)
 UNKNOWN = "und"
 
@@ -70,7 +72,7 @@ def fit_languages(docs: DataFrame, usable: Column | None = None, id_col: str = "
 
     ``usable`` is a condition on the id column ``id``. Every language gives the
     same number of texts, ``max_texts`` in all (at least one each), chosen by a
-    hash of the id.
+    hash of the id. Of rows that repeat an id and language, one text is learned.
     """
     known = (docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
              .filter("id IS NOT NULL AND lang IS NOT NULL").filter(F.lit(True) if usable is None else usable))
@@ -79,7 +81,7 @@ def fit_languages(docs: DataFrame, usable: Column | None = None, id_col: str = "
         return None
     # The rank limit is applied in every task before the shuffle, so a common language stays small.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = known.withColumn("rank", rank).filter(F.col("rank") <= max(1, max_texts // n)).select("id", "lang")
+    chosen = known.distinct().withColumn("rank", rank).filter(F.col("rank") <= max(1, max_texts // n)).select("id", "lang")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,9 +91,10 @@ def fit_languages(docs: DataFrame, usable: Column | None = None, id_col: str = "
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([np.packbits(x).tobytes() for x in held], pa.binary())],
                                              names=["lang", "held"])
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("text IS NOT NULL")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).filter("text IS NOT NULL")
     # max_texts rows of 4 KB reach the driver, however long the texts are.
-    rows = (texts.join(F.broadcast(chosen), "id").select("lang", "text")
+    rows = (texts.join(F.broadcast(chosen), ["id", "lang"]).groupBy("id", "lang").agg(F.min("text").alias("text"))
+            .select("lang", "text")
             .mapInArrow(features, "lang string, held binary").collect())
     if not rows:
         return None
@@ -114,8 +117,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text_col: s
         if model is None:
             return [UNKNOWN] * len(column), np.zeros(len(column))
         raw = np.zeros((len(column), len(model.languages)))
-        for row, found in ngram_presence(column, ORDERS, FEATURE_BITS):
-            raw[row] = model.weights[found].sum(axis=0) / np.sqrt(max(1, len(found))) + model.bias
+        held = np.zeros((min(BLOCK_TEXTS, len(column)), 1 << FEATURE_BITS), np.float32)
+        for start in range(0, len(column), BLOCK_TEXTS):
+            block = column.slice(start, BLOCK_TEXTS)
+            held[:] = 0
+            for row, found in ngram_presence(block, ORDERS, FEATURE_BITS):
+                held[row, found] = 1 / np.sqrt(max(1, len(found)))
+            raw[start:start + len(block)] = held[:len(block)] @ model.weights + model.bias
         votes = np.exp(4 * (raw - raw.max(axis=1, keepdims=True))) if len(raw) else raw
         best = votes.argmax(axis=1) if len(raw) else np.empty(0, int)
         score = votes.max(axis=1) / votes.sum(axis=1) if len(raw) else np.empty(0)

@@ -4,7 +4,9 @@ import hashlib
 
 import numpy as np
 import pyspark.sql.functions as F
+import pytest
 
+from sparkfold.llm import vector_search
 from sparkfold.llm.chat_windows import chat_digests, chat_windows
 from sparkfold.llm.vector_search import nearest_vectors
 
@@ -32,7 +34,9 @@ def test_conversations_come_back(spark):
     assert chat_digests(spark.createDataFrame([], TURNS)).count() == 0
 
 
-def test_nearest_vectors(spark):
+@pytest.mark.parametrize("block_rows", [4096, 12])
+def test_nearest_vectors(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", block_rows)  # small blocks split both rows and queries of a list
     rng = np.random.default_rng(1)
     x = rng.standard_normal((900, 16))
     x[100:160] = x[100]  # ties
@@ -53,3 +57,23 @@ def test_nearest_vectors(spark):
     few = table.filter("vec_id < 3")
     assert nearest_vectors(few, few.filter("vec_id = 0"), k=5).count() == 2
     assert nearest_vectors(few.limit(0), few, k=5).count() == 0
+
+
+def test_repeated_ids_count_once(spark):
+    rng = np.random.default_rng(2)
+    x = rng.standard_normal((40, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    # Many versions of id 7 lie next to the query, closer than any other id.
+    rows += [(7, (x[0] + 0.001 * rng.standard_normal(8)).tolist()) for _ in range(60)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, table.filter("vec_id = 0"), k=5, recall=1.0).orderBy("rank").collect()
+    assert len({r.id for r in found}) == 5 and found[0].id == 7 and found[0].score > 0.999
+
+
+def test_probes_follow_the_data(spark):
+    rng = np.random.default_rng(3)
+    centres = 5 * rng.standard_normal((20, 16))
+    x = centres[np.arange(2000) % 20] + 0.1 * rng.standard_normal((2000, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vector array<double>")
+    index = vector_search.fit_index(table, 16, lists=45)
+    assert vector_search.lists_to_probe(table, table.filter("id % 50 = 0"), index, 5, 0.95) <= 9

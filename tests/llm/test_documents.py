@@ -163,8 +163,8 @@ def test_statistics_equal_plain_counts(docs):
         runs = collections.Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
         repeated = {i + k for i in range(len(words) - 4) if runs[tuple(words[i:i + 5])] > 1 for k in range(5)}
         x = found[r.doc_id]
-        assert (x.n_words, x.word_chars, x.n_dup_lines, x.n_repeat_words) == (
-            len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(repeated))
+        assert (x.n_words, x.word_chars, x.n_symbols, x.n_dup_lines, x.n_repeat_words) == (
+            len(words), sum(map(len, words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated))
         assert x.base_failed == (len(words) < 10 or 100 * len(repeated) > 20 * len(words))
         assert not (x.base_failed and x.kept)
 
@@ -237,6 +237,14 @@ def test_languages_are_told_apart(spark):
     assert all(found[i] == lang for i, _, lang in rows[:160] if i % 4 == 2)
 
 
+def test_ids_repeated_in_two_languages_keep_their_own_texts(spark):
+    a, b = sentences(11, 60), [t.translate(str.maketrans("abcdefgh", "stuvwxyz")) for t in sentences(12, 60)]
+    rows = [(i, t, lang) for texts, lang in ((a, "aa"), (b, "bb")) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows + rows[:5], "doc_id long, text string, lang string")
+    found = language_id.identify_languages(docs, language_id.fit_languages(docs)).collect()
+    assert len(found) == 125 and all(r.lang == r.lang_pred for r in found)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
