@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkfold.operators.ordering import top_k
+from sparkfold.operators.pairs import item_pairs
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
@@ -73,21 +74,14 @@ def _cosine(sxy, sxx, syy):
                         F.sqrt(sxx.cast("double")) * F.sqrt(syy.cast("double")))
 
 
-def item_similarity(current: DataFrame) -> DataFrame:
-    """Cosine similarity of every co-rated item pair over the users who rated both.
+def item_similarity(current: DataFrame, min_pairs: int = 1) -> DataFrame:
+    """Cosine similarity of every item pair that at least ``min_pairs`` users rated both.
 
-    All three sums run over the common users only, with no mean-centring.
-    The sums are integers, so the partial aggregate that runs right after the
-    join (before the shuffle on the pair) is exact and order-independent.
+    All three sums run over the common users only, with no mean-centring. They are
+    integers, so they are exact in any order.
     """
-    pairs = co_rated_pairs(current)
-    x, y = F.col("rating1"), F.col("rating2")
-    agg = pairs.groupBy("item1", "item2").agg(
-        F.count(F.lit(1)).alias("num_pairs"),
-        F.sum(x * y).alias("_sxy"), F.sum(x * x).alias("_sxx"), F.sum(y * y).alias("_syy"))
-    return agg.select("item1", "item2",
-                      _cosine(F.col("_sxy"), F.col("_sxx"), F.col("_syy")).alias("score"),
-                      "num_pairs")
+    return item_pairs(current, min_users=min_pairs).select(
+        "item1", "item2", _cosine(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"), "num_pairs")
 
 
 def similar_items(current: DataFrame, names: DataFrame, item: int, min_score: float = 0.97,
