@@ -103,7 +103,7 @@ def _compare(weighted: bool, min_users: int):
                     a, b = np.repeat(x[mine][part], n), y[at]
                     for total, product in zip(sums[1:], (a * b, a * a, b * b)):
                         total += np.bincount(cell, product, minlength=size)
-            found = np.flatnonzero(sums[0] >= min_users)
+            found = np.flatnonzero(sums[0] >= max(1, min_users))
             a, b = items1[first + found // len(items2)], items2[found % len(items2)]
             keep = a < b if low == high else np.full(len(found), True)
             found, a, b = found[keep], a[keep], b[keep]
@@ -132,3 +132,61 @@ def item_pairs(current: DataFrame, weighted: bool = True, min_users: int = 1) ->
         F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"), "crowd", "block", "ratings")
     sums = ", sxy bigint, sxx bigint, syy bigint" if weighted else ""
     return dealt.groupBy("low", "high").applyInArrow(_compare(weighted, min_users), f"item1 bigint, item2 bigint, num_pairs bigint{sums}")
+
+
+# Users are dealt to this many crowds and items to this many shelves when items are recommended.
+CROWDS, SHELVES = 64, 4
+
+
+def _prefer(k: int):
+    """The best unrated items of one shelf for each user of a crowd, a few too many where they are nearly equal."""
+    def prefer(rated: pa.Table, alike: pa.Table) -> pa.Table:
+        user, item, rating = (rated[c].to_numpy() for c in ("user_id", "item_id", "rating"))
+        known, other, score = (alike[c].to_numpy() for c in ("item_id", "other", "score"))
+        order = np.argsort(known, kind="stable")
+        known, score = known[order], score[order]
+        others, column = np.unique(other[order], return_inverse=True)
+        order = np.argsort(user, kind="stable")
+        user, item, rating = user[order], item[order], rating[order]
+        users, first, n_rated = np.unique(user, return_index=True, return_counts=True)
+        found = []
+        # A few users at a time, each with a row of all items of the shelf.
+        at_once = max(1, CELLS // max(1, len(others)))
+        for low in range(0, len(users) if len(others) else 0, at_once):
+            some = users[low:low + at_once]
+            mine = slice(first[low], first[low] + n_rated[low:low + at_once].sum())
+            row = np.repeat(np.arange(len(some)) * len(others), n_rated[low:low + at_once])
+            start, end = (np.searchsorted(known, item[mine], side) for side in ("left", "right"))
+            total, met = np.zeros(len(some) * len(others)), np.zeros(len(some) * len(others), bool)
+            for part in rounds(end - start, CELLS):
+                n = (end - start)[part]
+                at = spans(start[part], n)
+                cell = np.repeat(row[part], n) + column[at]
+                total += np.bincount(cell, np.repeat(rating[mine][part], n) * score[at], minlength=len(total))
+                met[cell] = True
+            place = np.minimum(np.searchsorted(others, item[mine]), len(others) - 1)
+            has = others[place] == item[mine]
+            met[row[has] + place[has]] = False
+            total = np.where(met, total, -np.inf).reshape(len(some), -1)
+            least = np.partition(total, -k, axis=1)[:, -k] if k < len(others) else np.full(len(some), -np.inf)
+            who, what = np.nonzero((total >= least[:, None] - 2e-6) & np.isfinite(total))
+            found.append((some[who], others[what], total[who, what]))
+        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
+        return pa.table(columns, names=["user_id", "item_id", "preference"])
+
+    return prefer
+
+
+def preferred_items(current: DataFrame, alike: DataFrame, k: int) -> DataFrame:
+    """``user_id, item_id, preference`` of every user's best unrated items; at least the first ``k`` after rounding to 6 decimals.
+
+    The preference for an item is the sum of ``score`` times rating over the rated items that
+    ``alike`` (``item_id, other, score``, both directions) ties it to. A task works on a crowd of
+    users and a shelf of items, so only ratings and ``alike`` cross the network, not their products.
+    """
+    crowd, shelf = F.pmod(F.xxhash64("user_id"), F.lit(CROWDS)).cast("int"), F.pmod(F.xxhash64("other"), F.lit(SHELVES)).cast("int")
+    rated = current.select("user_id", "item_id", F.col("rating").cast("double").alias("rating"), crowd.alias("crowd"),
+                           F.explode(F.sequence(F.lit(0), F.lit(SHELVES - 1))).alias("shelf"))
+    tied = alike.select("item_id", "other", "score", shelf.alias("shelf"), F.explode(F.sequence(F.lit(0), F.lit(CROWDS - 1))).alias("crowd"))
+    return rated.groupBy("crowd", "shelf").cogroup(tied.groupBy("crowd", "shelf")).applyInArrow(
+        _prefer(k), "user_id bigint, item_id bigint, preference double")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sparkfold.operators import ratings as R
 from sparkfold.operators.ml import als_predict, als_recommend, fit_als
 from sparkfold.operators.ordering import global_row_number, top_k, top_k_per_group
+from sparkfold.operators.pairs import preferred_items
 from sparkfold.operators.sketches import approx_distinct
 from sparkfold.operators.splits import k_fold, user_holdout
 from sparkfold.operators.tables import load_changes
@@ -260,13 +261,10 @@ def item_based_recommendations(spark: SparkSession, folder: str, min_score: floa
     items that are like it; it is compared after rounding to 6 decimals.
     """
     current = _current(spark, folder)
-    alike = R.item_similarity(current).filter((F.col("score") > min_score) & (F.col("num_pairs") > min_pairs))
+    alike = R.item_similarity(current, min_pairs + 1).filter(F.col("score") > min_score)
     alike = alike.select(F.explode(F.array(F.struct(F.col("item1").alias("item_id"), F.col("item2").alias("other"), "score"),
                                            F.struct(F.col("item2").alias("item_id"), F.col("item1").alias("other"), "score"))).alias("_p")).select("_p.*")
-    preferences = (current.join(alike, "item_id").groupBy("user_id", F.col("other").alias("item_id"))
-                   .agg(F.sum(F.col("score") * F.col("rating")).alias("preference"))
-                   .join(current.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti"))
-    best = top_k_per_group(preferences, ["user_id"], [F.round("preference", 6).desc(), F.col("item_id").asc()], k)
+    best = top_k_per_group(preferred_items(current, alike, k), ["user_id"], [F.round("preference", 6).desc(), F.col("item_id").asc()], k)
     return (best.join(_titles(spark, folder), "item_id", "left")
             .select("user_id", "item_id", "title", "preference", F.col("rank").cast("int")))
 

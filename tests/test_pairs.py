@@ -5,6 +5,7 @@ import pyarrow as pa
 
 from sparkfold.operators import pairs
 from sparkfold.operators.ratings import item_similarity
+from sparkfold.plans.ratings import item_based_recommendations
 
 SCHEMA = "user_id long, item_id long, rating int"
 
@@ -43,3 +44,26 @@ def test_similarity_moves_no_sums_of_pairs(spark):
     current = spark.createDataFrame([(1, 10, 3), (1, 20, 4)], SCHEMA)
     plan = item_similarity(current)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(item1" not in plan
+
+
+def test_preferred_items_equal_brute_force(spark):
+    rated = {(u, i): (u + i) % 6 for u in range(1, 30) for i in range(1, 25) if (u * i) % 5 in (1, 2)}
+    alike = {(i, j): 0.97 + (i * j % 29) / 1000 for i in range(1, 25) for j in range(1, 25) if i != j and (i + j) % 3}
+    expected = {}
+    for (user, item), rating in rated.items():
+        for (known, other), score in alike.items():
+            if known == item and (user, other) not in rated:
+                expected[user, other] = expected.get((user, other), 0) + score * rating
+    current = spark.createDataFrame([(*key, rating) for key, rating in rated.items()], SCHEMA)
+    ties = spark.createDataFrame([(*key, score) for key, score in alike.items()], "item_id long, other long, score double")
+    for k in (1, 100):
+        found = {(r[0], r[1]): r[2] for r in pairs.preferred_items(current, ties, k).collect()}
+        assert all(abs(value - expected[key]) < 1e-9 for key, value in found.items())
+        for user in {u for u, _ in expected}:
+            mine = sorted((key for key in expected if key[0] == user), key=lambda key: (-round(expected[key], 6), key[1]))
+            assert set(mine[:k]) <= found.keys()
+
+
+def test_recommendations_move_no_products_of_ratings_and_similarities(spark, data_root):
+    plan = item_based_recommendations(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "LeftAnti" not in plan
