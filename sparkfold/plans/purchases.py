@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkfold.functions.numbers import MONEY_TYPE, money_total, to_cents
 from sparkfold.operators.ordering import global_row_number, top_k
-from sparkfold.operators.ratings import co_rated_pairs
+from sparkfold.operators.pairs import item_pairs
 from sparkfold.operators.tables import left_join_where
 from sparkfold.sources.tables import read_table
 
@@ -90,15 +90,14 @@ def spend_subtotals(spark: SparkSession, folder: str) -> DataFrame:
 def bought_together(spark: SparkSession, folder: str, min_customers: int = 10) -> DataFrame:
     """Pairs of items that at least ``min_customers`` customers bought, and how that compares with chance.
 
-    Refunds are no purchases. Items with fewer buyers are left out before pairing, and the
-    items of a customer with very many are paired in blocks.
+    Refunds are no purchases. Items with fewer buyers are left out before pairing.
     """
     bought = (read_table(spark, folder, "purchases").filter("amount_spent IS NULL OR NOT amount_spent < 0")
               .select(F.col("cust_id").alias("user_id"), "item_id").distinct())
     buyers = bought.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_customers)
     everyone = bought.agg(F.count_distinct("user_id").alias("_all"))
-    pairs = (co_rated_pairs(bought.join(buyers, "item_id", "left_semi").withColumn("rating", F.lit(1)))
-             .groupBy("item1", "item2").agg(F.count(F.lit(1)).alias("n_both")).filter(F.col("n_both") >= min_customers))
+    pairs = (item_pairs(bought.join(buyers, "item_id", "left_semi").withColumn("rating", F.lit(1)), weighted=False, min_users=min_customers)
+             .withColumnRenamed("num_pairs", "n_both"))
     named = (pairs.join(buyers.toDF("item1", "n_item1"), "item1").join(buyers.toDF("item2", "n_item2"), "item2")
              .join(F.broadcast(everyone)))
     lift = F.col("n_both").cast("double") * F.col("_all") / (F.col("n_item1").cast("double") * F.col("n_item2"))

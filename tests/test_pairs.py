@@ -5,6 +5,7 @@ import pyarrow as pa
 
 from sparkfold.operators import pairs
 from sparkfold.operators.ratings import item_similarity
+from sparkfold.plans.purchases import bought_together
 from sparkfold.plans.ratings import item_based_recommendations
 
 SCHEMA = "user_id long, item_id long, rating int"
@@ -67,3 +68,8 @@ def test_preferred_items_equal_brute_force(spark):
 def test_recommendations_move_no_products_of_ratings_and_similarities(spark, data_root):
     plan = item_based_recommendations(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "FlatMapCoGroupsInArrow" in plan and "LeftAnti" not in plan
+
+
+def test_baskets_move_no_pairs(spark, data_root):
+    plan = bought_together(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and "rating2" not in plan
