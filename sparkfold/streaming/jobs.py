@@ -117,7 +117,8 @@ def running_table(totals: DataFrame, output: str, checkpoint: str, name: str | N
             read_running_table(spark, output, schema).createOrReplaceTempView(name)
 
     def write_table(batch: DataFrame, batch_id: int) -> None:
-        table = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1)
+        # The totals are finished in tasks of their own; a single one would hold the memory of all.
+        table = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).repartition(1)
         table.write.mode("overwrite").parquet(f"{output}/turn={batch_id % TURNS}")
         publish()
 

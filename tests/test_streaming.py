@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from sparkfold.sources.tables import SCHEMAS
 from sparkfold.streaming import feeds, jobs
 
 UTC = dt.timezone.utc
@@ -240,3 +241,13 @@ def test_cli_recommends_for_users(spark, data_root, scratch):
     assert cli.main(["recommend", f"{data_root}/sf0.001", "1", "2", "-k", "3", "--out", f"{scratch}/r"]) == 0
     rows = spark.read.parquet(f"{scratch}/r").collect()
     assert {r["user_id"] for r in rows} <= {1, 2} and all(1 <= r["rank"] <= 3 for r in rows)
+
+
+def test_running_table_finishes_totals_in_many_tasks(spark, tables, scratch):
+    at = dt.datetime(2025, 1, 1)
+    folder = tables("topic_records", [("weblog", 0, n, at, None, b"x") for n in range(3)], SCHEMAS["topic_records"])
+    query = jobs.running_table(jobs.feed_health(feeds.landed_records(spark, folder)), f"{scratch}/out", f"{scratch}/ckpt", available_now=True)
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s) >= int(spark.conf.get("spark.sql.shuffle.partitions"))
