@@ -162,15 +162,21 @@ def similar_items_cluster(spark: SparkSession, folder: str, item: int = 1,
     return similar_items(spark, folder, item, min_score, min_pairs, k)
 
 
+# Pairs that one task sorts and writes.
+EXPORT_ROWS = 1_000_000
+
+
 def similar_items_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write every pair similarity as text ordered by pair, and return what was written.
 
     Lines are ``item1,item2,score,num_pairs`` with an empty score for a zero
-    norm. The returned rows are parsed back from the written files.
+    norm. The returned rows are parsed back from the written files. The pairs are kept
+    in a table first, because sorting reads them twice; a file gets about ``EXPORT_ROWS``.
     """
-    target = out or scratch_path(spark, "similarity-export")
-    sims = R.item_similarity(_current(spark, folder))
-    write_sorted_text(sims, ["item1", "item2"], target)
+    target, table = out or scratch_path(spark, "similarity-export"), scratch_path(spark, "similarities")
+    R.item_similarity(_current(spark, folder)).write.parquet(table)
+    sims = spark.read.parquet(table)
+    write_sorted_text(sims, ["item1", "item2"], target, files=sims.count() // EXPORT_ROWS + 1)
     back = spark.read.text(target)
     parts = F.split("value", ",", -1)
     return back.select(F.get(parts, 0).cast("bigint").alias("item1"),

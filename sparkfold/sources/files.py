@@ -93,12 +93,14 @@ def write_parquet(df: DataFrame, path: str, mode: str = "append") -> None:
 
 
 def write_sorted_text(df: DataFrame, keys: Sequence[str | Column], path: str, sep: str = ",",
-                      mode: str = "errorifexists") -> None:
+                      mode: str = "errorifexists", files: int | None = None) -> None:
     """Export ``df`` as text lines ordered by ``keys`` across all output files.
 
     The global sort range-partitions the rows, so file ``part-i`` holds
-    keys before those of ``part-(i+1)``. NULL fields are written empty.
+    keys before those of ``part-(i+1)``. NULL fields are written empty. Each of the
+    ``files`` is sorted by one task; without a number, Spark chooses it.
     """
     fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
-    lines = df.orderBy(*keys).select(F.concat_ws(sep, *fields).alias("value"))
+    ordered = df.repartitionByRange(files, *keys).sortWithinPartitions(*keys) if files else df.orderBy(*keys)
+    lines = ordered.select(F.concat_ws(sep, *fields).alias("value"))
     lines.write.mode(mode).text(path)

@@ -1,10 +1,12 @@
 from collections import Counter
+from glob import glob
 from itertools import combinations
 
 import pyarrow as pa
 
 from sparkfold.operators import pairs
 from sparkfold.operators.ratings import item_similarity
+from sparkfold.plans import ratings
 from sparkfold.plans.purchases import bought_together
 from sparkfold.plans.ratings import item_based_recommendations
 
@@ -73,3 +75,12 @@ def test_recommendations_move_no_products_of_ratings_and_similarities(spark, dat
 def test_baskets_move_no_pairs(spark, data_root):
     plan = bought_together(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "FlatMapGroupsInArrow" in plan and "rating2" not in plan
+
+
+def test_export_is_split_into_ordered_files(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(ratings, "EXPORT_ROWS", 500)
+    rows = ratings.similar_items_export(spark, f"{data_root}/sf0.001", f"{scratch}/out").count()
+    files = [[tuple(map(int, line.split(",")[:2])) for line in open(name)] for name in sorted(glob(f"{scratch}/out/part-*"))]
+    written = [pair for lines in files for pair in lines]
+    assert len(written) == rows and written == sorted(written)
+    assert len(files) > 1 and max(map(len, files)) < rows / 2
