@@ -15,14 +15,16 @@ meets no single task.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkfold.llm.buckets import STEP, Rows, bucket_runs, by_bucket
+from sparkfold.llm.line_filter import held, held_lines, line_filter
 from sparkfold.llm.storage import stored
 from sparkfold.llm.text_arrays import mix, text_blocks, word_hashes
 
@@ -51,8 +53,8 @@ def line_words(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
         yield row + lo, number, words, first
 
 
-def word_frequencies(texts: DataFrame) -> np.ndarray:
-    """Occurrences of all words per hashed class: a table of fixed size."""
+def word_rarity(texts: DataFrame) -> np.ndarray:
+    """Hashed classes of words ranked by their occurrences, rarest first: a table of fixed size."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << FREQUENCY_BITS, np.int64)
         for batch in batches:
@@ -65,7 +67,9 @@ def word_frequencies(texts: DataFrame) -> np.ndarray:
     found = texts.select("text").mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros(1 << FREQUENCY_BITS, np.int64)
     out[found["word"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    return out
+    rank = np.empty(len(out), np.uint64)
+    rank[np.argsort(out, kind="stable")] = np.arange(len(out), dtype=np.uint64)
+    return rank
 
 
 def line_sets(words: np.ndarray, first: np.ndarray, rarity: np.ndarray, percent: int) -> dict[str, np.ndarray]:
@@ -76,9 +80,10 @@ def line_sets(words: np.ndarray, first: np.ndarray, rarity: np.ndarray, percent:
     """
     lines = len(first) - 1
     line = np.repeat(np.arange(lines), np.diff(first))
-    # One sortable code per word: its line, how common it is, then its hash.
-    common = rarity[(words >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)]
-    order = np.lexsort((words, common, line))
+    # One sortable code per word: how common it is, then its hash. Few lines sort faster as short integers.
+    rest = np.uint64(64 - FREQUENCY_BITS)
+    order = np.argsort(rarity[(words >> rest).astype(np.int64)] << rest | words & ((np.uint64(1) << rest) - np.uint64(1)))
+    order = order[np.argsort(line[order].astype(np.uint16 if lines <= 1 << 16 else np.int64), kind="stable")]
     line, words = line[order], words[order]
     fresh = np.ones(len(line), bool)
     fresh[1:] = (line[1:] != line[:-1]) | (words[1:] != words[:-1])
@@ -214,17 +219,19 @@ def _matched(percent: int, first: int):
 
 def verify_lines(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Lines ``(doc, line)`` of candidate pairs whose full word sets match."""
-    sides = [pairs.select("doc", "line"), pairs.select(F.col("doc0").alias("doc"), F.col("line0").alias("line"))]
-    needed = stored(sides[0].unionByName(sides[1]).groupBy("doc").agg(F.collect_set("line").alias("lines")), "needed-lines")
+    needed = line_filter(pairs.select("doc", "line").union(pairs.select("doc0", "line0")))
+    shared = texts.sparkSession.sparkContext.broadcast(needed)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, wanted = batch.column("doc").to_pylist(), [set(x) for x in batch.column("lines").to_pylist()]
-            for rows, numbers, words, first in line_words(batch.column("text")):
-                found = [(ids[r], n, np.unique(words[first[k]:first[k + 1]]).tobytes())
-                         for k, (r, n) in enumerate(zip(rows.tolist(), numbers.tolist(), strict=True)) if n in wanted[r]]
-                columns = list(zip(*found, strict=True)) or [[], [], []]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int32(), pa.binary()), strict=True)],
+            ids = batch.column("doc").to_numpy()
+            breaks = pc.count_substring(batch.column("text"), "\n").fill_null(0).to_numpy(zero_copy_only=False)
+            some = np.unique(held_lines(shared.value, ids, breaks + 1)[0])
+            ids = ids[some]
+            for rows, numbers, words, first in line_words(batch.column("text").take(pa.array(some))):
+                at = np.flatnonzero(held(shared.value, ids[rows], numbers))
+                found = [np.unique(words[first[k]:first[k + 1]]).tobytes() for k in at.tolist()]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[rows[at]]), pa.array(numbers[at].astype(np.int32)), pa.array(found, pa.binary())],
                                                  names=["doc", "line", "words"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,11 +243,31 @@ def verify_lines(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common >= percent * (len(a) + len(b) - common))
             yield batch.select(["doc", "line"]).filter(pa.array(keep, pa.bool_()))
 
-    words = texts.join(needed, "doc").mapInArrow(sets, "doc long, line int, words binary")
+    words = stored(texts.mapInArrow(sets, "doc long, line int, words binary"), "compared-lines")
     both = pairs.join(words, ["doc", "line"]).join(words.toDF("doc0", "line0", "words0"), ["doc0", "line0"])
     return both.select("doc", "line", "words", "words0").mapInArrow(compare, "doc long, line int").distinct()
 
 
+def _filed(lines: DataFrame, keys: DataFrame, by_word: bool) -> DataFrame:
+    """Entries of ``lines`` that may be one of ``keys``, by line or by the word they are filed under."""
+    shared = lines.sparkSession.sparkContext.broadcast(line_filter(keys.toDF("doc", "line")))
+
+    def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not by_word:
+                batch = batch.filter(pa.array(held(shared.value, batch.column("doc").to_numpy(), batch.column("line").to_numpy())))
+            size = batch.column("prefix").value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+            row, bucket = np.repeat(np.arange(len(batch)), size), batch.column("prefix").flatten().to_numpy()
+            position = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+            if by_word:
+                at = np.flatnonzero(held(shared.value, bucket, np.zeros(len(bucket), np.int32)))
+                row, bucket, position = row[at], bucket[at], position[at]
+            left = batch.select(["doc", "line", "size", "bits"]).take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([*left.columns, pa.array(position.astype(np.int32)), pa.array(bucket)], names=[*left.schema.names, "position", "bucket"])
+
+    return lines.select("doc", "line", "size", "bits", "prefix").mapInArrow(some, "doc long, line int, size int, bits long, position int, bucket long")
+
+
 def repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Lines ``(doc, line)``, numbered from 0, that match an earlier line of the corpus.
 
@@ -250,15 +277,15 @@ def repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 5, id_co
     headings and greetings repeat without being copies.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).filter("doc IS NOT NULL")
-    rarity = word_frequencies(texts)
+    rarity = word_rarity(texts)
     lines = texts.mapInArrow(_lines(rarity, percent, min_words), LINE_SCHEMA)
     # Settled repeats have a class of their own each, so that they do not meet.
     own = F.when(F.col("size") == 0, F.xxhash64("doc", "line"))
     place = F.row_number().over(Window.partitionBy("mark", "size", "bits", "_own").orderBy("doc", "line"))
     lines = stored(lines.withColumn("_own", own).withColumn("repeats", (place > 1) | (F.col("size") == 0)).drop("mark", "_own"), "line-classes")
     gone = lines.filter("repeats").select("doc", "line")
-    filed = (lines.filter("NOT repeats AND size(prefix) > 0")
-             .select("doc", "line", "size", "bits", F.posexplode("prefix").alias("position", "bucket")))
+    lines = lines.filter("NOT repeats AND size(prefix) > 0")
+    filed = lines.select("doc", "line", "size", "bits", F.posexplode("prefix").alias("position", "bucket"))
 
     def search(entries: DataFrame, first: int) -> DataFrame:
         return (by_bucket(entries).sortWithinPartitions("bucket", "doc", "line")
@@ -270,13 +297,42 @@ def repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 5, id_co
     more = stored(found.groupBy("doc", "line").count().filter(F.col("count") >= FIRST).select("doc", "line")
                   .join(verified, ["doc", "line"], "left_anti"), "unsettled-lines")
     if more.take(1):
-        opened = filed.join(more.withColumn("open", F.lit(True)), ["doc", "line"], "left").withColumn("open", F.coalesce("open", F.lit(False)))
-        buckets = opened.filter("open").select("bucket").distinct()
-        rest = stored(search(opened.join(buckets, "bucket", "left_semi"), sys.maxsize).join(found, ["doc", "line", "doc0", "line0"], "left_anti"), "line-candidates")
+        # Only entries of the words that these lines are filed under are shuffled again.
+        unsettled = _filed(lines, more, by_word=False).join(more, ["doc", "line"], "left_semi")
+        buckets = stored(unsettled.select("bucket").distinct(), "unsettled-words")
+        entries = _filed(lines, buckets.withColumn("line", F.lit(0)), by_word=True).join(buckets, "bucket", "left_semi")
+        opened = entries.join(more.withColumn("open", F.lit(True)), ["doc", "line"], "left").withColumn("open", F.coalesce("open", F.lit(False)))
+        rest = stored(search(opened, sys.maxsize).join(found, ["doc", "line", "doc0", "line0"], "left_anti"), "line-candidates")
         verified = verified.unionByName(verify_lines(rest, texts, percent))
     return gone.unionByName(verified).distinct()
 
 
+def _lines_in(lines: DataFrame, doubtful: DataFrame | None = None) -> Callable[..., Column]:
+    """A function of a document and its number of lines: those that a filter of ``lines`` holds, or null.
+
+    For documents that a filter of ``doubtful`` holds, it returns the line -1 alone.
+    """
+    share = lines.sparkSession.sparkContext.broadcast
+    known, doubts = share(line_filter(lines)), None if doubtful is None else share(line_filter(doubtful))
+
+    @F.arrow_udf("array<int>")
+    def found(doc: pa.Array, count: pa.Array) -> pa.Array:
+        given = pc.and_(doc.is_valid(), count.is_valid()).to_numpy(zero_copy_only=False)
+        ids, count = doc.fill_null(0).to_numpy(), np.where(given, count.fill_null(0).to_numpy(), 0)
+        row, line = held_lines(known.value, ids, count)
+        if doubts is not None:
+            doubt = held(doubts.value, ids, np.zeros(len(ids), np.int32)) & doc.is_valid().to_numpy(zero_copy_only=False)
+            sure = ~doubt[row]
+            row, line = np.append(row[sure], np.flatnonzero(doubt)), np.append(line[sure], np.full(doubt.sum(), -1))
+            order = np.argsort(row, kind="stable")
+            row, line = row[order], line[order]
+        size = np.bincount(row, minlength=len(doc))
+        offsets = pa.array(np.concatenate([[0], np.cumsum(size)]).astype(np.int32))
+        return pa.ListArray.from_arrays(offsets, pa.array(line.astype(np.int32)), mask=pa.array(size == 0))
+
+    return found.asNondeterministic()  # Spark then calls it once per row, also where a filter reads its result
+
+
 def remove_repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without lines that match an earlier one; see :func:`repeated_lines`.
 
@@ -286,10 +342,22 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 5
     names are replaced.
     """
     docs = docs.drop("n_lines", "n_removed")
-    gone = stored(repeated_lines(docs, percent, min_words, id_col, text_col).groupBy("doc").agg(F.collect_set("line").alias("_gone")), "removed-lines")
-    rows = docs.join(gone.withColumnRenamed("doc", "_line_doc"), F.col(f"`{id_col}`") == F.col("_line_doc"), "left")
+    gone = stored(repeated_lines(docs, percent, min_words, id_col, text_col), "removed-lines")
+    given = F.col(f"`{text_col}`")
+    count = F.octet_length(given) - F.octet_length(F.replace(given, F.lit("\n"), F.lit(""))) + 1
+    rows = docs.withColumn("_line_doc", F.col(f"`{id_col}`").cast("long"))
+    # A filter tells which lines of a text go, so that texts need no shuffle. It may name other
+    # lines too, and repeated ids share their lines: such documents are joined with the exact list.
+    named = rows.select(F.col("_line_doc").alias("doc"), F.explode(_lines_in(gone)("_line_doc", count)).alias("line"))
+    wrong = named.join(gone, ["doc", "line"], "left_anti").select("doc")
+    repeated = rows.filter("_line_doc IS NOT NULL").groupBy(F.col("_line_doc").alias("doc")).count().filter("count > 1").select("doc")
+    doubtful = stored(wrong.union(repeated).distinct().withColumn("line", F.lit(0)), "doubtful-documents")
+    rows = rows.withColumn("_gone", _lines_in(gone, doubtful)("_line_doc", count))
+    doubt = F.coalesce(F.get("_gone", F.lit(0)), F.lit(0)) < 0
+    exact = gone.groupBy(F.col("doc").alias("_line_doc")).agg(F.collect_set("line").alias("_gone"))
+    rows = rows.filter(~doubt).unionByName(rows.filter(doubt).drop("_gone").join(exact, "_line_doc", "left"))
     # A column of its own, so that a text is split once and not again for each line.
-    rows = rows.withColumn("_lines", F.split(F.col(f"`{text_col}`"), "\n"))
+    rows = rows.withColumn("_lines", F.split(given, "\n"))
     left = F.transform(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone"), lambda i: F.get("_lines", i))
     text = F.when(F.col("_gone").isNull(), F.col(f"`{text_col}`")).otherwise(F.array_join(left, "\n"))
     columns = [text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]

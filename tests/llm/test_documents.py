@@ -84,6 +84,38 @@ def test_repeated_lines_equal_all_pairs(spark):
     assert {r.doc_id: r.text for r in found.collect()} == want
 
 
+def test_lines_go_without_a_shuffle_of_texts(spark):
+    shared = sentences(21, 20, 30)
+    rows = [(i, f"{own}\n{shared[i % 20]}") for i, own in enumerate(sentences(22, 400, 30))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4).cache()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if no list of lines were small
+    try:
+        found = line_dedup.remove_repeated_lines(docs)
+        assert {r.doc_id: r.text for r in found.collect()} == {i: t if i < 20 else t.split("\n")[0] for i, t in rows}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    moved, nodes = 0, [found._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec" and "text#" in node.output().toString():
+            moved += node.metrics().apply("shuffleRecordsWritten").value()
+        inner = "executedPlan" if kind == "AdaptiveSparkPlanExec" else "plan" if kind.endswith("QueryStageExec") else None
+        children = node.children()
+        nodes += [getattr(node, inner)()] if inner else [children.apply(i) for i in range(children.size())]
+    assert moved < 40
+
+
+def test_lines_that_a_full_filter_names_by_mistake_stay(spark, monkeypatch):
+    lines = sentences(23, 30, 30)
+    rows = [(i, "\n".join([lines[i], lines[i // 2], "short"])) for i in range(30)] + [(7, lines[7]), (None, lines[0]), (40, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3).cache()
+    want = sorted(map(str, line_dedup.remove_repeated_lines(docs).collect()))
+    monkeypatch.setattr(line_dedup, "line_filter", lambda lines: np.full(4096, 255, np.uint8))
+    assert sorted(map(str, line_dedup.remove_repeated_lines(docs).collect())) == want
+
+
 def test_copy_beyond_many_lines_with_the_same_rare_word_goes(spark):
     rng = random.Random(14)
     common = ["w%d" % i for i in range(200)]
