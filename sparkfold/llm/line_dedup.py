@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -307,13 +308,11 @@ def repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 5, id_co
     return gone.unionByName(verified).distinct()
 
 
-def _lines_in(lines: DataFrame, doubtful: DataFrame | None = None) -> Callable[..., Column]:
-    """A function of a document and its number of lines: those that a filter of ``lines`` holds, or null.
+def _lines_in(known: Broadcast, doubts: Broadcast | None = None) -> Callable[..., Column]:
+    """A function of a document and its number of lines: those that the filter ``known`` holds, or null.
 
-    For documents that a filter of ``doubtful`` holds, it returns the line -1 alone.
+    For documents that the filter ``doubts`` holds, it returns the line -1 alone.
     """
-    share = lines.sparkSession.sparkContext.broadcast
-    known, doubts = share(line_filter(lines)), None if doubtful is None else share(line_filter(doubtful))
 
     @F.arrow_udf("array<int>")
     def found(doc: pa.Array, count: pa.Array) -> pa.Array:
@@ -345,21 +344,23 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 5
     gone = stored(repeated_lines(docs, percent, min_words, id_col, text_col), "removed-lines")
     given = F.col(f"`{text_col}`")
     count = F.octet_length(given) - F.octet_length(F.replace(given, F.lit("\n"), F.lit(""))) + 1
-    rows = docs.withColumn("_line_doc", F.col(f"`{id_col}`").cast("long"))
+    rows = docs.withColumn("_line_doc", F.col(f"`{id_col}`").cast("long")).withColumn("_count", count)
+    share = docs.sparkSession.sparkContext.broadcast
+    known = share(line_filter(gone))
     # A filter tells which lines of a text go, so that texts need no shuffle. It may name other
     # lines too, and repeated ids share their lines: such documents are joined with the exact list.
-    named = rows.select(F.col("_line_doc").alias("doc"), F.explode(_lines_in(gone)("_line_doc", count)).alias("line"))
+    named = rows.select(F.col("_line_doc").alias("doc"), F.explode(_lines_in(known)("_line_doc", "_count")).alias("line"))
     wrong = named.join(gone, ["doc", "line"], "left_anti").select("doc")
     repeated = rows.filter("_line_doc IS NOT NULL").groupBy(F.col("_line_doc").alias("doc")).count().filter("count > 1").select("doc")
     doubtful = stored(wrong.union(repeated).distinct().withColumn("line", F.lit(0)), "doubtful-documents")
-    rows = rows.withColumn("_gone", _lines_in(gone, doubtful)("_line_doc", count))
+    rows = rows.withColumn("_gone", _lines_in(known, share(line_filter(doubtful)))("_line_doc", "_count"))
     doubt = F.coalesce(F.get("_gone", F.lit(0)), F.lit(0)) < 0
     exact = gone.groupBy(F.col("doc").alias("_line_doc")).agg(F.collect_set("line").alias("_gone"))
     rows = rows.filter(~doubt).unionByName(rows.filter(doubt).drop("_gone").join(exact, "_line_doc", "left"))
     # A column of its own, so that a text is split once and not again for each line.
-    rows = rows.withColumn("_lines", F.split(given, "\n"))
+    rows = rows.withColumn("_lines", F.when(F.col("_gone").isNotNull(), F.split(given, "\n")))
     left = F.transform(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone"), lambda i: F.get("_lines", i))
     text = F.when(F.col("_gone").isNull(), F.col(f"`{text_col}`")).otherwise(F.array_join(left, "\n"))
     columns = [text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
-    return rows.select(*columns, F.when(F.col(f"`{text_col}`").isNull(), 0).otherwise(F.size("_lines")).alias("n_lines"),
+    return rows.select(*columns, F.coalesce("_count", F.lit(0)).alias("n_lines"),
                        F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed"))

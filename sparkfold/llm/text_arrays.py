@@ -89,7 +89,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
     while i < len(starts):
         base = starts[i]
         j = max(i + 1, int(np.searchsorted(ends, base + SLAB_BYTES, side="right")))
-        part = values[data[base:ends[j - 1]]]
+        part = values.take(data[base:ends[j - 1]])
         up, down = _power_tables(len(part) + 1)
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(part * up[:len(part)], out=sums[1:])
@@ -107,7 +107,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
 def word_spans(data: np.ndarray, offsets: np.ndarray, values: np.ndarray = WORD_VALUES) -> tuple[np.ndarray, np.ndarray]:
     """Where the words of a block start and end; a word never crosses into the next row."""
     solid = np.zeros(len(data) + 2, bool)
-    solid[1:-1] = (values != 0)[data]
+    solid[1:-1] = np.frombuffer(data.tobytes().translate((values != 0).tobytes()), bool)
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     starts = np.flatnonzero(solid[1:] & (~solid[:-1] | edge))
