@@ -102,3 +102,24 @@ def test_pieces_have_as_many_tokens_as_the_whole():
         pieces = list(token_counts.safe_pieces(text, 40))
         assert len(pieces) > 5 and "".join(pieces) == text
         assert sum(len(library.encode(p, add_special_tokens=False)) for p in pieces) == len(library.encode(text, add_special_tokens=False))
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_each_distinct_piece_is_encoded_once(monkeypatch, name):
+    counter = token_counts.PieceCounts(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    library, encoded = counter.count, []
+
+    def count(pieces):
+        encoded.extend(pieces)
+        return library(pieces)
+    monkeypatch.setattr(counter, "count", count)
+    rng = random.Random(3)
+    # Made-up texts: words and marks in an order that never repeats, then awkward characters in any order.
+    plain = [" ".join(rng.choices(["sea", "Été", "x1", "море,", "end."], k=400)) for _ in range(50)]
+    awkward = ["".join(rng.choices(["a", "é", "日", " ", "  ", ",", "'s", "\n", "\r\n", "1", "_", "|", "|>", "<|endoftext|>", "　", "İ", "😀"], k=30)) for _ in range(500)]
+    for texts, most in ((plain, 40), (plain, 0), (["", *awkward, ""], len(awkward) * 30)):
+        encoded.clear()
+        data = np.frombuffer("".join(texts).encode(), np.uint8)
+        offsets = np.cumsum([0, *(len(t.encode()) for t in texts)])
+        assert counter.count_block(data, offsets).tolist() == library(texts)
+        assert len(encoded) <= most and len(encoded) == len(set(encoded))
