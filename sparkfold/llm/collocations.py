@@ -32,8 +32,16 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _STEP = np.uint64(0xD1342543DE82EF95)
 
+# Text bytes whose phrases a task looks at together. Each takes dozens of bytes of working memory.
+BLOCK_BYTES = 1 << 19
 # Hashed phrases that a task sorts and counts at a time.
 BLOCK_PHRASES = 1 << 22
+# Rows of a task's counts are handed on when they hold this many bytes.
+BATCH_BYTES = 1 << 21
+# Marks that a summary takes in before it joins them with its own.
+WAITING_MARKS = 1 << 18
+# Phrases whose exact counts a task holds before it hands them on.
+TABLE_PHRASES = 1 << 19
 # Text bytes for each hash partition of the first pass.
 PARTITION_BYTES = 1 << 27
 # Bits of the filter of phrases that the second pass counts.
@@ -70,7 +78,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
         numbers = np.array([known.setdefault(x, len(known)) for x in batch.column("lang").to_pylist()], np.int64)
         # Mixed once more, so that a language named like a word does not count as that word.
         seeds = mix(span_hashes(*_joined(list(known)), byte_values()))
-        for lo, hi, data, offsets in text_blocks(batch.column("text")):
+        for lo, hi, data, offsets in text_blocks(batch.column("text"), BLOCK_BYTES):
             yield data, offsets, seeds[numbers[lo:hi]], numbers[lo:hi], list(known)
 
 
@@ -80,38 +88,61 @@ def _joined(strings: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(parts), np.uint8), ends - [len(p) for p in parts], ends
 
 
+def packed_counts(marks: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
+    """Distinct marks, those met more than once first, and only their counts: most phrases occur once."""
+    often = counts > 1
+    return np.concatenate([marks[often], marks[~often]]).astype("<u4").tobytes(), counts[often].astype("<u4").tobytes()
+
+
+def unpacked_counts(marks: pa.Scalar, counts: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    """The marks and counts that ``packed_counts`` was given, in its order."""
+    found, often = (np.frombuffer(x.as_buffer(), "<u4") for x in (marks, counts))
+    every = np.ones(len(found), np.int64)
+    every[:len(often)] = often
+    return found, every
+
+
 def _local_summaries(bits: int):
     """Exact counts of hashed phrases, one row per block and hash partition, and each partition's mass."""
-    shift = np.uint64(64 - bits)
+    parts = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
 
     def summarised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mass = np.zeros(1 << bits, np.int64)
-        held, size = [], 0
-
-        def summary() -> pa.RecordBatch:
-            codes, n = np.unique(np.concatenate(held), return_counts=True)
-            part = (codes >> shift).astype(np.int64)
-            cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-            mass[part[cuts]] += np.add.reduceat(n, cuts)
-            # Inside a partition 32 more bits tell phrases apart; those that share them are counted together.
-            marks = (codes >> np.uint64(32 - bits)).astype("<u4")
-            spans = list(zip(cuts, np.append(cuts[1:], len(codes)), strict=True))
-            return rows(part[cuts], [marks[a:b].tobytes() for a, b in spans], [n[a:b].astype("<u4").tobytes() for a, b in spans], np.zeros(len(cuts), np.int64))
+        held, size = np.empty(BLOCK_PHRASES, np.uint64), 0
+
+        def summary(codes: np.ndarray) -> Iterator[pa.RecordBatch]:
+            codes.sort()
+            cuts = np.concatenate([[0], np.searchsorted(codes, parts), [len(codes)]])
+            mass[:] += np.diff(cuts)
+            found, waiting = [], 0
+            for part in np.flatnonzero(np.diff(cuts)):
+                # Inside a partition 32 more bits tell phrases apart; those that share them are counted together.
+                marks = (codes[cuts[part]:cuts[part + 1]] >> np.uint64(32 - bits)).astype("<u4")
+                first = np.flatnonzero(np.append(True, marks[1:] != marks[:-1]))
+                found.append((part, *packed_counts(marks[first], np.diff(first, append=len(marks))), 0))
+                waiting += len(found[-1][1]) + len(found[-1][2])
+                if waiting >= BATCH_BYTES:
+                    yield rows(found)
+                    found, waiting = [], 0
+            if found:
+                yield rows(found)
 
         for data, offsets, seeds, _, _ in _blocks(batches):
             for _, codes in phrases(data, offsets, seeds)[2]:
-                held.append(codes)
-                size += len(codes)
-            if size >= BLOCK_PHRASES:
-                yield summary()
-                held, size = [], 0
+                while len(codes):
+                    some = codes[:len(held) - size]
+                    held[size:size + len(some)] = some
+                    size, codes = size + len(some), codes[len(some):]
+                    if size == len(held):
+                        yield from summary(held)
+                        size = 0
         if size:
-            yield summary()
-        some = np.flatnonzero(mass)
-        yield rows(some, [None] * len(some), [None] * len(some), mass[some])
+            yield from summary(held[:size])
+        yield rows([(part, None, None, mass[part]) for part in np.flatnonzero(mass)])
 
-    def rows(part, marks, counts, mass) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), pa.array(marks, pa.binary()), pa.array(counts, pa.binary()), pa.array(mass, pa.int64())],
+    def rows(found: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*found, strict=True) if found else [[]] * 4
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary(), pa.int64()), strict=True)],
                                           names=["part", "marks", "counts", "mass"])
 
     return summarised
@@ -134,7 +165,7 @@ class Summary:
         """Add another summary or exact counts."""
         self._new.append((marks, counts))
         self._waiting += len(marks)
-        if self._waiting > max(self.capacity, 1 << 20):
+        if self._waiting > max(self.capacity, WAITING_MARKS):
             self.shrink()
 
     def shrink(self) -> None:
@@ -182,7 +213,7 @@ def _survivors(least: int, bits: int):
                     continue
                 # Masses come first, so the capacity exceeds mass / least from the start.
                 summary = summary or Summary(mass // least + 1)
-                summary.merge(np.frombuffer(marks.as_buffer(), "<u4"), np.frombuffer(counts.as_buffer(), "<u4").astype(np.int64))
+                summary.merge(*unpacked_counts(marks, counts))
         yield from out()
 
     return surviving
@@ -232,7 +263,7 @@ def _counted(allowed, bits: int):
                 keys, at, times = np.unique(codes[keep], return_index=True, return_counts=True)
                 at = first[keep][at]
                 table.add(keys, times[:, None], owner[at] * LONGEST + n, spaced, begin[at], begin[at + n + 1] - 1)
-            if table.full:
+            if table.full or len(table.keys) >= TABLE_PHRASES:
                 yield from out()
         yield from out()
         # The words of a language count as one phrase of no words.

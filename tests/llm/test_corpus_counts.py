@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import duckdb
 import numpy as np
@@ -71,6 +72,29 @@ def test_summaries_keep_every_frequent_mark():
     assert set(exact[n >= 30]) <= set(summary.frequent(30)) and len(summary.frequent(30)) < len(exact) / 2
 
 
+def test_phrases_are_counted_in_little_memory():
+    rng = np.random.default_rng(4)
+    # Made-up text of 1.2 million words of five letters, so that most phrases occur once.
+    letters = rng.integers(97, 123, (1_200_000, 6)).astype(np.uint8)
+    letters[:, 5] = 32
+    texts = [part.tobytes().decode() for part in np.array_split(letters, 300)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+    total, mass, largest = 0, 0, 0
+    tracemalloc.start()
+    for made in collocations._local_summaries(4)(iter([batch])):
+        largest = max(largest, made.nbytes)
+        for marks, counts, some in zip(made["marks"], made["counts"], made["mass"], strict=True):
+            if marks.is_valid:
+                found, n = collocations.unpacked_counts(marks, counts)
+                assert len(np.unique(found)) == len(n)
+                total += int(n.sum())
+            mass += some.as_py()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert total == mass == sum(4 * len(t.split()) - 6 for t in texts)
+    assert peak < 120e6 and largest < 8e6
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_token_counts_equal_the_library(docs, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
