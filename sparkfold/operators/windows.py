trending_hashtags_stream: shuffle stretches of equal counts, not every window

Symptom: Ranking hashtags per sliding window moved one row for every window second and hashtag, 677 MB shuffled and 908 MB spilled for about 17 MB of messages.
Evidence: One stage wrote 646 of the 677 MB; it turned 0.6 million pane counts into 61 million window rows and sorted them before the exchange by window.
Fix: A hashtag's count is carried as stretches of windows over which it stays the same. They are dealt out by neighbouring windows, and each task writes out and ranks its own.
Effect: at 1 GB of input CPU 2137 -> 1050 s, shuffle 6.95 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.26 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 640 -> 201 MB; at 6 GB of input CPU 5038 -> 2614 s, shuffle 18.06 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.15 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 1757 -> 503 MB; with hot keys, at 1 GB of input CPU 1725 -> 1037 s, shuffle 6.95 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.26 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 640 -> 201 MB.

@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Groups of neighbouring windows, within one length of time, that may be ranked in different tasks.
+SLOTS = 10
+
 
 def pane_counts(df: DataFrame, time_col: str | Column, keys: Sequence[str],
                 slide_seconds: int) -> DataFrame:
@@ -33,19 +36,39 @@ def window_blocks(panes: DataFrame, length_seconds: int, slide_seconds: int) ->
     return panes.withColumn("_block", F.explode(F.array_distinct(F.array(first, last))))
 
 
-def windows_from_blocks(panes: DataFrame, keys: Sequence[str], length_seconds: int, slide_seconds: int) -> DataFrame:
+def _stretches(panes: DataFrame, keys: Sequence[str], length_seconds: int, slide_seconds: int) -> DataFrame:
+    """Stretches of windows, by the first and last start, over which the count ``n`` of the keys stays the same.
+
+    A pane adds to the count at the first window of its block that holds it and takes it
+    away after the last.
+    """
+    p, start, reach = F.unix_seconds(F.col("pane")), F.col("_block") * length_seconds, length_seconds - slide_seconds
+    added = F.struct(F.greatest(p - reach, start).alias("_from"), F.col("n").alias("_change"))
+    taken = F.struct((F.least(p, start + reach) + slide_seconds).alias("_from"), (-F.col("n")).alias("_change"))
+    changes = (panes.repartition("_block", *keys).select("_block", *keys, F.inline(F.array(added, taken)))
+               .groupBy("_block", *keys, "_from").agg(F.sum("_change").alias("_change")).filter("_change != 0"))
+    in_order = Window.partitionBy("_block", *keys).orderBy("_from")
+    return changes.select(*keys, "_from", (F.lead("_from").over(in_order) - slide_seconds).alias("_to"),
+                          F.sum("_change").over(in_order).alias("n")).filter("n > 0")
+
+
+def windows_from_blocks(panes: DataFrame, keys: Sequence[str], length_seconds: int, slide_seconds: int,
+                        together: bool = False) -> DataFrame:
     """Counts per sliding window and keys, from panes placed by :func:`window_blocks`.
 
-    Rows are dealt out by block and keys before panes are expanded to windows, so a
-    pane crosses the network at most twice and not once for every window.
+    Only panes and stretches of equal counts cross the network; each task writes out the
+    windows of its own. With ``together``, all counts of a window are in one task, dealt
+    out by the column ``_slot`` of neighbouring windows, so that grouping by both moves no row.
     """
-    p, start = F.unix_seconds(F.col("pane")), F.col("_block") * length_seconds
-    starts = F.sequence(F.greatest(p - (length_seconds - slide_seconds), start),
-                        F.least(p, start + (length_seconds - slide_seconds)), F.lit(slide_seconds))
-    expanded = panes.repartition("_block", *keys).select("_block", F.explode(starts).alias("_s"), *keys, "n")
-    summed = expanded.groupBy("_block", "_s", *keys).agg(F.sum("n").alias("n"))
-    return summed.select(F.timestamp_seconds(F.col("_s")).alias("window_start"),
-                         F.timestamp_seconds(F.col("_s") + F.lit(length_seconds)).alias("window_end"), *keys, "n")
+    stretches, slot = _stretches(panes, keys, length_seconds, slide_seconds), []
+    if together:
+        width = max(1, length_seconds // slide_seconds // SLOTS) * slide_seconds
+        slots, begin = F.sequence(F.floor(F.col("_from") / width), F.floor(F.col("_to") / width)), F.col("_slot") * width
+        stretches, slot = stretches.withColumn("_slot", F.explode(slots)).repartition("_slot").withColumns(
+            {"_from": F.greatest("_from", begin), "_to": F.least("_to", begin + (width - slide_seconds))}), ["_slot"]
+    windows = stretches.select(*slot, F.explode(F.sequence("_from", "_to", F.lit(slide_seconds))).alias("_s"), *keys, "n")
+    return windows.select(*slot, F.timestamp_seconds(F.col("_s")).alias("window_start"),
+                          F.timestamp_seconds(F.col("_s") + F.lit(length_seconds)).alias("window_end"), *keys, "n")
 
 
 def windows_from_panes(panes: DataFrame, keys: Sequence[str], length_seconds: int, slide_seconds: int) -> DataFrame:

@@ -208,11 +208,11 @@ def window_ranking_stream(events: DataFrame, time_col: str | Column, key: str, o
         changed = placed.filter(F.col("batch_id") == batch_id).select("_block").distinct()
         current = (placed.join(changed, "_block", "left_semi").repartition("_block", key)
                    .groupBy("_block", "pane", key).agg(F.max_by("n", "batch_id").alias("n")))
-        windows = windows_from_blocks(current, [key], length_seconds, slide_seconds)
+        windows = windows_from_blocks(current, [key], length_seconds, slide_seconds, together=k is not None)
         if k is not None:
-            windows = top_k_per_group(windows, ["window_start"],
+            windows = top_k_per_group(windows, ["window_start", "_slot"],
                                       [F.col("n").desc(), F.col(key).asc()], k)
-            windows = windows.withColumn("rank", F.col("rank").cast("int"))
+            windows = windows.withColumn("rank", F.col("rank").cast("int")).drop("_slot")
         windows.write.mode("overwrite").parquet(f"{ranked_log}/batch_id={batch_id}")
 
     writer = (panes.writeStream.outputMode("update").foreachBatch(update_windows)

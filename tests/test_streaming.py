@@ -1,6 +1,7 @@
 """Streams over file sources: stream equals batch, restarts resume, late rows count."""
 
 import datetime as dt
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -126,6 +127,31 @@ def test_windows_from_panes_equals_window_function(spark):
     assert sorted(map(tuple, ours.collect())) == sorted(map(tuple, direct.collect()))
 
 
+def test_windows_of_missing_and_repeated_keys(spark):
+    from sparkfold.operators.windows import pane_counts, windows_from_panes
+    rows = [(at(s), k) for s, k in [(0, None), (0, None), (2, None), (3, ""), (3, ""), (4, "a"), (5, "a"), (6, "a"), (19, None), (40, "a")]]
+    events = spark.createDataFrame(rows, "t timestamp, k string")
+    for length, slide in ((12, 1), (4, 4)):
+        ours = windows_from_panes(pane_counts(events, "t", ["k"], slide), ["k"], length, slide)
+        direct = events.groupBy(F.window("t", f"{length} seconds", f"{slide} seconds").alias("w"), "k").count().select("w.start", "w.end", "k", "count")
+        assert Counter(map(tuple, ours.collect())) == Counter(map(tuple, direct.collect()))
+
+
+def test_windows_are_ranked_where_they_are_counted(spark):
+    from sparkfold.operators.ordering import top_k_per_group
+    from sparkfold.operators.windows import pane_counts, window_blocks, windows_from_blocks
+    events = spark.createDataFrame([(at(s * s), f"k{s % 7}") for s in range(30)], "t timestamp, k string")
+    placed = window_blocks(pane_counts(events, "t", ["k"], 1), 60, 1)
+    counts = windows_from_blocks(placed, ["k"], 60, 1, together=True)
+    ranked = top_k_per_group(counts, ["window_start", "_slot"], [F.col("n").desc(), "k"], 2)
+    direct = top_k_per_group(events.groupBy(F.window("t", "60 seconds", "1 second")["start"].alias("window_start"), "k").agg(F.count("*").alias("n")),
+                             ["window_start"], [F.col("n").desc(), "k"], 2)
+    columns = ["window_start", "k", "n", "rank"]
+    assert sorted(map(tuple, ranked.select(columns).collect())) == sorted(map(tuple, direct.select(columns).collect()))
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_slot" in plan and "hashpartitioning(window_start" not in plan
+
+
 def test_log_parse_on_a_text_stream(spark, scratch):
     import os
     from sparkfold.plans.logs import parse_access_log_lines
