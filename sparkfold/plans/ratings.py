@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfold.operators import ratings as R
@@ -171,12 +171,14 @@ def similar_items_export(spark: SparkSession, folder: str, out: str | None = Non
 
     Lines are ``item1,item2,score,num_pairs`` with an empty score for a zero
     norm. The returned rows are parsed back from the written files. The pairs are kept
-    in a table first, because sorting reads them twice; a file gets about ``EXPORT_ROWS``.
+    in a table first, because sorting reads them twice, and counted as they are written;
+    a file gets about ``EXPORT_ROWS``.
     """
     target, table = out or scratch_path(spark, "similarity-export"), scratch_path(spark, "similarities")
-    R.item_similarity(_current(spark, folder)).write.parquet(table)
+    written = Observation()
+    R.item_similarity(_current(spark, folder)).observe(written, F.count(F.lit(1)).alias("n")).write.parquet(table)
     sims = spark.read.parquet(table)
-    write_sorted_text(sims, ["item1", "item2"], target, files=sims.count() // EXPORT_ROWS + 1)
+    write_sorted_text(sims, ["item1", "item2"], target, files=written.get.get("n", 0) // EXPORT_ROWS + 1)
     back = spark.read.text(target)
     parts = F.split("value", ",", -1)
     return back.select(F.get(parts, 0).cast("bigint").alias("item1"),

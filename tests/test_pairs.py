@@ -9,6 +9,7 @@ from sparkfold.operators.ratings import item_similarity
 from sparkfold.plans import ratings
 from sparkfold.plans.purchases import bought_together
 from sparkfold.plans.ratings import item_based_recommendations
+from sparkfold.sources.tables import SCHEMAS
 
 SCHEMA = "user_id long, item_id long, rating int"
 
@@ -84,3 +85,18 @@ def test_export_is_split_into_ordered_files(spark, data_root, scratch, monkeypat
     written = [pair for lines in files for pair in lines]
     assert len(written) == rows and written == sorted(written)
     assert len(files) > 1 and max(map(len, files)) < rows / 2
+
+
+def test_export_counts_pairs_as_it_keeps_them(spark, tables, scratch, monkeypatch):
+    # Ratings of 0 have no score; one user has no rating and one a missing item.
+    folder = tables("ratings", [(1, 10, 0, 1), (1, 20, 4, 1), (1, 30, 3, 1), (2, 10, None, 1), (2, 20, 5, 1), (3, None, 5, 1)], SCHEMAS["ratings"])
+    monkeypatch.setattr(ratings, "EXPORT_ROWS", 2)
+    with monkeypatch.context() as patched:
+        patched.setattr(type(spark.range(1)), "count", None)
+        found = ratings.similar_items_export(spark, folder, f"{scratch}/out")
+    assert sorted(map(tuple, found.collect())) == [(10, 20, None, 1), (10, 30, None, 1), (20, 30, 1.0, 1)]
+    assert len(glob(f"{scratch}/out/part-*")) == 2
+
+
+def test_export_of_no_ratings(spark, tables):
+    assert ratings.similar_items_export(spark, tables("ratings", [], SCHEMAS["ratings"])).collect() == []
